@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstore.schema import AMOUNT, LOSS_DAYS
 
-CENT = F.lit(Decimal("0.01"))
+CENT = Decimal("0.01")
 
 
 def _c(col: str | Column) -> Column:
@@ -29,7 +29,7 @@ def bill(status: str | Column, days: str | Column, daily_charge: str | Column, p
     """Amount of a payment; NULL when the rate is unknown.  ``status`` is compared ignoring case."""
     charge = _c(daily_charge)
     lost = F.lower(_c(status)) == "lost"
-    returned = F.round(_c(days) * charge * (F.lit(100) - F.coalesce(_c(percent), F.lit(0))) * CENT, 2)
+    returned = F.round(_c(days) * charge * (F.lit(100) - F.coalesce(_c(percent), F.lit(0))) * F.lit(CENT), 2)
     return F.when(lost, charge * F.lit(LOSS_DAYS)).otherwise(returned).cast(AMOUNT)
 
 

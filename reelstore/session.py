@@ -70,3 +70,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and drop its plan."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions that run inside ``applyInPandas`` or streaming state updates are
+    normally pickled by reference, which needs the package installed on every
+    executor.  Pickling them by value lets a job run from a checkout of this
+    package without ``--py-files``.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
