@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from reelstore.functions.dates import day_diff
 from reelstore.functions.money import bill
 from reelstore.functions.text import kind_label
+from reelstore.operators.changes import nullable_ints, nullable_text
 from reelstore.operators.graph import connected_components
 from reelstore.session import ship_with_tasks
 
@@ -92,7 +93,9 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
             for r in pdf.itertuples(index=False)]
     out = pd.DataFrame(rows, columns=["seq", "movie_id", "rental_id", "kind", "accepted", "reason", "status_after",
                                       "feed_rate_id", "feed_issued_at"])
-    out["feed_rate_id"] = out["feed_rate_id"].astype("Int64")
+    out["feed_rate_id"] = nullable_ints(out["feed_rate_id"])
+    for c in ("kind", "reason", "status_after"):
+        out[c] = nullable_text(out[c])
     out["feed_issued_at"] = pd.to_datetime(out["feed_issued_at"])
     return out
 

@@ -97,3 +97,68 @@ def checkouts(root: str, day=None) -> dict[int, tuple]:
                 taken_copies.add(copy)
         out[int(r.seq)] = (int(r.rental_id), movie, reason is None, reason)
     return out
+
+
+def change_merge(root: str) -> tuple[dict, dict]:
+    """Ordered merge of the change feed: (seq -> (table, action, applied, reason), seq -> audit row)."""
+    ch = load(root, "row_changes").sort_values("seq")
+    rentals = {}
+    for r in load(root, "rentals").drop_duplicates().itertuples(index=False):
+        rentals[int(r.rental_id)] = (r.rental_rate_id, r.customer_id)
+    payments = set(load(root, "payments").rental_id)
+    rate_movie = dict(zip(load(root, "rental_rates").rental_rate_id, load(root, "rental_rates").movie_id))
+    verdicts, audit = {}, {}
+    for c in ch.itertuples(index=False):
+        tbl = c.table_name.lower()
+        if tbl not in ("rental", "payment"):
+            continue
+        act = c.action.lower()
+        old_img = c.old_rental if tbl == "rental" else c.old_payment
+        new_img = c.new_rental if tbl == "rental" else c.new_payment
+        old_img, new_img = old_img or {}, new_img or {}
+        old, new = old_img.get("rental_id"), new_img.get("rental_id")
+        table = rentals if tbl == "rental" else payments
+        img = new_img if act == "update" else old_img
+        if act in ("update", "delete"):
+            if tbl == "rental":
+                cust, mv = img.get("customer_id"), rate_movie.get(img.get("rental_rate_id"))
+            else:
+                state = rentals.get(img.get("rental_id"))
+                cust = state[1] if state else None
+                mv = rate_movie.get(state[0]) if state else None
+            audit[int(c.seq)] = ("Rental" if tbl == "rental" else "Payment", act, c.changed_at,
+                                 img.get("date_issued") if tbl == "rental" else img.get("date_returned"),
+                                 img.get("employee_id"), cust, None if mv is None or pd.isna(mv) else int(mv))
+        reason = None
+        if act == "insert":
+            if new is not None and new in table:
+                reason = "key_exists"
+            elif new is None:
+                pass
+            elif tbl == "rental":
+                table[new] = (new_img.get("rental_rate_id"), new_img.get("customer_id"))
+            else:
+                table.add(new)
+        elif act == "update":
+            if old is None or old not in table:
+                reason = "no_such_row"
+            elif new != old and new is not None and new in table:
+                reason = "key_exists"
+            elif tbl == "rental":
+                del table[old]
+                if new is not None:
+                    table[new] = (new_img.get("rental_rate_id"), new_img.get("customer_id"))
+            else:
+                table.discard(old)
+                if new is not None:
+                    table.add(new)
+        else:
+            if old is None or old not in table:
+                reason = "no_such_row"
+            elif tbl == "rental":
+                del table[old]
+                payments.discard(old)
+            else:
+                table.discard(old)
+        verdicts[int(c.seq)] = ("Rental" if tbl == "rental" else "Payment", act, reason is None, reason)
+    return verdicts, audit
