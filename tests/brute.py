@@ -162,3 +162,47 @@ def change_merge(root: str) -> tuple[dict, dict]:
                 table.discard(old)
         verdicts[int(c.seq)] = ("Rental" if tbl == "rental" else "Payment", act, reason is None, reason)
     return verdicts, audit
+
+
+def identity_groups(root: str) -> dict[int, tuple[int, int]]:
+    """customer_id -> (group_id, group_size) by union-find over shared phone digits and emails."""
+    import re
+
+    renters = load(root, "renters")
+    emails = load(root, "renter_emails")
+    ids = set(int(c) for c in renters.customer_id)
+    parent = {c: c for c in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def union(a, b):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+
+    first = {}
+    for c, p in zip(renters.customer_id, renters.phone_number):
+        digits = re.sub(r"[^0-9]", "", p) if isinstance(p, str) else ""
+        if digits:
+            key = ("p", digits)
+            if key in first:
+                union(first[key], int(c))
+            else:
+                first[key] = int(c)
+    for c, e in zip(emails.customer_id, emails.email):
+        if int(c) not in ids or not isinstance(e, str):
+            continue
+        key = ("e", e.strip().lower())
+        if key in first:
+            union(first[key], int(c))
+        else:
+            first[key] = int(c)
+    roots = {c: find(c) for c in ids}
+    sizes = {}
+    for r in roots.values():
+        sizes[r] = sizes.get(r, 0) + 1
+    return {c: (r, sizes[r]) for c, r in roots.items()}
