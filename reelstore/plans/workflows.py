@@ -251,3 +251,10 @@ def daily_till_revenue(spark: SparkSession, root: str) -> DataFrame:
     return (bills.groupBy(F.to_date("scanned_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("returns"), F.count_if(F.col("status") == "lost").alias("lost"),
                  F.sum("amount").cast("decimal(20,2)").alias("revenue")))
+
+
+def hourly_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    """Checkout scans and distinct copies per hour of scan time (the batch form of the streaming job)."""
+    scans = Store(spark, root).till_once.filter((kind_label("kind") == "checkout") & F.col("scanned_at").isNotNull())
+    return (scans.groupBy(F.date_trunc("hour", "scanned_at").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("checkouts"), F.countDistinct("movie_id").alias("distinct_copies")))
