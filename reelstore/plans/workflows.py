@@ -194,8 +194,9 @@ def process_returns(spark: SparkSession, root: str, out: str | None = None) -> D
         ok = judged.filter("accepted")
         _append(ok.select("rental_id", "coupon_id", "employee_id", F.col("scanned_at").alias("date_returned"),
                           "status", "amount"), out, "payments")
-        copy_of = store.rental_rates.select("rental_rate_id", "movie_id")
-        last = (ok.join(copy_of, "rental_rate_id").groupBy("movie_id")
+        copy_of = store.rental_rates.select("rental_rate_id", F.col("movie_id").alias("copy_id"))
+        last = (ok.select("seq", "status", "rental_rate_id").join(copy_of, "rental_rate_id")
+                .groupBy(F.col("copy_id").alias("movie_id"))
                 .agg(F.max(F.struct("seq", "status")).getField("status").alias("last")))
         movies = (store.movies.join(last, "movie_id", "left")
                   .withColumn("status", F.when(F.col("last") == "returned", F.lit("in stock"))
