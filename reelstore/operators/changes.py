@@ -9,7 +9,8 @@ Changes interact only through keys: a change reads and writes the keys of its
 old and new images, and a rental delete reaches the payment key with the same
 id.  So the feed splits into independent groups -- the connected components of
 the keys linked by key-changing updates (normally one key each) -- and every
-group is merged by one ``applyInPandas`` call that walks its changes in order.
+group is merged in order by one pass of ``mapInPandas`` over partitions sorted
+by component and ``seq`` (state is reset at each new component).
 The walk yields, per change, whether it applied and the rental as it stood just
 before it (needed by the audit of payment changes), and, per touched key, its
 final image.  Untouched rows never leave Spark's join pipeline.
@@ -57,31 +58,37 @@ def _v(x):
         return x
 
 
-def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rentals: dict = {}
-    payments: dict = {}
-    base = pdf[pdf["row"] != "change"]
-    for r in base.itertuples(index=False):
+class ChangeMerge:
+    """The rentals and payments keys of one component, and the rule that applies one change."""
+
+    def __init__(self):
+        self.rentals: dict = {}
+        self.payments: dict = {}
+        self.touched_r: set = set()
+        self.touched_p: set = set()
+        # Rows stored under a NULL key: SQL never matches them again, so they only reach the output.
+        self.keyless: list = []
+
+    def base(self, r) -> None:
         if r.row == "base_rental":
-            rentals[int(r.new_key)] = tuple(_v(getattr(r, f"r_{f}")) for f in RENTAL_FIELDS)
+            self.rentals[int(r.new_key)] = tuple(_v(getattr(r, f"r_{f}")) for f in RENTAL_FIELDS)
         else:
-            payments[int(r.new_key)] = None
-    # Rows stored under a NULL key: SQL never matches them again, so they only reach the output.
-    touched_r, touched_p, out, keyless = set(), set(), [], []
-    for r in pdf[pdf["row"] == "change"].sort_values("seq").itertuples(index=False):
+            self.payments[int(r.new_key)] = None
+
+    def apply(self, r) -> dict:
         old, new = _v(r.old_key), _v(r.new_key)
-        table = rentals if r.tbl == "rental" else payments
-        touched = touched_r if r.tbl == "rental" else touched_p
+        table = self.rentals if r.tbl == "rental" else self.payments
+        touched = self.touched_r if r.tbl == "rental" else self.touched_p
         image = (tuple(_v(getattr(r, f"r_{f}")) for f in RENTAL_FIELDS) if r.tbl == "rental"
                  else tuple(_v(getattr(r, f"p_{f}")) for f in PAYMENT_FIELDS))
         look = new if r.action == "update" else old
-        as_of = rentals.get(int(look)) if r.tbl == "payment" and look is not None else None
+        as_of = self.rentals.get(int(look)) if r.tbl == "payment" and look is not None else None
         reason = None
         if r.action == "insert":
             if new is not None and new in table:
                 reason = "key_exists"
             elif new is None:
-                keyless.append((r.tbl, image))
+                self.keyless.append((r.tbl, image))
             else:
                 table[new] = image
                 touched.add(new)
@@ -94,7 +101,7 @@ def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
                 del table[old]
                 touched.add(old)
                 if new is None:
-                    keyless.append((r.tbl, image))
+                    self.keyless.append((r.tbl, image))
                 else:
                     table[new] = image
                     touched.add(new)
@@ -104,27 +111,33 @@ def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 del table[old]
                 touched.add(old)
-                if r.tbl == "rental" and old in payments:
-                    del payments[old]
-                    touched_p.add(old)
+                if r.tbl == "rental" and old in self.payments:
+                    del self.payments[old]
+                    self.touched_p.add(old)
         rate, cust = (as_of[0], as_of[1]) if as_of else (None, None)
-        out.append(dict(out="verdict", seq=r.seq, tbl=r.tbl, action=r.action, applied=reason is None,
-                        reason=reason, key=look, rental_rate_id=rate, customer_id=cust))
-    for key in touched_r:
-        img = rentals.get(key)
-        row = dict(out="rental", key=key, present=key in rentals)
-        if img:
-            row.update(zip(RENTAL_FIELDS, img))
-        out.append(row)
-    for key in touched_p:
-        img = payments.get(key)
-        row = dict(out="payment", key=key, present=key in payments)
-        if img:
-            row.update(zip(PAYMENT_FIELDS, img))
-        out.append(row)
-    for tbl, img in keyless:
-        fields = RENTAL_FIELDS if tbl == "rental" else PAYMENT_FIELDS
-        out.append(dict(out=tbl, key=None, present=True, **dict(zip(fields, img))))
+        return dict(out="verdict", seq=r.seq, tbl=r.tbl, action=r.action, applied=reason is None,
+                    reason=reason, key=look, rental_rate_id=rate, customer_id=cust)
+
+    def finish(self) -> list[dict]:
+        """Final images of every key an applied change touched."""
+        out = []
+        for key in self.touched_r:
+            row = dict(out="rental", key=key, present=key in self.rentals)
+            if self.rentals.get(key):
+                row.update(zip(RENTAL_FIELDS, self.rentals[key]))
+            out.append(row)
+        for key in self.touched_p:
+            row = dict(out="payment", key=key, present=key in self.payments)
+            if self.payments.get(key):
+                row.update(zip(PAYMENT_FIELDS, self.payments[key]))
+            out.append(row)
+        for tbl, img in self.keyless:
+            fields = RENTAL_FIELDS if tbl == "rental" else PAYMENT_FIELDS
+            out.append(dict(out=tbl, key=None, present=True, **dict(zip(fields, img))))
+        return out
+
+
+def merge_frame(out: list[dict]) -> pd.DataFrame:
     frame = pd.DataFrame(out, columns=_COLUMNS)
     for c in ("seq", "key", "rental_rate_id", "customer_id", "employee_id", "coupon_id"):
         frame[c] = nullable_ints(frame[c])
@@ -136,6 +149,25 @@ def _merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return frame
 
 
+def _merge_partition(batches):
+    """Rows of whole components sorted by (component, base rows first, seq), streamed batch by batch."""
+    merge, current, started = ChangeMerge(), None, False
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            if not started or r.component != current:
+                if started:
+                    out.extend(merge.finish())
+                merge, current, started = ChangeMerge(), r.component, True
+            if r.row == "change":
+                out.append(merge.apply(r))
+            else:
+                merge.base(r)
+        yield merge_frame(out)
+    if started:
+        yield merge_frame(merge.finish())
+
+
 def table_changes(row_changes: DataFrame) -> DataFrame:
     """Rental and payment changes with the table and action normalised and both keys pulled out."""
     tbl = lower_label("table_name")
@@ -179,4 +211,6 @@ def merge_changes(changes: DataFrame, rentals: DataFrame, payments: DataFrame) -
                       F.col("rental_id").alias("k")))
     # Changes without any key form one group of their own (NULL component).
     rows = change_rows.unionByName(base_r).unionByName(base_p).join(parts, "k", "left")
-    return rows.groupBy("component").applyInPandas(_merge_group, MERGE_SCHEMA)
+    ordered = (rows.withColumn("is_change", F.col("row") == "change")
+               .repartition("component").sortWithinPartitions("component", "is_change", "seq"))
+    return ordered.drop("k", "is_change").mapInPandas(_merge_partition, MERGE_SCHEMA)

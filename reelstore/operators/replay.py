@@ -16,8 +16,11 @@ Plan:
    grouped by the connected components of the copy--rental graph
    (``operators.graph``).  In practice a component is one copy with its own
    rentals.
-3. ``groupBy(component).applyInPandas`` sorts each component by ``seq`` and
-   runs :class:`TillRules` over it -- a few dictionary updates per scan.
+3. The scans are hash-partitioned on the component and sorted by
+   ``(component, seq)`` inside each partition; ``mapInPandas`` then streams the
+   Arrow batches through :class:`TillRules`, starting fresh state at each new
+   component -- a few dictionary updates per scan, and no component is ever
+   held in memory whole.
 
 The same :class:`TillRules` drives the streaming job, where the state of one
 copy lives in Spark's state store between micro-batches.
@@ -84,13 +87,7 @@ class TillRules:
         return (seq, movie_id, rental_id, kind, accepted, reason, self.status[movie_id], feed_rate, feed_at)
 
 
-def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rules = TillRules()
-    pdf = pdf.sort_values("seq")
-    rows = [rules.decide(r.seq, r.movie_id, r.rental_id, r.kind, r.scanned_at,
-                         None if pd.isna(r.rental_rate_id) else int(r.rental_rate_id),
-                         None if pd.isna(r.status0) else r.status0, bool(r.in_rentals), bool(r.in_payments))
-            for r in pdf.itertuples(index=False)]
+def verdict_frame(rows: list) -> pd.DataFrame:
     out = pd.DataFrame(rows, columns=["seq", "movie_id", "rental_id", "kind", "accepted", "reason", "status_after",
                                       "feed_rate_id", "feed_issued_at"])
     out["feed_rate_id"] = nullable_ints(out["feed_rate_id"])
@@ -100,6 +97,21 @@ def _replay_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _replay_partition(batches):
+    """Scans of whole components, sorted by (component, seq), streamed batch by batch."""
+    rules, current = None, None
+    for pdf in batches:
+        rows = []
+        for r in pdf.itertuples(index=False):
+            if r.component != current:
+                rules, current = TillRules(), r.component
+            rows.append(rules.decide(r.seq, r.movie_id, r.rental_id, r.kind, r.scanned_at,
+                                     None if pd.isna(r.rental_rate_id) else int(r.rental_rate_id),
+                                     None if pd.isna(r.status0) else r.status0, bool(r.in_rentals),
+                                     bool(r.in_payments)))
+        yield verdict_frame(rows)
+
+
 def till_scans(store) -> DataFrame:
     """The feed once per ``seq``, kind normalised, with the static facts each scan needs."""
     copies = store.movies.select("movie_id", F.lower("status").alias("status0"))
@@ -128,7 +140,8 @@ def replay_till_feed(store) -> DataFrame:
     scans = replay_groups(till_scans(store)).select(
         "component", "seq", "movie_id", "rental_id", "kind", "scanned_at", "rental_rate_id", "status0",
         "in_rentals", "in_payments")
-    return scans.groupBy("component").applyInPandas(_replay_group, VERDICT_SCHEMA)
+    return (scans.repartition("component").sortWithinPartitions("component", "seq")
+            .mapInPandas(_replay_partition, VERDICT_SCHEMA))
 
 
 def bill_returns(verdicts: DataFrame, store) -> DataFrame:
