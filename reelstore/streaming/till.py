@@ -33,7 +33,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from reelstore.functions.dates import day_diff
 from reelstore.functions.money import bill
 from reelstore.functions.text import kind_label
-from reelstore.operators.changes import nullable_ints, nullable_text
 from reelstore.operators.replay import VERDICT_SCHEMA, TillRules
 from reelstore.schema import FEED_SCHEMAS, TOTAL
 from reelstore.session import ship_with_tasks
@@ -63,7 +62,18 @@ def run_until_caught_up(query_builder) -> None:
         raise error
 
 
+FACT_COLUMNS = ["seq", "movie_id", "rental_id", "kind", "scanned_at", "rental_rate_id", "status0", "in_rentals",
+                "in_payments", "coupon_id"]
+VERDICT_COLUMNS = [c.split()[0] for c in STREAM_VERDICT_SCHEMA.split(", ")]
+INT_COLUMNS = ("seq", "movie_id", "rental_id", "feed_rate_id", "coupon_id")
+
+
+def _maybe(v):
+    return None if v is None or v != v else v
+
+
 def _copy_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one micro-batch of a copy's scans to its state, in ``seq`` order, each ``seq`` once."""
     rules = TillRules()
     (movie_id,) = key
     last_seq = -1
@@ -72,27 +82,29 @@ def _copy_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         rules.status[movie_id] = status
         rules.opened = {int(i): (None if r is None else int(r), a) for i, r, a in zip(ids or [], rates or [], ats or [])}
         rules.paid = set(int(p) for p in (paid or []))
-    rows = pd.concat(list(batches)).drop_duplicates("seq").sort_values("seq")
-    rows = rows[rows["seq"] > last_seq]
+    scans = {}
+    for pdf in batches:
+        for row in pdf[FACT_COLUMNS].itertuples(index=False, name=None):
+            if row[0] > last_seq:
+                scans[row[0]] = row
     out = []
-    for r in rows.itertuples(index=False):
-        verdict = rules.decide(int(r.seq), movie_id, int(r.rental_id), r.kind, r.scanned_at,
-                               None if pd.isna(r.rental_rate_id) else int(r.rental_rate_id),
-                               None if pd.isna(r.status0) else r.status0, bool(r.in_rentals), bool(r.in_payments))
-        out.append(verdict + (r.scanned_at, None if pd.isna(r.coupon_id) else int(r.coupon_id)))
-        last_seq = int(r.seq)
+    for seq in sorted(scans):
+        _, _, rental_id, kind, scanned_at, rate, status0, in_rentals, in_payments, coupon = scans[seq]
+        rate, status0, coupon, scanned_at = _maybe(rate), _maybe(status0), _maybe(coupon), _maybe(scanned_at)
+        verdict = rules.decide(int(seq), movie_id, int(rental_id), kind, scanned_at,
+                               None if rate is None else int(rate), status0, bool(in_rentals), bool(in_payments))
+        out.append(verdict + (scanned_at, None if coupon is None else int(coupon)))
+        last_seq = int(seq)
     if out:
         opened = list(rules.opened.items())
         state.update((rules.status.get(movie_id), last_seq, [k for k, _ in opened], [v[0] for _, v in opened],
                       [v[1] for _, v in opened], sorted(rules.paid)))
-    frame = pd.DataFrame(out, columns=["seq", "movie_id", "rental_id", "kind", "accepted", "reason", "status_after",
-                                       "feed_rate_id", "feed_issued_at", "scanned_at", "coupon_id"])
-    frame["feed_rate_id"] = nullable_ints(frame["feed_rate_id"])
-    frame["coupon_id"] = nullable_ints(frame["coupon_id"])
-    frame["scanned_at"] = pd.to_datetime(frame["scanned_at"])
-    for c in ("kind", "reason", "status_after"):
-        frame[c] = nullable_text(frame[c])
-    frame["feed_issued_at"] = pd.to_datetime(frame["feed_issued_at"])
+    columns = list(zip(*out)) if out else [[] for _ in VERDICT_COLUMNS]
+    frame = pd.DataFrame({name: pd.Series(list(values), dtype=object)
+                          for name, values in zip(VERDICT_COLUMNS, columns)})
+    for c in ("feed_issued_at", "scanned_at"):
+        frame[c] = pd.to_datetime(frame[c])
+    frame["accepted"] = frame["accepted"].astype(bool)
     yield frame
 
 
