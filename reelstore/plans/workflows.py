@@ -20,7 +20,6 @@ from reelstore.functions.money import bill
 from reelstore.functions.text import kind_label, lower_label
 from reelstore.operators.claims import earliest_before, first_claims
 from reelstore.operators.replay import bill_returns, replay_till_feed
-from reelstore.operators.sequence import number_rows
 from reelstore.plans.reports import _date, ts_lit
 from reelstore.session import cut_lineage
 from reelstore.sources.store import Store
