@@ -355,3 +355,44 @@ def rental_duration_stats(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("returns"), F.avg("d").cast("double").alias("mean_days"),
                  F.max("d").cast("int").alias("max_days"),
                  F.count_if(F.col("d") == 0).alias("same_day"), F.count_if(F.col("d") < 0).alias("negative")))
+
+
+# --- added reports -----------------------------------------------------------
+
+
+def copy_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Days a copy waits in stock between a return and its next checkout, per title and month of return.
+
+    A copy's rentals are ordered by ``(date_issued, rental_id)``; a returned
+    rental (earliest ``returned`` payment) is followed by the copy's next
+    rental.  The window runs over one copy's rentals, which time bounds.
+    """
+    store = Store(spark, root)
+    back = (store.payments.filter(lower_label("status") == "returned").groupBy("rental_id")
+            .agg(F.min("date_returned").alias("back")))
+    rentals = (store.rentals_once.select("rental_id", "rental_rate_id", "date_issued")
+               .join(store.rental_rates.select("rental_rate_id", "movie_id"), "rental_rate_id")
+               .join(back, "rental_id", "left"))
+    order = Window.partitionBy("movie_id").orderBy("date_issued", "rental_id")
+    waits = (rentals.withColumn("next_issued", F.lead("date_issued").over(order))
+             .filter(F.col("back").isNotNull() & F.col("next_issued").isNotNull())
+             .withColumn("wait", day_diff("next_issued", "back"))
+             .join(title_of_copy(store.movies), "movie_id"))
+    return (waits.groupBy(F.col("title").alias("name"), "year", month_start("back").alias("month"))
+            .agg(F.count(F.lit(1)).alias("returns"), F.avg("wait").cast("double").alias("mean_wait_days"),
+                 F.max("wait").cast("int").alias("max_wait_days")))
+
+
+def renter_lifetime_value(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Spend in the first ``days`` days after a renter's first rental, per cohort month of that rental."""
+    store = Store(spark, root)
+    first = store.rentals_once.groupBy("customer_id").agg(F.min("date_issued").alias("first_issued"))
+    early = (payment_bills(store, keep=["customer_id"]).filter("rental_known")
+             .join(first, "customer_id")
+             .filter(F.col("date_issued") < F.col("first_issued") + F.make_dt_interval(F.lit(days)))
+             .groupBy("customer_id").agg(F.sum("amount").alias("spend")))
+    per_customer = first.join(early, "customer_id", "left")
+    return (per_customer.groupBy(month_start("first_issued").alias("cohort_month"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("spend").cast(TOTAL).alias("spend"),
+                 (F.sum(F.coalesce("spend", F.lit(0))) / F.count(F.lit(1))).cast("double").alias("mean_spend")))
