@@ -38,6 +38,7 @@ from reelstore.functions.text import kind_label
 from reelstore.operators.changes import nullable_ints, nullable_text
 from reelstore.operators.graph import connected_components
 from reelstore.session import ship_with_tasks
+from reelstore.sources.store import matching
 
 ship_with_tasks(__name__)
 
@@ -115,9 +116,12 @@ def _replay_partition(batches):
 def till_scans(store) -> DataFrame:
     """The feed once per ``seq``, kind normalised, with the static facts each scan needs."""
     copies = store.movies.select("movie_id", F.lower("status").alias("status0"))
-    in_rentals = store.rentals.select("rental_id").distinct().withColumn("in_rentals", F.lit(True))
-    in_payments = store.payments.select("rental_id").distinct().withColumn("in_payments", F.lit(True))
-    return (store.till_once
+    till = store.till_once
+    in_rentals = (matching(store.rentals.select("rental_id"), till, "rental_id").distinct()
+                  .withColumn("in_rentals", F.lit(True)))
+    in_payments = (matching(store.payments.select("rental_id"), till, "rental_id").distinct()
+                   .withColumn("in_payments", F.lit(True)))
+    return (till
             .withColumn("kind", kind_label("kind"))
             .join(copies, "movie_id", "left")
             .join(in_rentals, "rental_id", "left")
@@ -147,8 +151,9 @@ def replay_till_feed(store) -> DataFrame:
 def bill_returns(verdicts: DataFrame, store) -> DataFrame:
     """Accepted returns and losses of a replay, priced from the rental's rate and issue time."""
     scans = store.till_once.select("seq", "scanned_at", "coupon_id")
-    rentals = store.rentals_once.select("rental_id", F.col("rental_rate_id").alias("stored_rate_id"),
-                                        F.col("date_issued").alias("stored_issued_at"))
+    rentals = (matching(store.rentals, verdicts, "rental_id").dropDuplicates(["rental_id"])
+               .select("rental_id", F.col("rental_rate_id").alias("stored_rate_id"),
+                       F.col("date_issued").alias("stored_issued_at")))
     rates = store.rental_rates.select(F.col("rental_rate_id").alias("rate_id"), "daily_charge")
     coupons = store.coupons.select("coupon_id", "percent")
     returns = (verdicts.filter(F.col("accepted") & F.col("kind").isin("returned", "lost"))

@@ -22,7 +22,7 @@ from reelstore.operators.claims import earliest_before, first_claims
 from reelstore.operators.replay import bill_returns, replay_till_feed
 from reelstore.plans.reports import _date, ts_lit
 from reelstore.session import cut_lineage
-from reelstore.sources.store import Store
+from reelstore.sources.store import Store, matching
 
 
 def first_reason(*checks: tuple[str, Column]) -> Column:
@@ -51,9 +51,10 @@ def _replace(df: DataFrame, out: str, table: str) -> None:
 
 def checkout_requests(store: Store) -> DataFrame:
     """Checkout scans once per ``seq`` with the copy reached through their rate."""
-    rates = store.rental_rates.select("rental_rate_id", "movie_id")
+    requests = store.till_once.filter(kind_label("kind") == "checkout")
+    rates = matching(store.rental_rates.select("rental_rate_id", "movie_id"), requests, "rental_rate_id")
     copies = store.movies.select(F.col("movie_id").alias("copy_id"), F.col("status").alias("copy_status"))
-    return (store.till_once.filter(kind_label("kind") == "checkout")
+    return (requests
             .drop("movie_id")
             .join(rates, "rental_rate_id", "left")
             .join(copies, F.col("movie_id") == F.col("copy_id"), "left"))
@@ -84,11 +85,11 @@ def mark_rented(spark: SparkSession, root: str) -> DataFrame:
 def mark_returned(spark: SparkSession, root: str) -> DataFrame:
     """Copies set to in stock or lost by their last return scan; all others unchanged."""
     store = Store(spark, root)
-    rentals = store.rentals_once.select("rental_id", "rental_rate_id")
+    returns = (store.till_once.withColumn("kind", kind_label("kind")).filter(F.col("kind").isin("returned", "lost"))
+               .select("seq", "rental_id", "kind"))
+    rentals = matching(store.rentals, returns, "rental_id").select("rental_id", "rental_rate_id").distinct()
     rates = store.rental_rates.select("rental_rate_id", F.col("movie_id").alias("copy_id"))
-    last = (store.till_once.withColumn("kind", kind_label("kind")).filter(F.col("kind").isin("returned", "lost"))
-            .select("seq", "rental_id", "kind")
-            .join(rentals, "rental_id").join(rates, "rental_rate_id")
+    last = (returns.join(rentals, "rental_id").join(rates, "rental_rate_id")
             .groupBy("copy_id").agg(F.max(F.struct("seq", "kind")).getField("kind").alias("last_kind")))
     return (store.movies.select("movie_id", "status")
             .join(last, F.col("movie_id") == F.col("copy_id"), "left")
@@ -100,7 +101,7 @@ def judge_checkouts(store: Store, requests: DataFrame) -> DataFrame:
     """Verdicts for checkout requests: validation first, then first come first served per rental and copy."""
     renters = flag(store.renters, "customer_id", "known_customer")
     staff = flag(store.staff, "employee_id", "known_employee")
-    stored = flag(store.rentals, "rental_id", "stored_rental")
+    stored = flag(matching(store.rentals, requests, "rental_id"), "rental_id", "stored_rental")
     req = (requests.join(renters, "customer_id", "left").join(staff, "employee_id", "left")
            .join(stored, "rental_id", "left")
            .withColumn("unavailable", F.coalesce(lower_label("copy_status").isin("rented", "lost"), F.lit(False)))
@@ -167,10 +168,12 @@ def insert_rentals_all_or_nothing(spark: SparkSession, root: str, day="2023-01-0
 def process_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bill the feed's return and loss scans against stored rentals; refuse unknown or paid rentals."""
     store = Store(spark, root)
-    rentals = store.rentals_once.select("rental_id", "rental_rate_id", "date_issued", F.lit(True).alias("known"))
+    scans = store.till_once.withColumn("status", kind_label("kind")).filter(F.col("status").isin("returned", "lost"))
+    rentals = (matching(store.rentals, scans, "rental_id").dropDuplicates(["rental_id"])
+               .select("rental_id", "rental_rate_id", "date_issued", F.lit(True).alias("known")))
     coupons = store.coupons.select("coupon_id", "percent", F.lit(True).alias("coupon_known"))
-    paid = flag(store.payments, "rental_id", "stored_paid")
-    rets = (store.till_once.withColumn("status", kind_label("kind")).filter(F.col("status").isin("returned", "lost"))
+    paid = flag(matching(store.payments, scans, "rental_id"), "rental_id", "stored_paid")
+    rets = (scans
             .drop("rental_rate_id", "customer_id")
             .join(rentals, "rental_id", "left").join(coupons, "coupon_id", "left").join(paid, "rental_id", "left")
             .withColumn("static_reason", first_reason(

@@ -79,3 +79,16 @@ def distinct_rows(df: DataFrame, cluster_on: str | None = None) -> DataFrame:
     if cluster_on:
         df = df.repartition(F.col(cluster_on))
     return df.dropDuplicates()
+
+
+def matching(table: DataFrame, probes: DataFrame, key: str) -> DataFrame:
+    """Rows of a large ``table`` whose ``key`` occurs among ``probes``.
+
+    A feed of a few days looks up a handful of keys in fact tables that hold
+    years.  Written as ``table LEFT SEMI JOIN distinct probe keys``, the small
+    key set is the build side, so the planner can broadcast it (when its size
+    estimate is under the broadcast threshold) and the fact table is scanned
+    once without being shuffled; only the matching rows move on.
+    """
+    keys = probes.select(key).filter(F.col(key).isNotNull()).distinct()
+    return table.join(keys, key, "left_semi")

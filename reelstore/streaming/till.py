@@ -25,6 +25,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -109,10 +110,16 @@ def _copy_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
 
 
 def scan_facts(scans: DataFrame, store: Store) -> DataFrame:
-    """Stream-static joins adding the stored facts a scan is judged against."""
-    copies = store.movies.select("movie_id", F.lower("status").alias("status0"))
-    stored = store.rentals.select("rental_id").distinct().withColumn("in_rentals", F.lit(True))
-    paid = store.payments.select("rental_id").distinct().withColumn("in_payments", F.lit(True))
+    """Stream-static joins adding the stored facts a scan is judged against.
+
+    The static sides are persisted (memory, spilling to disk), so micro-batches
+    probe them instead of re-reading and re-aggregating the stored tables.
+    """
+    copies = store.movies.select("movie_id", F.lower("status").alias("status0")).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = (store.rentals.select("rental_id").distinct().withColumn("in_rentals", F.lit(True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    paid = (store.payments.select("rental_id").distinct().withColumn("in_payments", F.lit(True))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     return (scans.withColumn("kind", kind_label("kind"))
             .join(copies, "movie_id", "left").join(stored, "rental_id", "left").join(paid, "rental_id", "left")
             .withColumn("in_rentals", F.coalesce("in_rentals", F.lit(False)))
