@@ -11,6 +11,7 @@ decisions and a rerun reproduces them.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,16 @@ def _append(df: DataFrame, out: str, table: str) -> None:
 
 
 def _replace(df: DataFrame, out: str, table: str) -> None:
+    """Replace this job's own output table ``out/<table>`` (the job's input folder is never a target)."""
     df.write.mode("overwrite").parquet(f"{out}/{table}")
 
 
+def check_output_folder(root: str, out: str | None) -> None:
+    """Refuse to write a job's output over the store folder it reads."""
+    if out and os.path.abspath(out) == os.path.abspath(root):
+        raise ValueError("the output folder must differ from the store folder the job reads")
+
+
 # --- checkouts -------------------------------------------------------------
 
 
@@ -138,6 +146,7 @@ def _write_checkouts(store: Store, verdicts: DataFrame, out: str, job: str) -> N
 
 def checkout_rentals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Record the feed's checkout scans as rentals, refusing invalid or unavailable requests."""
+    check_output_folder(root, out)
     store = Store(spark, root)
     verdicts = cut_lineage(judge_checkouts(store, checkout_requests(store)))
     if out:
@@ -167,6 +176,7 @@ def insert_rentals_all_or_nothing(spark: SparkSession, root: str, day="2023-01-0
 
 def process_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bill the feed's return and loss scans against stored rentals; refuse unknown or paid rentals."""
+    check_output_folder(root, out)
     store = Store(spark, root)
     scans = store.till_once.withColumn("status", kind_label("kind")).filter(F.col("status").isin("returned", "lost"))
     rentals = (matching(store.rentals, scans, "rental_id").dropDuplicates(["rental_id"])
@@ -220,6 +230,7 @@ def replay_copy_status(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_till_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the whole till feed: verdict per scan; with ``out`` the new rentals, priced payments and statuses."""
+    check_output_folder(root, out)
     store = Store(spark, root)
     verdicts = cut_lineage(replay_till_feed(store))
     if out:
