@@ -15,7 +15,8 @@ Plan:
 2. Scans that share a copy or a rental must be replayed together; they are
    grouped by the connected components of the copy--rental graph
    (``operators.graph``).  In practice a component is one copy with its own
-   rentals.
+   rentals.  A component with more than ``HOT_COMPONENT_SCANS`` scans is not
+   given to one task: ``replay_hot_components`` replays it in parallel chunks.
 3. The scans are hash-partitioned on the component and sorted by
    ``(component, seq)`` inside each partition; ``mapInPandas`` then streams the
    Arrow batches through :class:`TillRules`, starting fresh state at each new
@@ -37,7 +38,7 @@ from reelstore.functions.money import bill
 from reelstore.functions.text import kind_label
 from reelstore.operators.changes import nullable_ints, nullable_text
 from reelstore.operators.graph import connected_components
-from reelstore.session import ship_with_tasks
+from reelstore.session import cut_lineage, ship_with_tasks
 from reelstore.sources.store import matching
 
 ship_with_tasks(__name__)
@@ -139,13 +140,162 @@ def replay_groups(scans: DataFrame) -> DataFrame:
     return scans.join(copies, "movie_id")
 
 
-def replay_till_feed(store) -> DataFrame:
+# Components with more scans than this are replayed in chunks (see ``replay_hot_components``).
+HOT_COMPONENT_SCANS = 1_000_000
+CHUNK_SCANS = 250_000
+SCAN_COLUMNS = ["component", "seq", "movie_id", "rental_id", "kind", "scanned_at", "rental_rate_id", "status0",
+                "in_rentals", "in_payments"]
+
+
+def replay_till_feed(store, hot_scans: int = HOT_COMPONENT_SCANS, chunk_scans: int = CHUNK_SCANS) -> DataFrame:
     """One verdict per distinct scan: accepted, reason, and the copy's status after it."""
-    scans = replay_groups(till_scans(store)).select(
-        "component", "seq", "movie_id", "rental_id", "kind", "scanned_at", "rental_rate_id", "status0",
-        "in_rentals", "in_payments")
-    return (scans.repartition("component").sortWithinPartitions("component", "seq")
-            .mapInPandas(_replay_partition, VERDICT_SCHEMA))
+    scans = replay_groups(till_scans(store)).select(*SCAN_COLUMNS)
+    sizes = scans.groupBy("component").agg(F.count(F.lit(1)).alias("scans"))
+    tagged = cut_lineage(scans.join(sizes, "component"))
+    ordinary = tagged.filter(F.col("scans") <= hot_scans).drop("scans")
+    verdicts = (ordinary.repartition("component").sortWithinPartitions("component", "seq")
+                .mapInPandas(_replay_partition, VERDICT_SCHEMA))
+    hot = tagged.filter(F.col("scans") > hot_scans).drop("scans")
+    if hot.take(1):
+        verdicts = verdicts.unionByName(replay_hot_components(hot, chunk_scans))
+    return verdicts
+
+
+# --- components too large for one task ----------------------------------------
+
+CHUNK_SCHEMA = (VERDICT_SCHEMA + ", out string, chunk int, component long, opened boolean, paid boolean")
+CHUNK_COLUMNS = [c.split()[0] for c in CHUNK_SCHEMA.split(", ")]
+
+
+def _chunk_partition(batches):
+    """Replay each chunk from the state its earlier chunks left; emit verdicts and the chunk's own summary."""
+    rules, current, in_chunk = None, None, None
+    out = []
+
+    def summary():
+        rows = []
+        if rules is None:
+            return rows
+        chunk, component = current
+        for copy in in_chunk["copies"]:
+            rows.append(dict(out="copy", chunk=chunk, component=component, movie_id=copy,
+                             status_after=rules.status.get(copy)))
+        for rental in in_chunk["opened"]:
+            rate, at = rules.opened[rental]
+            rows.append(dict(out="rental", chunk=chunk, component=component, rental_id=rental, opened=True,
+                             paid=False, feed_rate_id=rate, feed_issued_at=at))
+        for rental in in_chunk["paid"]:
+            rows.append(dict(out="rental", chunk=chunk, component=component, rental_id=rental, opened=False,
+                             paid=True))
+        return rows
+
+    for pdf in batches:
+        for r in pdf.itertuples(index=False):
+            key = (r.chunk, r.component)
+            if key != current:
+                out.extend(summary())
+                rules, current = TillRules(), key
+                in_chunk = {"copies": set(), "opened": set(), "paid": set()}
+            if r.row == "in_copy":
+                rules.status[r.movie_id] = None if pd.isna(r.status0) else r.status0
+                continue
+            if r.row == "in_rental":
+                if r.in_rentals:
+                    rules.opened[r.rental_id] = (None if pd.isna(r.rental_rate_id) else int(r.rental_rate_id),
+                                                 None if pd.isna(r.scanned_at) else r.scanned_at)
+                if r.in_payments:
+                    rules.paid.add(r.rental_id)
+                continue
+            v = rules.decide(r.seq, r.movie_id, r.rental_id, r.kind, r.scanned_at,
+                             None if pd.isna(r.rental_rate_id) else int(r.rental_rate_id),
+                             None if pd.isna(r.status0) else r.status0, bool(r.in_rentals), bool(r.in_payments))
+            if v[4]:
+                in_chunk["copies"].add(r.movie_id)
+                (in_chunk["opened"] if r.kind == "checkout" else in_chunk["paid"]).add(r.rental_id)
+            out.append(dict(zip(CHUNK_COLUMNS[:9], v), out="verdict", chunk=r.chunk, component=r.component))
+        if len(out) > 10000:
+            yield _chunk_frame(out)
+            out = []
+    out.extend(summary())
+    yield _chunk_frame(out)
+
+
+def _chunk_frame(rows: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame(rows, columns=CHUNK_COLUMNS)
+    for c in ("seq", "movie_id", "rental_id", "feed_rate_id", "component"):
+        frame[c] = nullable_ints(frame[c])
+    frame["chunk"] = frame["chunk"].astype("int32")
+    for c in ("kind", "reason", "status_after", "out"):
+        frame[c] = nullable_text(frame[c])
+    for c in ("accepted", "opened", "paid"):
+        frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
+    frame["feed_issued_at"] = pd.to_datetime(frame["feed_issued_at"])
+    return frame
+
+
+def replay_hot_components(hot: DataFrame, chunk_scans: int = CHUNK_SCANS, max_rounds: int | None = None) -> DataFrame:
+    """Replay very large components in parallel chunks, iterated to the sequential result.
+
+    The component's scans are range-partitioned on ``(component, seq)`` into
+    chunks of about ``chunk_scans``.  Every round replays all chunks at once;
+    a chunk starts from the summaries its earlier chunks left in the previous
+    round (each copy's last status, the rentals opened with their rate and
+    time, the rentals paid), joined on the copy or rental id -- never a window
+    over the hot component.  When a round leaves every summary unchanged, each
+    chunk started from exactly the state the sequential replay would reach,
+    so the verdicts are the sequential ones.  The first chunk is exact after
+    one round and each round fixes at least one more, so this ends after at
+    most as many rounds as chunks; in practice a copy's status resynchronises
+    within a few scans and two or three rounds suffice.
+    """
+    spark = hot.sparkSession
+    chunks = max(1, -(-hot.count() // chunk_scans))
+    chunked = cut_lineage(hot.repartitionByRange(chunks, "component", "seq")
+                          .withColumn("chunk", F.spark_partition_id()))
+    copies = chunked.select("component", "chunk", "movie_id").distinct()
+    rentals = chunked.select("component", "chunk", "rental_id").distinct()
+    empty = spark.createDataFrame([], CHUNK_SCHEMA)
+    summaries, result = empty, None
+    for _ in range(max_rounds or chunks + 1):
+        copy_sum = summaries.filter(F.col("out") == "copy").select(
+            "component", F.col("chunk").alias("from_chunk"), "movie_id", "status_after")
+        in_copy = (copies.join(copy_sum, ["component", "movie_id"])
+                   .filter(F.col("from_chunk") < F.col("chunk"))
+                   .groupBy("component", "chunk", "movie_id")
+                   .agg(F.max(F.struct("from_chunk", "status_after")).getField("status_after").alias("status0")))
+        rent_sum = summaries.filter(F.col("out") == "rental").select(
+            "component", F.col("chunk").alias("from_chunk"), "rental_id", "opened", "paid", "feed_rate_id",
+            "feed_issued_at")
+        in_rental = (rentals.join(rent_sum, ["component", "rental_id"])
+                     .filter(F.col("from_chunk") < F.col("chunk"))
+                     .groupBy("component", "chunk", "rental_id")
+                     .agg(F.max("opened").alias("in_rentals"), F.max("paid").alias("in_payments"),
+                          F.max(F.when(F.col("opened"), F.struct("feed_rate_id", "feed_issued_at"))).alias("o")))
+        none = {"long": F.lit(None).cast("long"), "string": F.lit(None).cast("string"),
+                "ts": F.lit(None).cast("timestamp_ntz")}
+        scan_rows = chunked.select(*SCAN_COLUMNS, "chunk", F.lit("scan").alias("row"), F.lit(1).alias("order"))
+        copy_rows = in_copy.select(
+            "component", none["long"].alias("seq"), "movie_id", none["long"].alias("rental_id"),
+            none["string"].alias("kind"), none["ts"].alias("scanned_at"), none["long"].alias("rental_rate_id"),
+            "status0", F.lit(False).alias("in_rentals"), F.lit(False).alias("in_payments"), "chunk",
+            F.lit("in_copy").alias("row"), F.lit(0).alias("order"))
+        rental_rows = in_rental.select(
+            "component", none["long"].alias("seq"), none["long"].alias("movie_id"), "rental_id",
+            none["string"].alias("kind"), F.col("o.feed_issued_at").alias("scanned_at"),
+            F.col("o.feed_rate_id").alias("rental_rate_id"), none["string"].alias("status0"),
+            F.coalesce("in_rentals", F.lit(False)).alias("in_rentals"),
+            F.coalesce("in_payments", F.lit(False)).alias("in_payments"), "chunk",
+            F.lit("in_rental").alias("row"), F.lit(0).alias("order"))
+        rows = scan_rows.unionByName(copy_rows).unionByName(rental_rows)
+        replayed = cut_lineage(rows.repartition("chunk").sortWithinPartitions("chunk", "component", "order", "seq")
+                               .drop("order").mapInPandas(_chunk_partition, CHUNK_SCHEMA))
+        new = replayed.filter(F.col("out") != "verdict")
+        settled = result is not None and not new.exceptAll(summaries).take(1) and \
+            not summaries.exceptAll(new).take(1)
+        summaries, result = new, replayed
+        if settled:
+            break
+    return result.filter(F.col("out") == "verdict").select(*[c.split()[0] for c in VERDICT_SCHEMA.split(", ")])
 
 
 def bill_returns(verdicts: DataFrame, store) -> DataFrame:

@@ -67,3 +67,15 @@ def test_replay_law_returned_between_checkouts(spark, odd):
         if r.kind == "checkout":
             assert last.get(copy) in (None, "returned"), (copy, r.seq)
         last[copy] = r.kind
+
+
+@pytest.mark.parametrize("hot, chunk", [(10, 7), (0, 500)])
+def test_chunked_replay_of_large_components_is_exact(spark, odd, hot, chunk):
+    """Tiny thresholds send components through the parallel chunked replay; it must equal the sequential walk."""
+    from reelstore.operators.replay import replay_till_feed
+    from reelstore.sources.store import Store
+
+    expected = brute.replay(odd)
+    got = {r.seq: (r.kind, r.accepted, r.reason, r.movie_id, r.status_after)
+           for r in replay_till_feed(Store(spark, odd), hot, chunk).collect()}
+    assert got == expected
