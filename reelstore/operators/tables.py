@@ -75,10 +75,6 @@ def apply_defaults(rows: DataFrame, table: str, now: dt.datetime | None = None)
     return out.select(*STORE_SCHEMAS[table].fieldNames())
 
 
-def _key(table: str) -> list[str]:
-    return ROW_KEYS[table]
-
-
 def insert_rows(existing: DataFrame, rows: DataFrame, table: str, parents: dict[str, DataFrame] | None = None,
                 on_error: str = "raise") -> tuple[DataFrame, DataFrame]:
     """Append ``rows`` to ``existing`` after the declared column, key and reference rules.
@@ -90,7 +86,7 @@ def insert_rows(existing: DataFrame, rows: DataFrame, table: str, parents: dict[
     row, like a multi-row insert; ``"quarantine"`` keeps the good rows and
     returns the others with their reasons.  Returns ``(new_table, rejected)``.
     """
-    keys = _key(table)
+    keys = ROW_KEYS[table]
     checked = rows.withColumn("_reasons", integrity.broken_rules(table))
     taken = existing.select(*keys).distinct().withColumn("_taken", F.lit(True))
     dup_in_batch = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelstore.operators.changes import PAYMENT_FIELDS, RENTAL_FIELDS, merge_changes, table_changes
@@ -12,7 +11,6 @@ from reelstore.session import cut_lineage
 from reelstore.sources.store import Store
 
 
-
 def table_label():
     """The declared table name of a normalised change: Rental or Payment."""
     return F.when(F.col("tbl") == "rental", F.lit("Rental")).otherwise(F.lit("Payment"))
@@ -73,8 +71,12 @@ def audit_changes(spark: SparkSession, root: str, out: str | None = None) -> Dat
     if out:
         target = f"{out}/audit"
         new = rows
-        if os.path.exists(target):
-            new = rows.join(spark.read.parquet(target).select("seq"), "seq", "left_anti")
+        try:
+            logged = spark.read.parquet(target).select("seq")
+        except AnalysisException:
+            logged = None
+        if logged is not None:
+            new = rows.join(logged, "seq", "left_anti")
         cut_lineage(new).write.mode("append").parquet(target)
     return rows
 

@@ -14,7 +14,6 @@ de-duplicated views most jobs start from:
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +22,17 @@ from pyspark.sql import functions as F
 from reelstore.schema import FEED_SCHEMAS, STORE_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a table under ``root``: ``name.parquet`` (file or folder), else ``name``."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system (local, HDFS, object store) it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of a table under ``root``: ``name.parquet`` (file or folder), else the folder ``name``."""
+    candidate = f"{root.rstrip('/')}/{name}.parquet"
+    return candidate if path_exists(spark, candidate) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,7 +46,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
             "type": "struct",
             "fields": [dict(f.jsonValue(), nullable=True) for f in schema.fields],
         }))
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(spark, root, name))
 
 
 class Store:
@@ -74,13 +78,6 @@ class Store:
         return self.table("till_events").dropDuplicates(["seq"])
 
 
-def distinct_rows(df: DataFrame, cluster_on: str | None = None) -> DataFrame:
-    """Exact distinct, optionally clustered first on the key later joins use."""
-    if cluster_on:
-        df = df.repartition(F.col(cluster_on))
-    return df.dropDuplicates()
-
-
 def matching(table: DataFrame, probes: DataFrame, key: str) -> DataFrame:
     """Rows of a large ``table`` whose ``key`` occurs among ``probes``.
 
