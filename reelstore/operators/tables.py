@@ -153,3 +153,26 @@ def delete_restrict(parent: str, keys: DataFrame, children: dict[str, DataFrame]
     wanted = keys.select(F.col(parent_col).alias("_key")).distinct()
     return (referenced.join(wanted, "_key", "left_semi").distinct()
             .select(F.lit(parent).alias("table_name"), "rule", F.col("_key").cast("string").alias("row_key")))
+
+
+def update_cascade(tables: dict[str, DataFrame], parent: str, mapping: DataFrame) -> dict[str, tuple[DataFrame, Column]]:
+    """Carry changed keys of ``parent`` into every child that declares a reference to it.
+
+    ``mapping`` holds ``old`` and ``new`` key values.  Returns, for the parent
+    and each declared child present in ``tables``, the rewritten table and a
+    column telling whether a row changed.  Undeclared references (such as
+    ``payments.employee_id``) are left alone, as the declared keys require.
+    """
+    parent_col = ROW_KEYS[parent][0]
+    moves = mapping.select(F.col("old").alias("_old"), F.col("new").alias("_new")).distinct()
+    targets = [(parent, parent_col)] + [(child, col) for child, col, par, _ in FOREIGN_KEYS
+                                         if par == parent and child in tables]
+    out = {}
+    for table, col in targets:
+        df = tables[table]
+        moved = (df.join(moves, df[col] == moves["_old"], "left")
+                 .withColumn("_changed", F.col("_new").isNotNull())
+                 .withColumn(col, F.coalesce(F.col("_new"), F.col(col)))
+                 .drop("_old", "_new"))
+        out[table] = (moved, F.col("_changed"))
+    return out

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstore.operators.tables import update_cascade
 from reelstore.schema import STORE_SCHEMAS
 from reelstore.session import scratch_path
 from reelstore.sources.store import Store
@@ -27,22 +28,11 @@ def create_store_tables(spark: SparkSession, out: str) -> DataFrame:
 def rekey_employees(spark: SparkSession, root: str, shift: int = 1000, out: str | None = None) -> DataFrame:
     """Add ``shift`` to every employee id, carried into rentals and timesheets (declared references), not payments."""
     store = Store(spark, root)
-    staff_ids = store.staff.select("employee_id").distinct().withColumn("_staff", F.lit(True))
-
-    def follow(df: DataFrame) -> DataFrame:
-        return (df.join(staff_ids, "employee_id", "left")
-                .withColumn("_changed", F.coalesce("_staff", F.lit(False)))
-                .withColumn("employee_id", F.when(F.col("_changed"), F.col("employee_id") + shift)
-                            .otherwise(F.col("employee_id")))
-                .drop("_staff"))
-
-    tables = {
-        "staff": store.staff.withColumn("employee_id", F.col("employee_id") + shift)
-                            .withColumn("_changed", F.col("employee_id").isNotNull()),
-        "timesheets": follow(store.timesheets),
-        "rentals": follow(store.rentals),
-        "payments": store.payments.withColumn("_changed", F.lit(False)),
-    }
+    mapping = store.staff.select(F.col("employee_id").alias("old"), (F.col("employee_id") + shift).alias("new"))
+    moved = update_cascade({"staff": store.staff, "timesheets": store.timesheets, "rentals": store.rentals},
+                           "staff", mapping)
+    tables = {name: df for name, (df, _) in moved.items()}
+    tables["payments"] = store.payments.withColumn("_changed", F.lit(False))
     if out:
         for name, df in tables.items():
             original = STORE_SCHEMAS[name].fieldNames()
