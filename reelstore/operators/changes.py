@@ -13,7 +13,10 @@ group is merged in order by one pass of ``mapInPandas`` over partitions sorted
 by component and ``seq`` (state is reset at each new component).
 The walk yields, per change, whether it applied and the rental as it stood just
 before it (needed by the audit of payment changes), and, per touched key, its
-final image.  Untouched rows never leave Spark's join pipeline.
+final image.  Only stored rows of keys the feed touches are read past the scan
+(a semi join on the feed's keys).  A group with more than
+``HOT_COMPONENT_CHANGES`` changes is merged in parallel chunks instead of one
+task (``merge_hot_components``).
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reelstore.functions.text import lower_label
 from reelstore.operators.graph import connected_components
-from reelstore.session import ship_with_tasks
+from reelstore.session import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -35,8 +38,13 @@ PAYMENT_FIELDS = ["coupon_id", "employee_id", "date_returned", "status"]
 MERGE_SCHEMA = ("out string, seq long, tbl string, action string, applied boolean, reason string, "
                 "key long, present boolean, rental_rate_id long, customer_id long, employee_id long, "
                 "date_issued timestamp_ntz, coupon_id long, date_returned timestamp_ntz, status string")
+CHUNKED_SCHEMA = MERGE_SCHEMA + ", chunk int"
+MERGE_COLUMNS = [c.split()[0] for c in MERGE_SCHEMA.split(", ")]
+_COLUMNS = [c.split()[0] for c in CHUNKED_SCHEMA.split(", ")]
 
-_COLUMNS = [c.split()[0] for c in MERGE_SCHEMA.split(", ")]
+# Components with more changes than this are merged in chunks (see ``merge_hot_components``).
+HOT_COMPONENT_CHANGES = 1_000_000
+CHUNK_CHANGES = 250_000
 
 
 def nullable_ints(col: pd.Series) -> pd.Series:
@@ -73,7 +81,8 @@ class ChangeMerge:
         if r.row == "base_rental":
             self.rentals[int(r.new_key)] = tuple(_v(getattr(r, f"r_{f}")) for f in RENTAL_FIELDS)
         else:
-            self.payments[int(r.new_key)] = None
+            image = tuple(_v(getattr(r, f"p_{f}")) for f in PAYMENT_FIELDS)
+            self.payments[int(r.new_key)] = image if any(v is not None for v in image) else None
 
     def apply(self, r) -> dict:
         old, new = _v(r.old_key), _v(r.new_key)
@@ -144,28 +153,30 @@ def merge_frame(out: list[dict]) -> pd.DataFrame:
     for c in ("out", "tbl", "action", "reason", "status"):
         frame[c] = nullable_text(frame[c])
     frame["present"] = frame["present"].astype(object).where(frame["present"].notna(), None)
+    frame["chunk"] = frame["chunk"].fillna(0).astype("int32")
     for c in ("date_issued", "date_returned"):
         frame[c] = pd.to_datetime(frame[c])
     return frame
 
 
 def _merge_partition(batches):
-    """Rows of whole components sorted by (component, base rows first, seq), streamed batch by batch."""
+    """Rows of whole groups sorted by (chunk, component, base rows first, seq), streamed batch by batch."""
     merge, current, started = ChangeMerge(), None, False
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
-            if not started or r.component != current:
+            group = (r.chunk, r.component)
+            if not started or group != current:
                 if started:
-                    out.extend(merge.finish())
-                merge, current, started = ChangeMerge(), r.component, True
+                    out.extend(dict(row, chunk=current[0]) for row in merge.finish())
+                merge, current, started = ChangeMerge(), group, True
             if r.row == "change":
-                out.append(merge.apply(r))
+                out.append(dict(merge.apply(r), chunk=r.chunk))
             else:
                 merge.base(r)
         yield merge_frame(out)
     if started:
-        yield merge_frame(merge.finish())
+        yield merge_frame([dict(row, chunk=current[0]) for row in merge.finish()])
 
 
 def table_changes(row_changes: DataFrame) -> DataFrame:
@@ -180,8 +191,32 @@ def table_changes(row_changes: DataFrame) -> DataFrame:
         "old_rental", "new_rental", "old_payment", "new_payment")
 
 
-def merge_changes(changes: DataFrame, rentals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Run the ordered merge of ``table_changes`` output against the tables (distinct rows)."""
+def _base_rows(rentals: DataFrame, payments: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows of the keys a change feed touches, in the merge's row layout."""
+    none = {"long": F.lit(None).cast("long"), "string": F.lit(None).cast("string"),
+            "ts": F.lit(None).cast("timestamp_ntz")}
+    types = {"rental_rate_id": "long", "customer_id": "long", "employee_id": "long", "date_issued": "ts",
+             "coupon_id": "long", "date_returned": "ts", "status": "string"}
+    base_r = (rentals.join(keys, F.col("rental_id") == F.col("k"), "left_semi").dropDuplicates(["rental_id"])
+              .select(F.lit("base_rental").alias("row"), none["long"].alias("seq"), none["string"].alias("tbl"),
+                      none["string"].alias("action"), none["long"].alias("old_key"), F.col("rental_id").alias("new_key"),
+                      *[F.col(f).alias(f"r_{f}") for f in RENTAL_FIELDS],
+                      *[none[types[f]].alias(f"p_{f}") for f in PAYMENT_FIELDS], F.col("rental_id").alias("k")))
+    base_p = (payments.select("rental_id").join(keys, F.col("rental_id") == F.col("k"), "left_semi").distinct()
+              .select(F.lit("base_payment").alias("row"), none["long"].alias("seq"), none["string"].alias("tbl"),
+                      none["string"].alias("action"), none["long"].alias("old_key"), F.col("rental_id").alias("new_key"),
+                      *[none[types[f]].alias(f"r_{f}") for f in RENTAL_FIELDS],
+                      *[none[types[f]].alias(f"p_{f}") for f in PAYMENT_FIELDS], F.col("rental_id").alias("k")))
+    return base_r.unionByName(base_p)
+
+
+def merge_changes(changes: DataFrame, rentals: DataFrame, payments: DataFrame,
+                  hot_changes: int = HOT_COMPONENT_CHANGES, chunk_changes: int = CHUNK_CHANGES) -> DataFrame:
+    """Run the ordered merge of ``table_changes`` output against the stored rentals and payments.
+
+    ``rentals`` and ``payments`` may hold exact repeats; only rows of keys the
+    feed touches are read past the scan (a semi join on the feed's keys).
+    """
     keys = changes.select(F.coalesce("old_key", "new_key").alias("src"), F.coalesce("new_key", "old_key").alias("dst"))
     parts = connected_components(keys).withColumnRenamed("node", "k")
     is_r = F.col("tbl") == "rental"
@@ -192,25 +227,78 @@ def merge_changes(changes: DataFrame, rentals: DataFrame, payments: DataFrame) -
         *[F.when(is_r, img.getField(f)).alias(f"r_{f}") for f in RENTAL_FIELDS],
         *[F.when(~is_r, pimg.getField(f)).alias(f"p_{f}") for f in PAYMENT_FIELDS],
         F.coalesce("old_key", "new_key").alias("k"))
-    touched = parts.select("k")
-    base_r = rentals.join(touched, F.col("rental_id") == F.col("k"), "left_semi").select(
-        F.lit("base_rental").alias("row"), F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("tbl"),
-        F.lit(None).cast("string").alias("action"), F.lit(None).cast("long").alias("old_key"),
-        F.col("rental_id").alias("new_key"), *[F.col(f).alias(f"r_{f}") for f in RENTAL_FIELDS],
-        *[F.lit(None).cast(t).alias(f"p_{f}") for f, t in zip(PAYMENT_FIELDS, ["long", "long", "timestamp_ntz",
-                                                                               "string"])],
-        F.col("rental_id").alias("k"))
-    base_p = (payments.select("rental_id").distinct().join(touched, F.col("rental_id") == F.col("k"), "left_semi")
-              .select(F.lit("base_payment").alias("row"), F.lit(None).cast("long").alias("seq"),
-                      F.lit(None).cast("string").alias("tbl"), F.lit(None).cast("string").alias("action"),
-                      F.lit(None).cast("long").alias("old_key"), F.col("rental_id").alias("new_key"),
-                      *[F.lit(None).cast(t).alias(f"r_{f}") for f, t in
-                        zip(RENTAL_FIELDS, ["long", "long", "long", "timestamp_ntz"])],
-                      *[F.lit(None).cast(t).alias(f"p_{f}") for f, t in
-                        zip(PAYMENT_FIELDS, ["long", "long", "timestamp_ntz", "string"])],
-                      F.col("rental_id").alias("k")))
     # Changes without any key form one group of their own (NULL component).
-    rows = change_rows.unionByName(base_r).unionByName(base_p).join(parts, "k", "left")
-    ordered = (rows.withColumn("is_change", F.col("row") == "change")
-               .repartition("component").sortWithinPartitions("component", "is_change", "seq"))
-    return ordered.drop("k", "is_change").mapInPandas(_merge_partition, MERGE_SCHEMA)
+    rows = change_rows.unionByName(_base_rows(rentals, payments, parts.select("k"))).join(parts, "k", "left")
+    sizes = rows.filter(F.col("row") == "change").groupBy("component").agg(F.count(F.lit(1)).alias("changes"))
+    tagged = cut_lineage(rows.join(sizes, "component", "left").drop("k"))
+    hot = F.coalesce(F.col("changes"), F.lit(0)) > hot_changes
+    ordinary = tagged.filter(~hot).drop("changes").withColumn("chunk", F.lit(0))
+    merged = (ordinary.withColumn("is_change", F.col("row") == "change")
+              .repartition("component").sortWithinPartitions("component", "is_change", "seq")
+              .drop("is_change").mapInPandas(_merge_partition, CHUNKED_SCHEMA).drop("chunk"))
+    large = tagged.filter(hot).drop("changes")
+    if large.take(1):
+        merged = merged.unionByName(merge_hot_components(large, chunk_changes))
+    return merged
+
+
+def merge_hot_components(rows: DataFrame, chunk_changes: int = CHUNK_CHANGES) -> DataFrame:
+    """Merge very large components in parallel chunks, iterated to the sequential result.
+
+    The changes are range-partitioned on ``(component, seq)`` into chunks.
+    Each round merges every chunk at once, starting from the state of its keys
+    that the earlier chunks left in the previous round (the latest chunk's
+    final image or absence of each key), or from the stored rows when no
+    earlier chunk touched the key.  A round that leaves every chunk's final
+    images unchanged is the sequential merge; the first chunk is exact after
+    one round and each round fixes at least one more.
+    """
+    spark = rows.sparkSession
+    changes = rows.filter(F.col("row") == "change")
+    base = rows.filter(F.col("row") != "change")
+    chunks = max(1, -(-changes.count() // chunk_changes))
+    chunked = cut_lineage(changes.repartitionByRange(chunks, "component", "seq")
+                          .withColumn("chunk", F.spark_partition_id()))
+    chunk_keys = (chunked.select("component", "chunk", F.explode(F.array("old_key", "new_key")).alias("new_key"))
+                  .filter(F.col("new_key").isNotNull()).distinct())
+    table_of = F.when(F.col("row") == "base_rental", F.lit("rental")).otherwise(F.lit("payment"))
+    summaries, result = spark.createDataFrame([], CHUNKED_SCHEMA), None
+    for _ in range(chunks + 1):
+        latest = (summaries.filter(F.col("out").isin("rental", "payment") & F.col("key").isNotNull())
+                  .select(F.col("out").alias("table"), F.col("key").alias("new_key"),
+                          F.col("chunk").alias("from_chunk"), "present", *RENTAL_FIELDS, "coupon_id",
+                          "date_returned", "status"))
+        # For each chunk and key, the newest state an earlier chunk left, if any.
+        carried = (chunk_keys.join(latest, "new_key").filter(F.col("from_chunk") < F.col("chunk"))
+                   .groupBy("component", "chunk", "table", "new_key")
+                   .agg(F.max(F.struct("from_chunk", "present", *RENTAL_FIELDS, "coupon_id", "date_returned",
+                                       "status")).alias("s")))
+        carried_rows = carried.filter("s.present").select(
+            F.when(F.col("table") == "rental", F.lit("base_rental")).otherwise(F.lit("base_payment")).alias("row"),
+            F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("tbl"),
+            F.lit(None).cast("string").alias("action"), F.lit(None).cast("long").alias("old_key"), "new_key",
+            *[F.when(F.col("table") == "rental", F.col(f"s.{f}")).alias(f"r_{f}") for f in RENTAL_FIELDS],
+            *[F.when(F.col("table") == "payment", F.col(f"s.{f}")).alias(f"p_{f}")
+              for f in ("coupon_id", "employee_id", "date_returned", "status")],
+            "component", "chunk")
+        stored = (base.withColumn("table", table_of)
+                  .join(chunk_keys, ["component", "new_key"])
+                  .join(carried.select("component", "chunk", "table", "new_key"),
+                        ["component", "chunk", "table", "new_key"], "left_anti")
+                  .drop("table"))
+        batch = chunked.unionByName(carried_rows).unionByName(stored.select(*chunked.columns))
+        merged = cut_lineage(batch.withColumn("is_change", F.col("row") == "change")
+                             .repartition("chunk").sortWithinPartitions("chunk", "component", "is_change", "seq")
+                             .drop("is_change").mapInPandas(_merge_partition, CHUNKED_SCHEMA))
+        new = merged.filter(F.col("out") != "verdict")
+        settled = result is not None and not new.exceptAll(summaries).take(1) and \
+            not summaries.exceptAll(new).take(1)
+        summaries, result = new, merged
+        if settled:
+            break
+    verdicts = result.filter(F.col("out") == "verdict")
+    finals = (result.filter((F.col("out") != "verdict") & F.col("key").isNotNull())
+              .groupBy("out", "key").agg(F.max(F.struct("chunk", *MERGE_COLUMNS)).alias("f"))
+              .select(*[F.col(f"f.{c}").alias(c) for c in MERGE_COLUMNS]))
+    keyless = result.filter((F.col("out") != "verdict") & F.col("key").isNull())
+    return verdicts.select(*MERGE_COLUMNS).unionByName(finals).unionByName(keyless.select(*MERGE_COLUMNS))

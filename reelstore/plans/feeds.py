@@ -38,7 +38,7 @@ def late_till_events(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_feed(store: Store) -> DataFrame:
     """The ordered merge of the change feed, materialised once."""
-    return cut_lineage(merge_changes(table_changes(store.row_changes), store.rentals_once, store.payments_once))
+    return cut_lineage(merge_changes(table_changes(store.row_changes), store.rentals, store.payments))
 
 
 def audit_rows(store: Store, merged: DataFrame | None = None) -> DataFrame:

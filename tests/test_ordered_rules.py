@@ -79,3 +79,20 @@ def test_chunked_replay_of_large_components_is_exact(spark, odd, hot, chunk):
     got = {r.seq: (r.kind, r.accepted, r.reason, r.movie_id, r.status_after)
            for r in replay_till_feed(Store(spark, odd), hot, chunk).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("hot, chunk", [(1, 2), (0, 100)])
+def test_chunked_change_merge_is_exact(spark, odd, hot, chunk):
+    """Tiny thresholds send key groups through the parallel chunked merge; output must not change."""
+    from oracle import normalise
+    from reelstore.operators.changes import merge_changes, table_changes
+    from reelstore.sources.store import Store
+
+    store = Store(spark, odd)
+    plain = merge_changes(table_changes(store.row_changes), store.rentals, store.payments)
+    chunked = merge_changes(table_changes(store.row_changes), store.rentals, store.payments, hot, chunk)
+    assert normalise([tuple(r) for r in chunked.collect()]) == normalise([tuple(r) for r in plain.collect()])
+    verdicts, _ = brute.change_merge(odd)
+    got = {r.seq: ("Rental" if r.tbl == "rental" else "Payment", r.action, r.applied, r.reason)
+           for r in chunked.filter("out = 'verdict'").collect()}
+    assert got == verdicts
