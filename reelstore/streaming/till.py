@@ -85,7 +85,8 @@ def _copy_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         rules.paid = set(int(p) for p in (paid or []))
     scans = {}
     for pdf in batches:
-        for row in pdf[FACT_COLUMNS].itertuples(index=False, name=None):
+        columns = [pdf[c].tolist() for c in FACT_COLUMNS]
+        for row in zip(*columns):
             if row[0] > last_seq:
                 scans[row[0]] = row
     out = []
@@ -100,13 +101,20 @@ def _copy_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         opened = list(rules.opened.items())
         state.update((rules.status.get(movie_id), last_seq, [k for k, _ in opened], [v[0] for _, v in opened],
                       [v[1] for _, v in opened], sorted(rules.paid)))
-    columns = list(zip(*out)) if out else [[] for _ in VERDICT_COLUMNS]
-    frame = pd.DataFrame({name: pd.Series(list(values), dtype=object)
-                          for name, values in zip(VERDICT_COLUMNS, columns)})
-    for c in ("feed_issued_at", "scanned_at"):
-        frame[c] = pd.to_datetime(frame[c])
-    frame["accepted"] = frame["accepted"].astype(bool)
-    yield frame
+    yield verdict_rows(out)
+
+
+def verdict_rows(out: list[tuple]) -> pd.DataFrame:
+    """Verdict tuples as one frame: ids with gaps as objects, times as datetime64."""
+    columns = list(zip(*out)) if out else [()] * len(VERDICT_COLUMNS)
+    data = {}
+    for name, values in zip(VERDICT_COLUMNS, columns):
+        if name in ("feed_issued_at", "scanned_at"):
+            data[name] = pd.to_datetime(pd.Series(values, dtype=object)) if any(v is not None for v in values) \
+                else pd.Series([pd.NaT] * len(values), dtype="datetime64[us]")
+        else:
+            data[name] = pd.Series(values, dtype=object)
+    return pd.DataFrame(data)
 
 
 def scan_facts(scans: DataFrame, store: Store) -> DataFrame:
