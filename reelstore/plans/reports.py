@@ -41,10 +41,26 @@ def ts_lit(value):
     return F.lit(_ts(value)).cast("timestamp_ntz")
 
 
-def sorted_list(col: str) -> F.Column:
-    """Values of a group sorted in code-point order, joined with ',' (NULL when none)."""
-    values = F.array_sort(F.collect_list(col))
-    return F.when(F.size(values) > 0, F.array_join(values, ","))
+def listed_titles(rows: DataFrame, group: list[str], title: str, label: str | None = None) -> DataFrame:
+    """Per group: the count of rows and their titles sorted in code-point order, joined with ',' (repeats kept).
+
+    Titles are first counted per (group, title) with map-side partial
+    aggregation, so a group holding millions of rentals ships one row per
+    distinct title, not one per rental; the list is then spelled out from
+    the sorted (title, count) pairs.  Rows without a title count but are not
+    listed; a group with no titled row lists NULL.  With ``label``, the group
+    also gets ``label`` = the smallest value of that column among its rows.
+    """
+    extra = [F.min(label).alias("_label")] if label else []
+    counted = rows.groupBy(*group, F.col(title).alias("_title")).agg(F.count(F.lit(1)).alias("_n"), *extra)
+    pairs = F.array_sort(F.collect_list(F.when(F.col("_title").isNotNull(), F.struct("_title", "_n"))))
+    spelled = F.flatten(F.transform(F.col("_pairs"),
+                                    lambda p: F.array_repeat(p.getField("_title"), p.getField("_n").cast("int"))))
+    labels = [F.min("_label").alias(label)] if label else []
+    return (counted.groupBy(*group)
+            .agg(F.sum("_n").alias("rental_count"), pairs.alias("_pairs"), *labels)
+            .withColumn("movies", F.when(F.size("_pairs") > 0, F.array_join(spelled, ",")))
+            .drop("_pairs"))
 
 
 def paid_rental_ids(store: Store) -> DataFrame:
@@ -167,10 +183,9 @@ def outstanding_rentals(spark: SparkSession, root: str) -> DataFrame:
             .join(store.rental_rates.select("rental_rate_id", "movie_id"), "rental_rate_id")
             .join(rented, "movie_id")
             .join(store.renters.select("customer_id", "name"), "customer_id"))
-    return (rows.groupBy(folded("name").alias("customer_key"))
-            .agg(F.min("name").alias("customer"), F.count(F.lit(1)).alias("rental_count"),
-                 sorted_list("movie").alias("movies"))
-            .select("customer", "rental_count", "movies"))
+    keyed = rows.withColumn("customer_key", folded("name")).withColumnRenamed("name", "customer")
+    return listed_titles(keyed, ["customer_key"], "movie", label="customer").select("customer", "rental_count",
+                                                                                      "movies")
 
 
 def open_rentals(spark: SparkSession, root: str) -> DataFrame:
@@ -179,8 +194,7 @@ def open_rentals(spark: SparkSession, root: str) -> DataFrame:
     open_ = store.rentals_once.join(paid_rental_ids(store), "rental_id", "left_anti")
     with_title = (rentals_with_rate(open_.select("rental_id", "rental_rate_id", "customer_id"), store.rental_rates)
                   .join(store.movies.select("movie_id", F.col("name").alias("movie")), "movie_id", "left"))
-    grouped = (with_title.groupBy("customer_id")
-               .agg(F.count(F.lit(1)).alias("rental_count"), sorted_list("movie").alias("movies")))
+    grouped = listed_titles(with_title, ["customer_id"], "movie")
     return (grouped.join(store.renters.select("customer_id", "name"), "customer_id", "left")
             .select("customer_id", "name", "rental_count", "movies"))
 
