@@ -272,3 +272,21 @@ def hourly_checkouts(spark: SparkSession, root: str) -> DataFrame:
     scans = Store(spark, root).till_once.filter((kind_label("kind") == "checkout") & F.col("scanned_at").isNotNull())
     return (scans.groupBy(F.date_trunc("hour", "scanned_at").alias("window_start"))
             .agg(F.count(F.lit(1)).alias("checkouts"), F.countDistinct("movie_id").alias("distinct_copies")))
+
+
+def late_feed_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of return scans: revenue known by that day's end against the final revenue after late scans.
+
+    A return counts as on time when its scan reached the store (``received_at``)
+    before midnight after the scan day; the rest arrived late, from tills that
+    were offline.  Both totals come from the replayed, priced returns.
+    """
+    store = Store(spark, root)
+    bills = (bill_returns(replay_till_feed(store), store)
+             .join(store.till_once.select("seq", "received_at"), "seq")
+             .withColumn("day", F.to_date("scanned_at"))
+             .withColumn("late", F.col("received_at") >= F.date_add("day", 1).cast("timestamp_ntz")))
+    return (bills.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("returns"), F.count_if("late").alias("late_returns"),
+                 F.sum(F.when(~F.col("late"), F.col("amount"))).cast("decimal(20,2)").alias("revenue_on_time"),
+                 F.sum("amount").cast("decimal(20,2)").alias("revenue_final")))

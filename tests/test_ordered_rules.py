@@ -96,3 +96,22 @@ def test_chunked_change_merge_is_exact(spark, odd, hot, chunk):
     got = {r.seq: ("Rental" if r.tbl == "rental" else "Payment", r.action, r.applied, r.reason)
            for r in chunked.filter("out = 'verdict'").collect()}
     assert got == verdicts
+
+
+def test_late_feed_impact_counts_late_scans(spark, odd):
+    """Final revenue equals the day's till revenue; late counts follow the sequential walk."""
+    import pandas as pd
+
+    impact = {r.day: r for r in workflows.late_feed_impact(spark, odd).collect()}
+    daily = {r.day: r for r in workflows.daily_till_revenue(spark, odd).collect()}
+    assert set(impact) == set(daily)
+    for day, r in impact.items():
+        assert r.returns == daily[day].returns and r.revenue_final == daily[day].revenue
+    till = brute.load(odd, "till_events").drop_duplicates().set_index("seq")
+    accepted = [s for s, v in brute.replay(odd).items() if v[1] and v[0] in ("returned", "lost")]
+    late = {}
+    for s in accepted:
+        day = pd.Timestamp(till.loc[s, "scanned_at"]).date()
+        is_late = pd.Timestamp(till.loc[s, "received_at"]) >= pd.Timestamp(day) + pd.Timedelta(days=1)
+        late[day] = late.get(day, 0) + int(is_late)
+    assert {d: r.late_returns for d, r in impact.items()} == late
