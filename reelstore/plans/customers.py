@@ -12,7 +12,7 @@ from reelstore.operators.sequence import number_rows
 from reelstore.plans.reports import ts_lit
 from reelstore.plans.workflows import first_reason, flag
 from reelstore.session import cut_lineage
-from reelstore.sources.store import Store
+from reelstore.sources.store import Store, matching
 
 # Declared widths the forms are checked against.
 PHONE_WIDTH, NAME_WIDTH, EMAIL_WIDTH = 12, 55, 255
@@ -20,7 +20,7 @@ PHONE_WIDTH, NAME_WIDTH, EMAIL_WIDTH = 12, 55, 255
 
 def judge_forms(forms: DataFrame, renters: DataFrame) -> DataFrame:
     """Verdicts for sign-up forms in ``seq`` order; a phone is taken by a renter or an earlier accepted form."""
-    phones = flag(renters.filter(F.col("phone_number").isNotNull()), "phone_number", "registered")
+    phones = flag(matching(renters, forms, "phone_number"), "phone_number", "registered")
     judged = (forms.join(phones, "phone_number", "left")
               .withColumn("static_reason", first_reason(
                   ("missing_phone", F.col("phone_number").isNull()),
@@ -78,10 +78,11 @@ def register_customers(spark: SparkSession, root: str, out: str | None = None) -
 def find_customers(spark: SparkSession, root: str) -> DataFrame:
     """Each sign-up's phone looked up among renters (trimmed, exact text); first-timers flagged."""
     store = Store(spark, root)
-    known = (store.renters.filter(F.col("phone_number").isNotNull())
-             .groupBy(F.trim("phone_number").alias("phone")).agg(F.min("customer_id").alias("customer_id")))
-    return (store.signups.select("seq", F.trim("phone_number").alias("phone"))
-            .join(known, "phone", "left")
+    probes = store.signups.select("seq", F.trim("phone_number").alias("phone"))
+    renters = store.renters.select("customer_id", F.trim("phone_number").alias("phone"))
+    known = (matching(renters, probes, "phone")
+             .groupBy("phone").agg(F.min("customer_id").alias("customer_id")))
+    return (probes.join(known, "phone", "left")
             .select("seq", "customer_id", F.col("customer_id").isNull().alias("is_new")))
 
 
