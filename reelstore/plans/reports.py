@@ -284,13 +284,14 @@ def copy_utilization(spark: SparkSession, root: str, year: int = 2022) -> DataFr
                .join(store.rental_rates.select("rental_rate_id", "movie_id"), "rental_rate_id"))
     start = F.greatest(F.col("date_issued"), lo)
     end = F.least(F.coalesce(F.col("back"), hi), hi)
-    overlap = F.timestamp_diff("SECOND", start, end)
+    # Exact overlap in microseconds, on the zone-less wall clock (no daylight-saving shifts).
+    overlap = F.timestamp_diff("MICROSECOND", start, end)
     per_copy = (periods.withColumn("overlap", overlap).filter(F.col("overlap") > 0)
                 .groupBy("movie_id")
-                .agg(F.count(F.lit(1)).alias("rentals_2022"), F.sum("overlap").alias("seconds")))
+                .agg(F.count(F.lit(1)).alias("rentals_2022"), F.sum("overlap").alias("micros")))
     return (store.movies.select("movie_id").join(per_copy, "movie_id", "left")
             .select("movie_id", F.coalesce("rentals_2022", F.lit(0)).cast("bigint").alias("rentals_2022"),
-                    (F.coalesce("seconds", F.lit(0)) / F.lit(year_seconds)).cast("double").alias("utilization")))
+                    (F.coalesce("micros", F.lit(0)) / F.lit(year_seconds * 1e6)).cast("double").alias("utilization")))
 
 
 def status_drift(spark: SparkSession, root: str) -> DataFrame:
