@@ -60,7 +60,7 @@ def apply_defaults(rows: DataFrame, table: str, now: dt.datetime | None = None)
     An explicit NULL in a supplied column is kept, as the store does; ``now``
     is the clock for timestamp defaults (the current time when not given).
     """
-    clock = F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp()
+    clock = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz") if now else F.localtimestamp()
     out = rows
     for field in STORE_SCHEMAS[table].fields:
         if field.name in rows.columns:

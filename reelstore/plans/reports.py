@@ -37,8 +37,8 @@ def _ts(value) -> dt.datetime:
 
 
 def ts_lit(value):
-    """A TIMESTAMP_NTZ literal."""
-    return F.lit(_ts(value)).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal, built from its text so no time zone is involved."""
+    return F.lit(_ts(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def listed_titles(rows: DataFrame, group: list[str], title: str, label: str | None = None) -> DataFrame:
