@@ -7,23 +7,13 @@ from decimal import Decimal
 
 import pytest
 
+from builders import write_store
 from reelstore.plans import catalog, reports
-from reelstore.schema import STORE_SCHEMAS, FEED_SCHEMAS
 
 D = Decimal
 T = dt.datetime
 
 
-def write_store(spark, root, **tables):
-    """Write each given table (list of tuples) with its declared schema; missing tables are empty."""
-    for name, schema in {**STORE_SCHEMAS, **FEED_SCHEMAS}.items():
-        rows = tables.get(name, [])
-        relaxed = schema.fromJson({"type": "struct",
-                                   "fields": [dict(f.jsonValue(), nullable=True) for f in schema.fields]})
-        spark.createDataFrame(rows, relaxed).coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
-    return root
-
-
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("store"))
