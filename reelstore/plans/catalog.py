@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstore.functions.text import folded, lower_label
 from reelstore.operators.sequence import number_rows
 from reelstore.plans.reports import _date, ts_lit
-from reelstore.sources.store import Store
+from reelstore.sources.store import Store, append_new
 
 CATALOG_VIEW = "catalog"
 
@@ -85,7 +85,7 @@ def post_daily_rates(spark: SparkSession, root: str, as_of="2023-01-02", out: st
     sheet = numbered.select("rental_rate_id", "movie_id",
                             ts_lit(dt.datetime.combine(day, dt.time(8))).alias("rate_date"), "daily_charge")
     if out:
-        sheet.write.mode("append").parquet(f"{out}/rental_rates")
+        append_new(sheet, f"{out}/rental_rates", ["movie_id", "rate_date"])
     return sheet
 
 

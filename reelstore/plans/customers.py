@@ -12,7 +12,7 @@ from reelstore.operators.sequence import number_rows
 from reelstore.plans.reports import ts_lit
 from reelstore.plans.workflows import first_reason, flag
 from reelstore.session import cut_lineage
-from reelstore.sources.store import Store, matching
+from reelstore.sources.store import Store, append_new, matching
 
 # Declared widths the forms are checked against.
 PHONE_WIDTH, NAME_WIDTH, EMAIL_WIDTH = 12, 55, 255
@@ -68,8 +68,8 @@ def register_customers(spark: SparkSession, root: str, out: str | None = None) -
     if out:
         verdicts = cut_lineage(verdicts)
         ok = verdicts.filter("accepted")
-        ok.select("customer_id", "name", "phone_number").write.mode("append").parquet(f"{out}/renters")
-        emails.select("customer_id", "email").write.mode("append").parquet(f"{out}/renter_emails")
+        append_new(ok.select("customer_id", "name", "phone_number"), f"{out}/renters", ["customer_id"])
+        append_new(emails.select("customer_id", "email"), f"{out}/renter_emails", ["customer_id", "email"])
         verdicts.filter(~F.col("accepted")).select("seq", "submitted_at", "name", "phone_number", "emails", "reason") \
             .write.mode("overwrite").parquet(f"{out}/quarantine/register_customers")
     return verdicts.select("seq", "accepted", "reason", "customer_id", "emails_added")

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from reelstore.operators.changes import PAYMENT_FIELDS, RENTAL_FIELDS, merge_changes, table_changes
 from reelstore.session import cut_lineage
-from reelstore.sources.store import Store
+from reelstore.sources.store import Store, append_new
 
 
 def table_label():
@@ -69,15 +68,7 @@ def audit_changes(spark: SparkSession, root: str, out: str | None = None) -> Dat
     store = Store(spark, root)
     rows = audit_rows(store)
     if out:
-        target = f"{out}/audit"
-        new = rows
-        try:
-            logged = spark.read.parquet(target).select("seq")
-        except AnalysisException:
-            logged = None
-        if logged is not None:
-            new = rows.join(logged, "seq", "left_anti")
-        cut_lineage(new).write.mode("append").parquet(target)
+        append_new(rows, f"{out}/audit", ["seq"])
     return rows
 
 

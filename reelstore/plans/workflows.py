@@ -23,7 +23,7 @@ from reelstore.operators.claims import earliest_before, first_claims
 from reelstore.operators.replay import bill_returns, replay_till_feed
 from reelstore.plans.reports import _date, ts_lit
 from reelstore.session import cut_lineage
-from reelstore.sources.store import Store, matching
+from reelstore.sources.store import Store, append_new, matching
 
 
 def first_reason(*checks: tuple[str, Column]) -> Column:
@@ -39,8 +39,9 @@ def flag(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.select(key).distinct().withColumn(name, F.lit(True))
 
 
-def _append(df: DataFrame, out: str, table: str) -> None:
-    df.write.mode("append").parquet(f"{out}/{table}")
+def _append(df: DataFrame, out: str, table: str, keys: list[str]) -> None:
+    """Append new rows to ``out/<table>``; rows whose keys are already there are not added again."""
+    append_new(df, f"{out}/{table}", keys)
 
 
 def _replace(df: DataFrame, out: str, table: str) -> None:
@@ -134,7 +135,7 @@ def judge_checkouts(store: Store, requests: DataFrame) -> DataFrame:
 def _write_checkouts(store: Store, verdicts: DataFrame, out: str, job: str) -> None:
     ok = verdicts.filter("accepted")
     _append(ok.select("rental_id", "rental_rate_id", "customer_id", "employee_id",
-                      F.col("scanned_at").alias("date_issued")), out, "rentals")
+                      F.col("scanned_at").alias("date_issued")), out, "rentals", ["rental_id"])
     rented = ok.filter(F.col("copy_id").isNotNull()).select(F.col("copy_id").alias("movie_id")).distinct() \
         .withColumn("now_rented", F.lit(True))
     movies = (store.movies.join(rented, "movie_id", "left")
@@ -205,7 +206,7 @@ def process_returns(spark: SparkSession, root: str, out: str | None = None) -> D
     if out:
         ok = judged.filter("accepted")
         _append(ok.select("rental_id", "coupon_id", "employee_id", F.col("scanned_at").alias("date_returned"),
-                          "status", "amount"), out, "payments")
+                          "status", "amount"), out, "payments", ["rental_id"])
         copy_of = store.rental_rates.select("rental_rate_id", F.col("movie_id").alias("copy_id"))
         last = (ok.select("seq", "status", "rental_rate_id").join(copy_of, "rental_rate_id")
                 .groupBy(F.col("copy_id").alias("movie_id"))

@@ -89,3 +89,17 @@ def matching(table: DataFrame, probes: DataFrame, key: str) -> DataFrame:
     """
     keys = probes.select(key).filter(F.col(key).isNotNull()).distinct()
     return table.join(keys, key, "left_semi")
+
+
+def append_new(df: DataFrame, target: str, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not yet in the Parquet dataset ``target``.
+
+    A job re-run after a failure (or twice by mistake) then adds nothing twice:
+    its rows carry the same keys as in the first run.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, target):
+        present = spark.read.parquet(target).select(*keys)
+        # Materialise the new rows before writing into the folder they were compared with.
+        df = df.join(present, keys, "left_anti").checkpoint(eager=True)
+    df.write.mode("append").parquet(target)

@@ -87,3 +87,14 @@ def test_audit_rerun_adds_nothing(spark, odd, tmp_path):
     n = feeds.audit_changes(spark, odd, out=out).count()
     feeds.audit_changes(spark, odd, out=out).count()
     assert spark.read.parquet(f"{out}/audit").count() == n
+
+
+def test_rerun_appends_nothing_twice(spark, odd, tmp_path):
+    out = str(tmp_path)
+    for _ in range(2):
+        verdicts = workflows.checkout_rentals(spark, odd, out=out)
+        returns = workflows.process_returns(spark, odd, out=out)
+        registered = customers.register_customers(spark, odd, out=out)
+    assert spark.read.parquet(f"{out}/rentals").count() == verdicts.filter("accepted").count()
+    assert spark.read.parquet(f"{out}/payments").count() == returns.filter("accepted").count()
+    assert spark.read.parquet(f"{out}/renters").count() == registered.filter("accepted").count()
