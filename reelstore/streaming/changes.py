@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelstore.operators.changes import nullable_ints, nullable_text, table_changes
+from reelstore.operators.changes import table_changes
 from reelstore.session import ship_with_tasks
 from reelstore.sources.store import Store
 
@@ -34,44 +34,54 @@ def _num(v):
     return None if v is None or pd.isna(v) else int(v)
 
 
+KEYED_COLUMNS = ["seq", "part", "tbl", "action", "changed_at", "moved", "img_rate", "img_customer", "img_employee",
+                 "img_date", "base_present", "base_rate", "base_customer"]
+AUDIT_COLUMNS = [c.split()[0] for c in AUDIT_OUT.split(", ")]
+
+
 def _rental_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches)).sort_values(["seq", "part"])
+    """Apply one micro-batch of a rental id's changes in ``seq`` order; emit the audit rows they log."""
+    rows = []
+    for pdf in batches:
+        rows.extend(zip(*(pdf[c].tolist() for c in KEYED_COLUMNS)))
+    rows.sort(key=lambda r: (r[0], r[1]))
     if state.exists:
         present, rate, customer, last_seq = state.get
     else:
-        first = rows.iloc[0]
-        present = bool(first.base_present)
-        rate, customer, last_seq = _num(first.base_rate), _num(first.base_customer), -1
+        first = rows[0]
+        present, rate, customer, last_seq = bool(first[10]), _num(first[11]), _num(first[12]), -1
     out = []
-    rows = rows[rows["seq"] > last_seq]
-    for r in rows.itertuples(index=False):
-        if r.tbl == "rental":
-            if r.part == "remove" or r.action == "delete":
-                present = False if present else present
-            elif r.action == "insert":
+    for seq, part, tbl, action, changed_at, moved, img_rate, img_customer, img_employee, img_date, *_ in rows:
+        if seq <= last_seq:
+            continue
+        if tbl == "rental":
+            if part == "remove" or action == "delete":
+                present = False
+            elif action == "insert":
                 if not present:
-                    present, rate, customer = True, _num(r.img_rate), _num(r.img_customer)
-            elif present or r.moved:
-                present, rate, customer = True, _num(r.img_rate), _num(r.img_customer)
-            if r.action in ("update", "delete") and r.part != "remove":
-                out.append((r.seq, "Rental", r.action, r.changed_at, r.img_date, _num(r.img_employee),
-                            _num(r.img_customer), _num(r.img_rate)))
-        elif r.action in ("update", "delete"):
-            out.append((r.seq, "Payment", r.action, r.changed_at, r.img_date, _num(r.img_employee),
+                    present, rate, customer = True, _num(img_rate), _num(img_customer)
+            elif present or moved:
+                present, rate, customer = True, _num(img_rate), _num(img_customer)
+            if action in ("update", "delete") and part != "remove":
+                out.append((seq, "Rental", action, changed_at, _time(img_date), _num(img_employee),
+                            _num(img_customer), _num(img_rate)))
+        elif action in ("update", "delete"):
+            out.append((seq, "Payment", action, changed_at, _time(img_date), _num(img_employee),
                         customer if present else None, rate if present else None))
-        last_seq = max(last_seq, int(r.seq))
+    if rows:
+        last_seq = max(last_seq, max(int(r[0]) for r in rows))
     state.update((present, rate, customer, last_seq))
-    frame = pd.DataFrame(out, columns=["seq", "table_name", "action_type", "action_date", "date_of_operation",
-                                       "employee_id", "customer_id", "rate_key"])
-    for c in ("employee_id", "customer_id", "rate_key"):
-        frame[c] = nullable_ints(frame[c])
-    for c in ("table_name", "action_type"):
-        frame[c] = nullable_text(frame[c])
+    columns = list(zip(*out)) if out else [()] * len(AUDIT_COLUMNS)
+    frame = pd.DataFrame({name: pd.Series(list(values), dtype=object) for name, values in zip(AUDIT_COLUMNS, columns)})
     for c in ("action_date", "date_of_operation"):
         frame[c] = pd.to_datetime(frame[c])
     yield frame
 
 
+def _time(v):
+    return None if v is None or v is pd.NaT or (isinstance(v, float) and v != v) else v
+
+
 def keyed_changes(changes: DataFrame, store: Store) -> DataFrame:
     """Rental and payment changes keyed by the rental id whose state they read or write."""
     ch = table_changes(changes)
