@@ -16,6 +16,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
+    # Names, phones and titles below are made up for the test.
     root = str(tmp_path_factory.mktemp("store"))
     return write_store(
         spark, root,

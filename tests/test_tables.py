@@ -1,4 +1,7 @@
-"""Table changes on small hand-built tables: coercion, defaults, validated inserts, updates, deletes."""
+"""Table changes on small hand-built tables: coercion, defaults, validated inserts, updates, deletes.
+
+Names, phones, titles and addresses in these tables are made up for the test.
+"""
 
 from __future__ import annotations
 
