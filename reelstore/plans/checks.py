@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,27 +125,33 @@ def ingest_store_tables(spark: SparkSession, root: str, out: str | None = None)
     """Read the nine raw tables typed, keep rows meeting the column rules, quarantine the rest.
 
     With ``out``, each kept table is written to ``out/<table>`` with its declared
-    types and the quarantined rows to ``out/quarantine`` with every rule they
-    break; a rerun replaces both.
+    types and its quarantined rows to ``out/quarantine/<table>`` with every rule
+    they break; a rerun replaces both.  Tables are handled one at a time, each
+    read once (held in memory and disk only while its three outputs are made).
     """
     store = Store(spark, root)
-    counts, quarantined = [], []
+    counts = []
     for table in STORE_TABLES:
         checked = store.table(table).withColumn("_broken", integrity.broken_rules(table))
-        if out:
-            checked = checked.cache()
-            kept = checked.filter(F.size("_broken") == 0).drop("_broken")
-            declared = STORE_SCHEMAS[table]
-            kept.select([F.col(f.name).cast(f.dataType) for f in declared.fields]) \
-                .write.mode("overwrite").parquet(f"{out}/{table}")
-            quarantined.append(checked.filter(F.size("_broken") > 0)
-                               .select(F.lit(table).alias("table_name"), F.to_json(F.struct(
-                                   *[c for c in checked.columns if c != "_broken"])).alias("row"),
-                                       F.col("_broken").alias("rules")))
-        counts.append(checked.agg(F.count(F.lit(1)).alias("rows_read"),
-                                  F.count_if(F.size("_broken") == 0).alias("rows_kept"))
-                      .select(F.lit(table).alias("table_name"), "rows_read", "rows_kept",
-                              (F.col("rows_read") - F.col("rows_kept")).alias("rows_quarantined")))
-    if out:
-        union_all(quarantined).write.mode("overwrite").parquet(f"{out}/quarantine")
+        summary = checked.agg(F.count(F.lit(1)).alias("rows_read"),
+                              F.count_if(F.size("_broken") == 0).alias("rows_kept"))
+        if not out:
+            counts.append(summary.select(F.lit(table).alias("table_name"), "rows_read", "rows_kept",
+                                         (F.col("rows_read") - F.col("rows_kept")).alias("rows_quarantined")))
+            continue
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+        declared = STORE_SCHEMAS[table]
+        (checked.filter(F.size("_broken") == 0)
+         .select([F.col(f.name).cast(f.dataType) for f in declared.fields])
+         .write.mode("overwrite").parquet(f"{out}/{table}"))
+        (checked.filter(F.size("_broken") > 0)
+         .select(F.lit(table).alias("table_name"),
+                 F.to_json(F.struct(*[c for c in checked.columns if c != "_broken"])).alias("row"),
+                 F.col("_broken").alias("rules"))
+         .write.mode("overwrite").parquet(f"{out}/quarantine/{table}"))
+        read, kept = summary.first()
+        checked.unpersist()
+        counts.append(spark.createDataFrame([(table, read, kept, read - kept)],
+                                            "table_name string, rows_read bigint, rows_kept bigint, "
+                                            "rows_quarantined bigint"))
     return union_all(counts)

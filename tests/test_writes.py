@@ -35,7 +35,7 @@ def test_ingest_splits_every_row_and_rerun_replaces(spark, odd, tmp_path):
     for name, r in first.items():
         assert r.rows_kept + r.rows_quarantined == r.rows_read
         assert spark.read.parquet(f"{out}/{name}").count() == r.rows_kept
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    quarantined = spark.read.parquet(f"{out}/quarantine/*")
     assert quarantined.count() == sum(r.rows_quarantined for r in first.values())
     assert quarantined.filter(F.size("rules") == 0).count() == 0
 
