@@ -71,7 +71,9 @@ def _rental_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     if rows:
         last_seq = max(last_seq, max(int(r[0]) for r in rows))
     state.update((present, rate, customer, last_seq))
-    columns = list(zip(*out)) if out else [()] * len(AUDIT_COLUMNS)
+    if not out:
+        return
+    columns = list(zip(*out))
     frame = pd.DataFrame({name: pd.Series(list(values), dtype=object) for name, values in zip(AUDIT_COLUMNS, columns)})
     for c in ("action_date", "date_of_operation"):
         frame[c] = pd.to_datetime(frame[c])

@@ -101,7 +101,8 @@ def _copy_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         opened = list(rules.opened.items())
         state.update((rules.status.get(movie_id), last_seq, [k for k, _ in opened], [v[0] for _, v in opened],
                       [v[1] for _, v in opened], sorted(rules.paid)))
-    yield verdict_rows(out)
+    if out:
+        yield verdict_rows(out)
 
 
 def verdict_rows(out: list[tuple]) -> pd.DataFrame:
