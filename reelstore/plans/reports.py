@@ -191,7 +191,8 @@ def outstanding_rentals(spark: SparkSession, root: str) -> DataFrame:
 def open_rentals(spark: SparkSession, root: str) -> DataFrame:
     """Per customer id, the rentals with no payment yet, with the titles."""
     store = Store(spark, root)
-    open_ = store.rentals_once.join(paid_rental_ids(store), "rental_id", "left_anti")
+    # The anti-join commutes with removing repeats, so only unpaid rows are de-duplicated.
+    open_ = store.rentals.join(paid_rental_ids(store), "rental_id", "left_anti").dropDuplicates(["rental_id"])
     with_title = (rentals_with_rate(open_.select("rental_id", "rental_rate_id", "customer_id"), store.rental_rates)
                   .join(store.movies.select("movie_id", F.col("name").alias("movie")), "movie_id", "left"))
     grouped = listed_titles(with_title, ["customer_id"], "movie")
@@ -200,8 +201,13 @@ def open_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    """Customers of each first-rental month active in each later month."""
-    rentals = Store(spark, root).rentals_once
+    """Customers of each first-rental month active in each later month.
+
+    Only a minimum per customer and distinct (customer, month) pairs are taken,
+    which repeated rows cannot change, so the rentals are read as stored,
+    without a de-duplicating shuffle of the largest table.
+    """
+    rentals = Store(spark, root).rentals.select("customer_id", "date_issued")
     cohort = rentals.groupBy("customer_id").agg(month_start(F.min("date_issued")).alias("cohort_month"))
     active = rentals.select("customer_id", month_start("date_issued").alias("active_month")).distinct()
     sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -216,8 +222,9 @@ def overdue_rentals(spark: SparkSession, root: str, as_of="2023-01-01 00:00:00",
     store = Store(spark, root)
     moment = ts_lit(as_of)
     cutoff = ts_lit(_ts(as_of) - dt.timedelta(days=days))
-    open_ = (store.rentals_once.filter(F.col("date_issued") <= cutoff)
-             .join(paid_rental_ids(store), "rental_id", "left_anti"))
+    # Filter and anti-join first: they commute with removing repeats (rows equal in rental_id are copies).
+    open_ = (store.rentals.filter(F.col("date_issued") <= cutoff)
+             .join(paid_rental_ids(store), "rental_id", "left_anti").dropDuplicates(["rental_id"]))
     return (rentals_with_rate(open_.select("rental_id", "rental_rate_id", "customer_id", "date_issued"),
                               store.rental_rates)
             .select("rental_id", "customer_id", "movie_id",
@@ -295,9 +302,13 @@ def copy_utilization(spark: SparkSession, root: str, year: int = 2022) -> DataFr
 
 
 def status_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Copies whose stored status disagrees with what their history implies."""
+    """Copies whose stored status disagrees with what their history implies.
+
+    The latest rental per copy is a maximum, which repeated rows cannot change,
+    so rentals are read as stored (no de-duplicating shuffle).
+    """
     store = Store(spark, root)
-    latest = (store.rentals_once.select("rental_id", "rental_rate_id", "date_issued")
+    latest = (store.rentals.select("rental_id", "rental_rate_id", "date_issued")
               .join(store.rental_rates.select("rental_rate_id", "movie_id"), "rental_rate_id")
               .groupBy("movie_id")
               .agg(F.max(F.struct("date_issued", "rental_id")).getField("rental_id").alias("last_rental_id")))
