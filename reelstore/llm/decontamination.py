@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstore.llm.expressions import corpus_table, staged, total
+from reelstore.llm.expressions import corpus_table, merged_spans, staged, total
 from reelstore.llm.hashing import NOT_ALPHANUMERIC, words_of
 from reelstore.session import ship_with_tasks
 
@@ -219,18 +219,6 @@ def search_shard(texts: list[np.ndarray], vocabulary: np.ndarray, phrases: list[
     return results
 
 
-def merged_spans(spans: Column) -> Column:
-    """Spans sorted, with overlapping and touching ones joined."""
-    def add(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        joined = F.struct(last["first_word"].alias("first_word"), F.greatest(last["end_word"], span["end_word"]).alias("end_word"))
-        touches = (F.size(done) > 0) & (span["first_word"] <= last["end_word"])
-        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))) \
-            .otherwise(F.array_append(done, span))
-
-    return F.aggregate(F.sort_array(spans), F.filter(spans, lambda s: F.lit(False)), add)
-
-
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
                         item_text_column: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
     """``doc`` (all columns of ``docs``), ``n_words``, ``spans`` and ``items`` for every row.
@@ -270,7 +258,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_column: str
         more = staged(found, "benchmark-hits").withColumn("more", searcher(block)(F.col(f"doc.`{text_column}`")))
         found = more.select("doc", F.struct(
             F.col("found.n_words").alias("n_words"),
-            merged_spans(F.concat("found.spans", "more.spans")).alias("spans"),
+            merged_spans(F.concat("found.spans", "more.spans"), "first_word", "end_word").alias("spans"),
             F.array_sort(F.array_union("found.items", "more.items")).alias("items")).alias("found"))
     if found is None:
         found = docs.select(F.struct("*").alias("doc"), searcher(nothing)(F.col(text_column)).alias("found"))

@@ -59,3 +59,14 @@ def running_sum(values: Column) -> Column:
 
     return bind(values, lambda v: F.when(F.size(v) > 0, bind(blocks(v), shifted))
                 .otherwise(F.array().cast("array<bigint>")))
+
+
+def merged_spans(spans: Column, first: str, end: str) -> Column:
+    """Array of spans ``first`` to ``end`` (exclusive), sorted, with overlapping and touching ones joined."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        joined = F.struct(last[first].alias(first), F.greatest(last[end], span[end]).alias(end))
+        return F.when((F.size(done) > 0) & (span[first] <= last[end]),
+                      F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.array_append(done, span))
+
+    return F.aggregate(F.sort_array(spans), F.filter(spans, lambda s: F.lit(False)), add)
