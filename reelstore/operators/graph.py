@@ -1,15 +1,15 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Used to group renter records that share a phone or an email, and to find the
-groups of till scans that must be replayed together (scans sharing a copy or
-a rental).
-
-Min-label propagation with pointer jumping: every node starts with its own id
-as label; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label.  Rounds are a join and a grouped
-minimum (partial aggregation absorbs hot nodes); the loop ends when no label
-changes, which only a count tells the driver.  Labels are checkpointed each
-round to the shared folder.
+Used to group renter records that share a phone or an email, to find the groups
+of till scans that must be replayed together, and to group similar texts.
+
+Edges are rewired towards the smallest node in two alternating steps until every
+component is a star around its smallest node.  In the first step each node's
+larger neighbours are joined to its smallest neighbour, in the second its smaller
+ones are.  Paths shrink by a constant factor each time, so the number of rounds
+grows with the logarithm of the longest path.  A round is two grouped minimums
+(partial aggregation absorbs hot nodes) joined back to the edges, and is
+checkpointed to the shared folder.
 """
 
 from __future__ import annotations
@@ -20,29 +20,29 @@ from pyspark.sql import functions as F
 from reelstore.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def _rewired(edges: DataFrame) -> DataFrame:
+    """One round on edges ``a > b``."""
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nearest = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
+    larger = (both.join(nearest, "a").filter("b > a")
+              .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+    least = larger.groupBy("a").agg(F.min("b").alias("least"))
+    smaller = larger.join(least, "a").filter("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return smaller.union(least).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, component``: ``component`` is the smallest node id of the node's component.
 
     Every node that appears in ``edges`` is returned; add self-edges for isolated nodes.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
-    both = cut_lineage(e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = cut_lineage(both.groupBy(F.col("a").alias("node"))
-                         .agg(F.least(F.min("b"), F.first("a")).alias("component")))
-    for _ in range(max_rounds):
-        nearest = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                   .groupBy(F.col("b").alias("node")).agg(F.min("component").alias("nearest")))
-        merged = (labels.join(nearest, "node", "left")
-                  .select("node", F.least("component", F.coalesce("nearest", "component")).alias("component")))
-        jumped = (merged.alias("m")
-                  .join(merged.alias("p"), F.col("m.component") == F.col("p.node"), "left")
-                  .select(F.col("m.node").alias("node"),
-                          F.least(F.col("m.component"), F.coalesce(F.col("p.component"), F.col("m.component")))
-                          .alias("component")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("component", "old"), "node")
-                   .filter(F.col("component") != F.col("old")).take(1))
-        labels = jumped
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
+    known = cut_lineage(known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    digest = (F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")))
+    stars, before = known.filter("a != b"), None
+    while (now := stars.agg(*digest).first()) != before:
+        before = now
+        stars = cut_lineage(_rewired(stars))
+    nodes = known.select(F.col("a").alias("node")).union(known.select("b")).distinct()
+    return (nodes.join(stars.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))

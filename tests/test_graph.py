@@ -37,3 +37,11 @@ def test_components_match_union_find(spark, seed):
     got = {r.node: r.component for r in
            connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == union_find(edges)
+
+
+def test_a_long_chain_settles(spark):
+    """A path of 3,000 nodes in random order: the rounds grow with the logarithm of its length."""
+    chain = list(range(3000))
+    random.Random(5).shuffle(chain)
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
