@@ -123,8 +123,8 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
 
 def label_text(names: list[str], scores: np.ndarray, scripts: np.ndarray, text: str | None) -> dict:
     """Main language, its confidence and the language spans (in words) of one text."""
-    by_word, letters = word_scores(scores, scripts, text)
-    if not len(letters) or not names:
+    by_word, letters = word_scores(scores, scripts, text) if names else ([], [])
+    if not len(letters):
         return {"lang": "und", "score": 0.0, "spans": []}
     path = best_path(by_word)
     weight = np.bincount(path, letters, len(names))

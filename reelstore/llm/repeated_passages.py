@@ -34,19 +34,21 @@ def line_windows(text: str | None, min_words: int) -> dict[str, np.ndarray]:
     data = (text or "").encode("utf-8", "replace")
     hashes, starts, _ = words_of(data, NEW_LINE, lower=False)
     count = len(hashes)
-    words = np.searchsorted(words_of(data, WHITE_SPACE)[1], np.append(starts, len(data)))  # words before each line
+    gaps = np.append(True, WHITE_SPACE[np.frombuffer(data, np.uint8)])
+    words = np.searchsorted(np.flatnonzero(gaps[:-1] & ~gaps[1:]), np.append(starts, len(data)))  # before each line
     forward = np.searchsorted(words, words[:-1] + min_words)
     first = np.flatnonzero(forward <= count)
     backward = np.searchsorted(words, words[1:] - min_words, "right") - 1
     last = np.flatnonzero(backward >= 0)
-    runs = np.unique(np.stack([np.concatenate([first, backward[last]]), np.concatenate([forward[first], last + 1])]), axis=1)
-    first, end = runs
+    both = np.concatenate([first * (count + 1) + forward[first], backward[last] * (count + 1) + last + 1])
+    first, end = np.divmod(np.unique(both), count + 1)
     steps = np.full((2, count + 1), [[BASE], [INVERSE]], np.uint64)
     steps[:, 0] = 1
     steps = np.multiply.accumulate(steps, axis=1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * steps[0, :-1])])
     content = mixed((sums[end] - sums[first]) * steps[1, first] + (end - first).astype(np.uint64))
-    least = np.minimum.reduceat(np.append(hashes, np.uint64(2**64 - 1)), runs.T.ravel())[::2] if len(first) else hashes[:0]
+    edges = np.stack([first, end], axis=1).ravel()
+    least = np.minimum.reduceat(np.append(hashes, np.uint64(2**64 - 1)), edges)[::2] if len(edges) else hashes[:0]
     line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)  # counting empty lines too
     return {"fingerprint": least.view(np.int64), "content": content.view(np.int64),
             "first_line": line[first], "end_line": line[end - 1] + 1}

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -37,13 +38,16 @@ ship_with_tasks(__name__)
 SHARD_IDS = 4_000_000
 END_ID = 2
 ROUNDS = 6
-HASH_BITS = 18
+HASH_BITS = 17
 # A pair must occur this often in a shard to get a symbol, which costs 12 bytes.
 MIN_COUNT = 16
 # Distinct pieces of text whose ids a worker remembers.
 REMEMBERED_PIECES = 1_000_000
-# Byte-level tokenizers never join text across a single space between two non-space characters.
-PIECES = re.compile(r"(?<=\S)(?= \S)")
+# Cuts a text only where a byte-level tokenizer does too: white space but for its last character, words (with
+# the space before them), closing punctuation, a line break before a word, and anything else up to white space.
+# Python alone counts \x1c to \x1f as white space.
+_LETTER, _SPACE, _OTHER = r"[A-Za-zÀ-ÖØ-öø-ÿ]", r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+PIECES = re.compile(rf" ?{_LETTER}+(?=[ \n.,;:!?]|\Z)|[.,;:!?]+(?={_SPACE}|\Z)|{_SPACE}+(?!{_OTHER})|\n(?={_LETTER})|{_SPACE}?{_OTHER}+")
 
 
 class Encoder:
@@ -53,19 +57,24 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
+    def pieces(self, text: str) -> list[str]:
+        """The text in parts that can be encoded apart; whole if it holds a special token, which is cut out first."""
+        return [text] if any(token in text for token in self.special) else PIECES.findall(text)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, the end id last."""
-        pieces = [PIECES.split(text) for text in texts]
+        pieces = [self.pieces(text) for text in texts]
         new = list(set().union(*pieces).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known.clear()
             new = list(set().union(*pieces))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(found.ids, "<u4").tobytes()
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         end = np.array([END_ID], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)) + end, "<u4") for p in pieces]
 
