@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelstore.functions.text import folded, lower_label
 from reelstore.operators.sequence import number_rows
 from reelstore.plans.reports import _date, ts_lit
+from reelstore.session import output_folder
 from reelstore.sources.store import Store, append_new
 
 CATALOG_VIEW = "catalog"
@@ -69,6 +70,7 @@ def post_daily_rates(spark: SparkSession, root: str, as_of="2023-01-02", out: st
 
     With ``out`` the new rates are appended to the ``rental_rates`` table there.
     """
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     day = _date(as_of)
     rates = store.rental_rates
@@ -84,8 +86,7 @@ def post_daily_rates(spark: SparkSession, root: str, as_of="2023-01-02", out: st
     numbered = number_rows(eligible, ["movie_id"], top, "rental_rate_id")
     sheet = numbered.select("rental_rate_id", "movie_id",
                             ts_lit(dt.datetime.combine(day, dt.time(8))).alias("rate_date"), "daily_charge")
-    if out:
-        append_new(sheet, f"{out}/rental_rates", ["movie_id", "rate_date"])
+    append_new(sheet, f"{out}/rental_rates", ["movie_id", "rate_date"])
     return sheet
 
 

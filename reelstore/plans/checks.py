@@ -10,6 +10,7 @@ from reelstore.functions.text import lower_label
 from reelstore.operators import integrity
 from reelstore.operators.integrity import union_all
 from reelstore.schema import CASHIER_WRITABLE_TABLES, CHANGE_ACTIONS, STORE_SCHEMAS, STORE_TABLES
+from reelstore.session import output_folder
 from reelstore.sources.store import Store
 
 
@@ -56,10 +57,10 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Violations per table and rule over every declared check; ``out`` receives the violation rows."""
+    out = output_folder(spark, root, out)
     rows = integrity.violation_rows(store_tables(Store(spark, root)))
-    if out:
-        rows.write.mode("overwrite").parquet(f"{out}/violations")
-        rows = spark.read.parquet(f"{out}/violations")
+    rows.write.mode("overwrite").parquet(f"{out}/violations")
+    rows = spark.read.parquet(f"{out}/violations")
     return rows.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
@@ -129,16 +130,13 @@ def ingest_store_tables(spark: SparkSession, root: str, out: str | None = None)
     they break; a rerun replaces both.  Tables are handled one at a time, each
     read once (held in memory and disk only while its three outputs are made).
     """
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     counts = []
     for table in STORE_TABLES:
         checked = store.table(table).withColumn("_broken", integrity.broken_rules(table))
         summary = checked.agg(F.count(F.lit(1)).alias("rows_read"),
                               F.count_if(F.size("_broken") == 0).alias("rows_kept"))
-        if not out:
-            counts.append(summary.select(F.lit(table).alias("table_name"), "rows_read", "rows_kept",
-                                         (F.col("rows_read") - F.col("rows_kept")).alias("rows_quarantined")))
-            continue
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
         declared = STORE_SCHEMAS[table]
         (checked.filter(F.size("_broken") == 0)

@@ -11,7 +11,7 @@ from reelstore.operators.graph import connected_components
 from reelstore.operators.sequence import number_rows
 from reelstore.plans.reports import ts_lit
 from reelstore.plans.workflows import first_reason, flag
-from reelstore.session import cut_lineage
+from reelstore.session import cut_lineage, output_folder
 from reelstore.sources.store import Store, append_new, matching
 
 # Declared widths the forms are checked against.
@@ -62,16 +62,16 @@ def register_forms(forms: DataFrame, renters: DataFrame, first_id: int) -> tuple
 
 def register_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Register the sign-up forms as renters with their addresses; refuse missing, long or taken phones."""
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     top = store.renters.agg(F.max("customer_id")).first()[0] or 0
     verdicts, emails = register_forms(store.signups, store.renters, top)
-    if out:
-        verdicts = cut_lineage(verdicts)
-        ok = verdicts.filter("accepted")
-        append_new(ok.select("customer_id", "name", "phone_number"), f"{out}/renters", ["customer_id"])
-        append_new(emails.select("customer_id", "email"), f"{out}/renter_emails", ["customer_id", "email"])
-        verdicts.filter(~F.col("accepted")).select("seq", "submitted_at", "name", "phone_number", "emails", "reason") \
-            .write.mode("overwrite").parquet(f"{out}/quarantine/register_customers")
+    verdicts = cut_lineage(verdicts)
+    ok = verdicts.filter("accepted")
+    append_new(ok.select("customer_id", "name", "phone_number"), f"{out}/renters", ["customer_id"])
+    append_new(emails.select("customer_id", "email"), f"{out}/renter_emails", ["customer_id", "email"])
+    verdicts.filter(~F.col("accepted")).select("seq", "submitted_at", "name", "phone_number", "emails", "reason") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine/register_customers")
     return verdicts.select("seq", "accepted", "reason", "customer_id", "emails_added")
 
 
@@ -88,6 +88,7 @@ def find_customers(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_customers_cascade(spark: SparkSession, root: str, since="2022-01-01", out: str | None = None) -> DataFrame:
     """Purge renters idle since ``since`` with their emails and coupons, unless a rental or spent coupon blocks it."""
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     recent = store.rentals.filter(F.col("date_issued") >= ts_lit(dt.date.fromisoformat(str(since))))
     candidates = store.renters.select("customer_id").join(recent.select("customer_id"), "customer_id", "left_anti")
@@ -107,13 +108,12 @@ def delete_customers_cascade(spark: SparkSession, root: str, since="2022-01-01",
         F.when(F.col("deleted"), F.coalesce("emails", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("emails_removed"),
         F.when(F.col("deleted"), F.coalesce("coupons", F.lit(0))).otherwise(F.lit(0)).cast("bigint")
         .alias("coupons_removed"))
-    if out:
-        result = cut_lineage(result)
-        gone = result.filter("deleted").select("customer_id")
-        store.renters.join(gone, "customer_id", "left_anti").write.mode("overwrite").parquet(f"{out}/renters")
-        store.renter_emails.join(gone, "customer_id", "left_anti").write.mode("overwrite") \
-            .parquet(f"{out}/renter_emails")
-        store.coupons.join(gone, "customer_id", "left_anti").write.mode("overwrite").parquet(f"{out}/coupons")
+    result = cut_lineage(result)
+    gone = result.filter("deleted").select("customer_id")
+    store.renters.join(gone, "customer_id", "left_anti").write.mode("overwrite").parquet(f"{out}/renters")
+    store.renter_emails.join(gone, "customer_id", "left_anti").write.mode("overwrite") \
+        .parquet(f"{out}/renter_emails")
+    store.coupons.join(gone, "customer_id", "left_anti").write.mode("overwrite").parquet(f"{out}/coupons")
     return result
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstore.operators.changes import PAYMENT_FIELDS, RENTAL_FIELDS, merge_changes, table_changes
-from reelstore.session import cut_lineage
+from reelstore.session import cut_lineage, output_folder
 from reelstore.sources.store import Store, append_new
 
 
@@ -17,9 +17,9 @@ def table_label():
 
 def dedupe_till_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per arrival day: rows read, distinct scans and resent repeats.  ``out`` gets the feed once."""
+    out = output_folder(spark, root, out)
     till = Store(spark, root).till_events
-    if out:
-        till.dropDuplicates().write.mode("overwrite").parquet(f"{out}/till_events")
+    till.dropDuplicates().write.mode("overwrite").parquet(f"{out}/till_events")
     read = till.groupBy(F.to_date("received_at").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     distinct = (till.dropDuplicates().groupBy(F.to_date("received_at").alias("day"))
                 .agg(F.count(F.lit(1)).alias("distinct_events")))
@@ -65,10 +65,10 @@ def audit_rows(store: Store, merged: DataFrame | None = None) -> DataFrame:
 
 def audit_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit rows of the change feed.  With ``out``, rows not yet in ``out/audit`` (by ``seq``) are appended."""
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     rows = audit_rows(store)
-    if out:
-        append_new(rows, f"{out}/audit", ["seq"])
+    append_new(rows, f"{out}/audit", ["seq"])
     return rows
 
 
@@ -77,17 +77,17 @@ def apply_row_changes(spark: SparkSession, root: str, out: str | None = None) ->
 
     With ``out`` the merged ``rentals`` and ``payments`` tables are written there.
     """
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     merged = merged_feed(store)
-    if out:
-        final_r = merged.filter(F.col("out") == "rental")
-        final_p = merged.filter(F.col("out") == "payment")
-        rentals = (store.rentals_once.join(final_r.select(F.col("key").alias("rental_id")), "rental_id", "left_anti")
-                   .unionByName(final_r.filter("present").select(F.col("key").alias("rental_id"), *RENTAL_FIELDS)))
-        payments = (store.payments_once
-                    .join(final_p.select(F.col("key").alias("rental_id")), "rental_id", "left_anti")
-                    .unionByName(final_p.filter("present").select(F.col("key").alias("rental_id"), *PAYMENT_FIELDS)))
-        rentals.write.mode("overwrite").parquet(f"{out}/rentals")
-        payments.write.mode("overwrite").parquet(f"{out}/payments")
+    final_r = merged.filter(F.col("out") == "rental")
+    final_p = merged.filter(F.col("out") == "payment")
+    rentals = (store.rentals_once.join(final_r.select(F.col("key").alias("rental_id")), "rental_id", "left_anti")
+               .unionByName(final_r.filter("present").select(F.col("key").alias("rental_id"), *RENTAL_FIELDS)))
+    payments = (store.payments_once
+                .join(final_p.select(F.col("key").alias("rental_id")), "rental_id", "left_anti")
+                .unionByName(final_p.filter("present").select(F.col("key").alias("rental_id"), *PAYMENT_FIELDS)))
+    rentals.write.mode("overwrite").parquet(f"{out}/rentals")
+    payments.write.mode("overwrite").parquet(f"{out}/payments")
     return (merged.filter(F.col("out") == "verdict")
             .select("seq", table_label().alias("table_name"), "action", "applied", "reason"))

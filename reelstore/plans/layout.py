@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstore.operators.tables import update_cascade
 from reelstore.schema import STORE_SCHEMAS
-from reelstore.session import scratch_path
+from reelstore.session import output_folder, scratch_path
 from reelstore.sources.store import Store
 
 # Folder partition columns the clustered layout adds; readers drop them.
@@ -27,16 +27,16 @@ def create_store_tables(spark: SparkSession, out: str) -> DataFrame:
 
 def rekey_employees(spark: SparkSession, root: str, shift: int = 1000, out: str | None = None) -> DataFrame:
     """Add ``shift`` to every employee id, carried into rentals and timesheets (declared references), not payments."""
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     mapping = store.staff.select(F.col("employee_id").alias("old"), (F.col("employee_id") + shift).alias("new"))
     moved = update_cascade({"staff": store.staff, "timesheets": store.timesheets, "rentals": store.rentals},
                            "staff", mapping)
     tables = {name: df for name, (df, _) in moved.items()}
     tables["payments"] = store.payments.withColumn("_changed", F.lit(False))
-    if out:
-        for name, df in tables.items():
-            original = STORE_SCHEMAS[name].fieldNames()
-            df.select(*original).write.mode("overwrite").parquet(f"{out}/{name}")
+    for name, df in tables.items():
+        original = STORE_SCHEMAS[name].fieldNames()
+        df.select(*original).write.mode("overwrite").parquet(f"{out}/{name}")
     counts = [df.agg(F.count(F.lit(1)).alias("rows"), F.count_if("_changed").alias("rows_changed"))
               .select(F.lit(name).alias("table_name"), "rows", "rows_changed") for name, df in tables.items()]
     return reduce(lambda a, b: a.unionByName(b), counts)

@@ -11,7 +11,6 @@ decisions and a rerun reproduces them.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from reelstore.functions.text import kind_label, lower_label
 from reelstore.operators.claims import earliest_before, first_claims
 from reelstore.operators.replay import bill_returns, replay_till_feed
 from reelstore.plans.reports import _date, ts_lit
-from reelstore.session import cut_lineage
-from reelstore.sources.store import Store, append_new, matching
+from reelstore.session import cut_lineage, output_folder
+from reelstore.sources.store import Store, append_new, matching, path_exists
 
 
 def first_reason(*checks: tuple[str, Column]) -> Column:
@@ -44,17 +43,18 @@ def _append(df: DataFrame, out: str, table: str, keys: list[str]) -> None:
     append_new(df, f"{out}/{table}", keys)
 
 
+def _copies(store: Store, out: str) -> DataFrame:
+    """Copies as an earlier job left them in ``out``, else as the store has them."""
+    if path_exists(store.spark, f"{out}/movies"):
+        return cut_lineage(store.spark.read.parquet(f"{out}/movies"))  # read in full before it is replaced
+    return store.movies
+
+
 def _replace(df: DataFrame, out: str, table: str) -> None:
     """Replace this job's own output table ``out/<table>`` (the job's input folder is never a target)."""
     df.write.mode("overwrite").parquet(f"{out}/{table}")
 
 
-def check_output_folder(root: str, out: str | None) -> None:
-    """Refuse to write a job's output over the store folder it reads."""
-    if out and os.path.abspath(out) == os.path.abspath(root):
-        raise ValueError("the output folder must differ from the store folder the job reads")
-
-
 # --- checkouts -------------------------------------------------------------
 
 
@@ -138,7 +138,7 @@ def _write_checkouts(store: Store, verdicts: DataFrame, out: str, job: str) -> N
                       F.col("scanned_at").alias("date_issued")), out, "rentals", ["rental_id"])
     rented = ok.filter(F.col("copy_id").isNotNull()).select(F.col("copy_id").alias("movie_id")).distinct() \
         .withColumn("now_rented", F.lit(True))
-    movies = (store.movies.join(rented, "movie_id", "left")
+    movies = (_copies(store, out).join(rented, "movie_id", "left")
               .withColumn("status", F.when(F.col("now_rented"), F.lit("rented")).otherwise(F.col("status")))
               .drop("now_rented"))
     _replace(movies, out, "movies")
@@ -147,17 +147,17 @@ def _write_checkouts(store: Store, verdicts: DataFrame, out: str, job: str) -> N
 
 def checkout_rentals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Record the feed's checkout scans as rentals, refusing invalid or unavailable requests."""
-    check_output_folder(root, out)
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     verdicts = cut_lineage(judge_checkouts(store, checkout_requests(store)))
-    if out:
-        _write_checkouts(store, verdicts, out, "checkout_rentals")
+    _write_checkouts(store, verdicts, out, "checkout_rentals")
     return verdicts.select("seq", "rental_id", "movie_id", "accepted", "reason")
 
 
 def insert_rentals_all_or_nothing(spark: SparkSession, root: str, day="2023-01-02",
                                   out: str | None = None) -> DataFrame:
     """One day's checkouts as a single batch: any refusal aborts the whole day."""
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     d = _date(day)
     batch = checkout_requests(store).filter(
@@ -167,7 +167,7 @@ def insert_rentals_all_or_nothing(spark: SparkSession, root: str, day="2023-01-0
                             F.min(F.when(~F.col("accepted"), F.struct("seq", "reason"))).alias("first"))
                .select(F.lit(d).alias("day"), "requests", F.col("first").isNull().alias("committed"),
                        F.col("first.seq").alias("first_refused_seq"), F.col("first.reason").alias("reason")))
-    if out and summary.first()["committed"]:
+    if summary.first()["committed"]:
         _write_checkouts(store, verdicts, out, "insert_rentals_all_or_nothing")
     return summary
 
@@ -177,7 +177,7 @@ def insert_rentals_all_or_nothing(spark: SparkSession, root: str, day="2023-01-0
 
 def process_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bill the feed's return and loss scans against stored rentals; refuse unknown or paid rentals."""
-    check_output_folder(root, out)
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     scans = store.till_once.withColumn("status", kind_label("kind")).filter(F.col("status").isin("returned", "lost"))
     rentals = (matching(store.rentals, scans, "rental_id").dropDuplicates(["rental_id"])
@@ -203,21 +203,20 @@ def process_returns(spark: SparkSession, root: str, out: str | None = None) -> D
               .withColumn("amount", F.when(F.col("accepted"), bill("status", day_diff("scanned_at", "date_issued"),
                                                                     "daily_charge", "percent"))))
     judged = cut_lineage(judged)
-    if out:
-        ok = judged.filter("accepted")
-        _append(ok.select("rental_id", "coupon_id", "employee_id", F.col("scanned_at").alias("date_returned"),
-                          "status", "amount"), out, "payments", ["rental_id"])
-        copy_of = store.rental_rates.select("rental_rate_id", F.col("movie_id").alias("copy_id"))
-        last = (ok.select("seq", "status", "rental_rate_id").join(copy_of, "rental_rate_id")
-                .groupBy(F.col("copy_id").alias("movie_id"))
-                .agg(F.max(F.struct("seq", "status")).getField("status").alias("last")))
-        movies = (store.movies.join(last, "movie_id", "left")
-                  .withColumn("status", F.when(F.col("last") == "returned", F.lit("in stock"))
-                              .when(F.col("last") == "lost", F.lit("lost")).otherwise(F.col("status")))
-                  .drop("last"))
-        _replace(movies, out, "movies")
-        _replace(judged.filter(~F.col("accepted")).select("seq", "rental_id", "status", "reason"), out,
-                 "quarantine/process_returns")
+    ok = judged.filter("accepted")
+    _append(ok.select("rental_id", "coupon_id", "employee_id", F.col("scanned_at").alias("date_returned"),
+                      "status", "amount"), out, "payments", ["rental_id"])
+    copy_of = store.rental_rates.select("rental_rate_id", F.col("movie_id").alias("copy_id"))
+    last = (ok.select("seq", "status", "rental_rate_id").join(copy_of, "rental_rate_id")
+            .groupBy(F.col("copy_id").alias("movie_id"))
+            .agg(F.max(F.struct("seq", "status")).getField("status").alias("last")))
+    movies = (_copies(store, out).join(last, "movie_id", "left")
+              .withColumn("status", F.when(F.col("last") == "returned", F.lit("in stock"))
+                          .when(F.col("last") == "lost", F.lit("lost")).otherwise(F.col("status")))
+              .drop("last"))
+    _replace(movies, out, "movies")
+    _replace(judged.filter(~F.col("accepted")).select("seq", "rental_id", "status", "reason"), out,
+             "quarantine/process_returns")
     return judged.select("seq", "rental_id", "status", "accepted", "reason", "amount")
 
 
@@ -231,25 +230,24 @@ def replay_copy_status(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_till_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the whole till feed: verdict per scan; with ``out`` the new rentals, priced payments and statuses."""
-    check_output_folder(root, out)
+    out = output_folder(spark, root, out)
     store = Store(spark, root)
     verdicts = cut_lineage(replay_till_feed(store))
-    if out:
-        scans = store.till_once.select("seq", "scanned_at", "rental_rate_id", "customer_id", "employee_id")
-        ok = verdicts.filter("accepted").join(scans, "seq")
-        _replace(ok.filter(F.col("kind") == "checkout").select(
-            "rental_id", "rental_rate_id", "customer_id", "employee_id", F.col("scanned_at").alias("date_issued")),
-            out, "apply_till_feed/rentals_added")
-        bills = bill_returns(verdicts, store).join(store.till_once.select("seq", "employee_id"), "seq")
-        _replace(bills.select("rental_id", "coupon_id", "employee_id", F.col("scanned_at").alias("date_returned"),
-                              "status", "amount"), out, "apply_till_feed/payments_added")
-        final = verdicts.groupBy("movie_id").agg(
-            F.max(F.struct("seq", "status_after")).getField("status_after").alias("final_status"))
-        movies = (store.movies.join(final, "movie_id", "left")
-                  .withColumn("status", F.coalesce("final_status", "status")).drop("final_status"))
-        _replace(movies, out, "apply_till_feed/movies")
-        _replace(verdicts.filter(~F.col("accepted")).select("seq", "movie_id", "rental_id", "kind", "reason"),
-                 out, "apply_till_feed/quarantine")
+    scans = store.till_once.select("seq", "scanned_at", "rental_rate_id", "customer_id", "employee_id")
+    ok = verdicts.filter("accepted").join(scans, "seq")
+    _replace(ok.filter(F.col("kind") == "checkout").select(
+        "rental_id", "rental_rate_id", "customer_id", "employee_id", F.col("scanned_at").alias("date_issued")),
+        out, "apply_till_feed/rentals_added")
+    bills = bill_returns(verdicts, store).join(store.till_once.select("seq", "employee_id"), "seq")
+    _replace(bills.select("rental_id", "coupon_id", "employee_id", F.col("scanned_at").alias("date_returned"),
+                          "status", "amount"), out, "apply_till_feed/payments_added")
+    final = verdicts.groupBy("movie_id").agg(
+        F.max(F.struct("seq", "status_after")).getField("status_after").alias("final_status"))
+    movies = (store.movies.join(final, "movie_id", "left")
+              .withColumn("status", F.coalesce("final_status", "status")).drop("final_status"))
+    _replace(movies, out, "apply_till_feed/movies")
+    _replace(verdicts.filter(~F.col("accepted")).select("seq", "movie_id", "rental_id", "kind", "reason"),
+             out, "apply_till_feed/quarantine")
     return verdicts.select("seq", "kind", "accepted", "reason")
 
 

@@ -67,6 +67,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def output_folder(spark: SparkSession, root: str, out: str | None) -> str:
+    """Where a job writes: ``out``, which must not be the folder it reads, or else a new folder under the shared one."""
+    if out and os.path.abspath(out) == os.path.abspath(root):
+        raise ValueError("the output folder must differ from the store folder the job reads")
+    return out or scratch_path(spark, "store-output")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (survives executor loss) and drop its plan."""
     shared_dir(df.sparkSession)

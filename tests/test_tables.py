@@ -23,10 +23,10 @@ def frame(spark, table, rows):
 
 
 def test_coerce_reports_failed_casts(spark):
-    raw = spark.createDataFrame([("1", "Julia", "13456789004"), ("x", None, "13456789005")],
+    raw = spark.createDataFrame([("7", "Ottilie", "482200917340"), ("x", None, "482200917341")],
                                 "customer_id string, name string, phone_number string")
     typed, failures = tables.coerce_types(raw, "renters")
-    assert [r.customer_id for r in typed.collect()] == [1, None]
+    assert [r.customer_id for r in typed.collect()] == [7, None]
     assert [(r.column, r.value) for r in failures.collect()] == [("customer_id", "x")]
 
 

@@ -1,9 +1,8 @@
-"""The store's day in order: register, check out, return and lose, correct a payment, report.
+"""A store day in order: register, check out, return and lose, correct a payment, report.
 
-A small store (three renters, 25 copies, six days of rates) goes through the
-cashiers' routine; every expected figure follows from the pricing rules:
-a return costs days x rate x (100 - percent) / 100, a loss four days' rate.
-Titles, names, phones and addresses are made up for the test.
+People, phones, titles, prices and events are made up for the test.  Expected
+figures follow from the pricing rules: a return costs days x rate x
+(100 - percent) / 100, a loss four days' rate.
 """
 
 from __future__ import annotations
@@ -18,109 +17,89 @@ from reelstore.plans import checks, customers, feeds, reports, workflows
 
 T = dt.datetime
 D = Decimal
-# Daily charge of each copy, constant over the six days.
-CHARGES = {**{m: "2.49" for m in (6, 14, 19, 24)}, **{m: "2.99" for m in (1, 4, 8, 11, 16, 21)},
-           **{m: "3.49" for m in (2, 9, 12, 17, 22)}, **{m: "3.99" for m in (5, 7, 15, 20, 25)},
-           **{m: "4.99" for m in (3, 10, 13, 18, 23)}}
-
-
-def rate_id(movie: int, day: int) -> int:
-    return 6 * (movie - 1) + day
-
-
-def seed(**extra):
-    renters = [(1, "John Doe", "123456789001"), (2, "Jane Smith", "123456789002"),
-               (3, "Alice Johnson", "123456789003")]
-    emails = [(1, "john@example.com"), (1, "jd@example.com"), (1, "john.doe@example.com"),
-              (2, "jane@example.com"), (3, "alice@example.com")]
-    coupons = [(1, 1, 10), (2, 2, 5)]
-    movies = [(m, f"Film {m:02d}", 1990 + m, "in stock") for m in range(1, 26)]
-    rates = [(rate_id(m, d), m, T(2023, 10, d), D(CHARGES[m])) for m in range(1, 26) for d in range(1, 7)]
-    staff = [(1, "Manager One", "manager", "pw-1"), (2, "Cashier Two", "employee", "pw-2"),
-             (3, "Cashier Three", "employee", "pw-3")]
-    shifts = [(i, e, dt.date(2023, 10, d), str(1 + (e + d) % 2)) for i, (e, d) in
-              enumerate(((e, d) for e in (1, 2, 3) for d in range(1, 7)), start=1)]
-    tables = dict(renters=renters, renter_emails=emails, coupons=coupons, movies=movies, rental_rates=rates,
-                  staff=staff, timesheets=shifts)
-    tables.update(extra)
-    return tables
-
-
-CHECKOUTS = [  # seq, rental, rate, customer, employee, time
-    (1, 1, rate_id(1, 1), 1, 2, T(2023, 10, 1, 10, 0)), (2, 2, rate_id(2, 1), 1, 2, T(2023, 10, 1, 10, 5)),
-    (3, 3, rate_id(4, 1), 1, 2, T(2023, 10, 1, 10, 10)), (4, 4, rate_id(3, 1), 2, 1, T(2023, 10, 1, 16, 0))]
-RETURNS = [  # seq, rental, kind, coupon, employee, time
-    (5, 1, "returned", 1, 2, T(2023, 10, 2, 11, 0)), (6, 2, "lost", None, 2, T(2023, 10, 2, 11, 5)),
-    (7, 4, "returned", None, 2, T(2023, 10, 2, 12, 0))]
-MOVIE_OF_RATE = {rate_id(1, 1): 1, rate_id(2, 1): 2, rate_id(4, 1): 4, rate_id(3, 1): 3}
-
-
-def scans():
-    rows = [(s, at, at, "checkout", MOVIE_OF_RATE[rate], rental, rate, cust, emp, None)
-            for s, rental, rate, cust, emp, at in CHECKOUTS]
-    copy_of = {rental: MOVIE_OF_RATE[rate] for _, rental, rate, _, _, _ in CHECKOUTS}
-    rows += [(s, at, at, kind, copy_of[rental], rental, None, None, emp, coupon)
-             for s, rental, kind, coupon, emp, at in RETURNS]
-    return rows
-
-
-@pytest.fixture(scope="module")
-def day_one(spark, tmp_path_factory):
-    """The seeded store with the day's scans waiting in the till feed."""
-    return write_store(spark, str(tmp_path_factory.mktemp("day-one")), **seed(till_events=scans()))
-
-
-@pytest.fixture(scope="module")
-def day_two(spark, tmp_path_factory):
-    """The store after the scans, with the first return's payment deleted again."""
-    rentals = [(rental, rate, cust, emp, at) for _, rental, rate, cust, emp, at in CHECKOUTS]
-    payments = [(rental, coupon, emp, at, kind) for _, rental, kind, coupon, emp, at in RETURNS if rental != 1]
-    movies = [(m, f"Film {m:02d}", 1990 + m, {1: "in stock", 2: "lost", 3: "in stock", 4: "rented"}.get(m, "in stock"))
-              for m in range(1, 26)]
-    deleted = (1, 1, 2, T(2023, 10, 2, 11, 0), "returned")
-    changes = [(1, T(2023, 10, 3, 9, 0), 1, "Payment", "delete", None, None, deleted, None)]
-    return write_store(spark, str(tmp_path_factory.mktemp("day-two")),
-                       **seed(rentals=rentals, payments=payments, movies=movies, row_changes=changes))
+FILMS = {71: ("Amber Coast", "4.20"), 72: ("Brass Lantern", "2.40"), 73: ("Night Ferry", "1.95"), 74: ("Tin Orchard", "3.10")}
+MONDAY = T(2024, 3, 4)
 
 
-def test_register_a_new_renter(spark, tmp_path):
-    forms = [(1, T(2023, 10, 1, 9), "Julia Wang", "13456789004", ["julia.w@example.com"])]
-    root = write_store(spark, str(tmp_path), **seed(signups=forms))
-    row = customers.register_customers(spark, root).first()
-    assert (row.accepted, row.customer_id, row.emails_added) == (True, 4, 1)
-
+def store_tables(**extra):
+    return dict(
+        renters=[(11, "Odile Brandt", "490001112223"), (12, "Tomas Rey", "340001112224"), (13, "Ines Falk", "460001112225")],
+        renter_emails=[(11, "odile@example.org"), (12, "rey@example.org")],
+        coupons=[(21, 12, 25)],
+        movies=[(m, title, 2001, "in stock") for m, (title, _) in FILMS.items()],
+        rental_rates=[(m * 10, m, MONDAY + dt.timedelta(hours=7), D(charge)) for m, (_, charge) in FILMS.items()],
+        staff=[(31, "Lead", "manager", "word-a"), (32, "Desk", "employee", "word-b")],
+        timesheets=[(i, 31 + i % 2, dt.date(2024, 3, 4 + i // 2), "1") for i in range(12)]) | extra
 
-def test_checkouts_accept_all_four_and_mark_copies(spark, day_one):
-    verdicts = {r.rental_id: r.accepted for r in workflows.checkout_rentals(spark, day_one).collect()}
-    assert verdicts == {1: True, 2: True, 3: True, 4: True}
-    status = {r.movie_id: r.status for r in workflows.mark_rented(spark, day_one).collect()}
-    assert [status[m] for m in (1, 2, 3, 4, 5)] == ["rented", "rented", "rented", "rented", "in stock"]
 
+# rental, copy, customer, time issued
+CHECKOUTS = [(101, 71, 12, T(2024, 3, 4, 9, 30)), (102, 72, 11, T(2024, 3, 4, 10)), (103, 73, 12, T(2024, 3, 4, 17, 45))]
+# rental, copy, kind, coupon, time returned: three days with a coupon, and a loss
+RETURNS = [(101, 71, "returned", 21, T(2024, 3, 7, 18)), (102, 72, "lost", None, T(2024, 3, 6, 12))]
 
-def test_replay_bills_the_returns(spark, day_one):
-    bills = {r.rental_id: (r.status, r.amount) for r in workflows.bill_till_returns(spark, day_one).collect()}
-    assert bills == {1: ("returned", D("2.69")), 2: ("lost", D("13.96")), 4: ("returned", D("4.99"))}
-    assert sum(a for _, a in bills.values()) == D("21.64")
-    final = {}
-    for r in sorted(workflows.replay_copy_status(spark, day_one).collect(), key=lambda v: v.seq):
-        final[r.movie_id] = r.status_after
-    assert final == {1: "in stock", 2: "lost", 3: "in stock", 4: "rented"}
 
+@pytest.fixture
+def scanned(spark, tmp_path):
+    """The store with the day's scans waiting in the till feed."""
+    scans = [(i, at, at, "checkout", copy, rental, copy * 10, customer, 31, None)
+             for i, (rental, copy, customer, at) in enumerate(CHECKOUTS, 1)]
+    scans += [(i, at, at, kind, copy, rental, None, None, 32, coupon)
+              for i, (rental, copy, kind, coupon, at) in enumerate(RETURNS, 4)]
+    return write_store(spark, str(tmp_path / "scanned"), **store_tables(till_events=scans))
 
-def test_deleted_payment_is_audited(spark, day_two):
-    rows = [tuple(r)[1:] for r in feeds.audit_changes(spark, day_two).collect()]
-    assert rows == [("Payment", "delete", T(2023, 10, 3, 9, 0), T(2023, 10, 2, 11, 0), 2, 1, 1)]
 
+@pytest.fixture
+def corrected(spark, tmp_path):
+    """The store after the scans, with the payment of rental 101 deleted again."""
+    rentals = [(rental, copy * 10, customer, 31, at) for rental, copy, customer, at in CHECKOUTS]
+    status = {72: "lost", 73: "rented"}
+    movies = [(m, title, 2001, status.get(m, "in stock")) for m, (title, _) in FILMS.items()]
+    deleted = (101, 21, 32, T(2024, 3, 7, 18), "returned")
+    changes = [(1, T(2024, 3, 8, 8), 31, "Payment", "delete", None, None, deleted, None)]
+    return write_store(spark, str(tmp_path / "corrected"), **store_tables(
+        rentals=rentals, payments=[(102, None, 32, T(2024, 3, 6, 12), "lost")], movies=movies, row_changes=changes))
 
-def test_reports_after_the_correction(spark, day_two):
-    outstanding = [(r.customer, r.rental_count, r.movies) for r in reports.outstanding_rentals(spark, day_two).collect()]
-    assert outstanding == [("John Doe", 1, "Film 04")]
-    open_ = {r.customer_id: (r.rental_count, r.movies) for r in reports.open_rentals(spark, day_two).collect()}
-    assert open_ == {1: (2, "Film 01,Film 04")}
-    assert reports.revenue_between(spark, day_two, "2023-10-01", "2023-10-07").first().revenue == D("18.95")
-    top = [(r.name, r.total_amount) for r in reports.top_customers(spark, day_two).collect()]
-    assert top == [("John Doe", D("13.96")), ("Jane Smith", D("4.99")), ("Alice Johnson", None)]
 
-
-def test_seed_store_is_clean(spark, day_two):
-    assert checks.integrity_report(spark, day_two).count() == 0
+def test_register_a_new_renter(spark, tmp_path):
+    forms = [(1, T(2024, 3, 4, 8), "Mara Quist", "470001112229", ["mara@example.org", "quist@example.org"])]
+    root = write_store(spark, str(tmp_path / "store"), **store_tables(signups=forms))
+    row = customers.register_customers(spark, root, out=str(tmp_path / "next")).first()
+    assert (row.accepted, row.customer_id, row.emails_added) == (True, 14, 2)
+    assert [r.name for r in spark.read.parquet(str(tmp_path / "next" / "renters")).filter("customer_id = 14").collect()] == ["Mara Quist"]
+
+
+def test_till_scans_are_lent_and_billed(spark, scanned):
+    assert all(r.accepted for r in workflows.checkout_rentals(spark, scanned).collect())
+    rented = {r.movie_id for r in workflows.mark_rented(spark, scanned).collect() if r.status == "rented"}
+    assert rented == {71, 72, 73}
+    bills = {r.rental_id: (r.status, r.amount) for r in workflows.bill_till_returns(spark, scanned).collect()}
+    assert bills == {101: ("returned", D("9.45")), 102: ("lost", D("9.60"))}
+    last = {r.movie_id: r.status_after for r in sorted(workflows.replay_copy_status(spark, scanned).collect(), key=lambda r: r.seq)}
+    assert last == {71: "in stock", 72: "lost", 73: "rented"}
+
+
+def test_returns_keep_the_statuses_of_earlier_checkouts(spark, scanned, tmp_path):
+    out = str(tmp_path / "next")
+    workflows.checkout_rentals(spark, scanned, out=out)
+    workflows.process_returns(spark, scanned, out=out)
+    status = {r.movie_id: r.status for r in spark.read.parquet(f"{out}/movies").collect()}
+    assert status == {71: "rented", 72: "rented", 73: "rented", 74: "in stock"}  # the store knows none of the returned rentals
+
+
+def test_no_job_writes_over_the_store_it_reads(spark, scanned):
+    for job in (workflows.insert_rentals_all_or_nothing, customers.delete_customers_cascade, feeds.audit_changes):
+        with pytest.raises(ValueError, match="output folder"):
+            job(spark, scanned, out=scanned)
+
+
+def test_reports_after_the_correction(spark, corrected):
+    audit = [tuple(r)[1:] for r in feeds.audit_changes(spark, corrected).collect()]
+    assert audit == [("Payment", "delete", T(2024, 3, 8, 8), T(2024, 3, 7, 18), 32, 12, 71)]
+    lent = [(r.customer, r.rental_count, r.movies) for r in reports.outstanding_rentals(spark, corrected).collect()]
+    assert lent == [("Tomas Rey", 1, "Night Ferry")]
+    unpaid = [(r.customer_id, r.rental_count, r.movies) for r in reports.open_rentals(spark, corrected).collect()]
+    assert unpaid == [(12, 2, "Amber Coast,Night Ferry")]
+    assert reports.revenue_between(spark, corrected, "2024-03-04", "2024-03-10").first().revenue == D("9.60")
+    top = [(r.name, r.total_amount) for r in reports.top_customers(spark, corrected).collect()]
+    assert top == [("Odile Brandt", D("9.60")), ("Tomas Rey", None), ("Ines Falk", None)]
+    assert checks.integrity_report(spark, corrected).count() == 0
