@@ -249,7 +249,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for i in range(len(batch)):
                 row = {name: batch[name][i].as_py() for name in batch.schema.names if name != "doc_ids"}
                 shard, n_ids = Shard(row), np.array(row["n_ids"], np.int64)
-                sums = [zlib.crc32(shard.document(k).astype("<u4").tobytes()) for k in range(len(n_ids))]
+                ids, ends = shard.expand(shard.symbols).astype("<u4"), np.cumsum(n_ids)
+                sums = [zlib.crc32(ids[end - n : end]) for end, n in zip(ends.tolist(), n_ids.tolist(), strict=True)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_ids"][i].values, "place": pa.array(np.cumsum(n_ids) - n_ids), "n_tokens": pa.array(n_ids),
                     "ids_crc32": pa.array(sums, pa.int64()), "partition": pa.array([row["partition"]] * len(n_ids), pa.int64()),
