@@ -83,6 +83,8 @@ def worker_encoder(definition: str) -> Encoder:
     """This worker's encoder.  It is kept on the tokenizers module, which outlives a task, as loading it is slow."""
     import tokenizers
 
+    # Spark runs a task on every core, so threads of the library's own would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoders = vars(tokenizers).setdefault("_encoders_in_use", {})
     key = zlib.crc32(definition.encode())
     if key not in encoders:
