@@ -12,7 +12,8 @@ from __future__ import annotations
 import argparse
 import importlib
 
-MODULES = ["reports", "catalog", "checks", "workflows", "feeds", "customers", "layout", "approx", "models"]
+MODULES = ["reports", "catalog", "checks", "workflows", "feeds", "customers", "layout", "approx", "models", "staff",
+           "loading"]
 
 
 def find_job(name: str):

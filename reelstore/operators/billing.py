@@ -5,11 +5,10 @@ rental.rental_rate_id -> rate.daily_charge``.  One rate prices the whole
 rental, whatever that rate's date.  Unknown rentals or rates give a NULL
 amount, so every lookup is a left join.
 
-Plan shape at scale: payments and rentals are both fact-sized and meet on
-``rental_id`` in one sort-merge join (both sides come hash-partitioned on it
-from their de-duplication).  Rentals meet rates on ``rental_rate_id`` first;
-rates grow as copies x days, so no broadcast is forced and the planner (with
-AQE statistics) decides.  Coupons are a small dimension joined last.
+Plan shape at scale: payments and rentals are both fact-sized and meet first, on
+``rental_id``, by which their de-duplication has already partitioned them.  Only
+the priced rows move on to the rates (copies x days, so no broadcast is forced)
+and to the coupons.
 """
 
 from __future__ import annotations
@@ -36,21 +35,18 @@ def price_payments(payments: DataFrame, rentals: DataFrame, rates: DataFrame, co
     ``date_issued``); ``rental_known`` tells whether the rental exists.
     """
     keep = keep or []
-    rental_side = rentals_with_rate(
-        rentals.select("rental_id", "rental_rate_id", "date_issued", *[c for c in keep if c in rentals.columns]),
-        rates,
-    ).withColumn("rental_known", F.lit(True))
-    carry = [c for c in keep if c not in payments.columns]
-    pct = coupons.select("coupon_id", F.col("percent"))
-    priced = (
-        payments.join(rental_side.select("rental_id", "date_issued", "daily_charge", "rental_known", *carry),
-                      "rental_id", "left")
-        .join(pct, "coupon_id", "left")
-        .withColumn("days", day_diff("date_returned", "date_issued"))
-        .withColumn("amount", bill("status", "days", "daily_charge", "percent"))
-        .withColumn("rental_known", F.coalesce("rental_known", F.lit(False)))
-    )
-    return priced
+    carry = [c for c in keep if c in rentals.columns and c not in (*payments.columns, "date_issued")]
+    rental_side = rentals.select("rental_id", "rental_rate_id", "date_issued", *carry, F.lit(True).alias("rental_known"))
+    charged = payments.join(rental_side, "rental_id", "left")
+    extra = [c for c in keep if c not in charged.columns and c in rates.columns]
+    charged = charged.join(rates.select("rental_rate_id", "daily_charge", *extra), "rental_rate_id", "left")
+    # Most payments have no coupon.  Keyed by their rental they spread over all tasks instead of meeting in one.
+    used = F.coalesce(F.col("coupon_id").cast("string"), F.concat(F.lit("none for "), F.col("rental_id").cast("string")))
+    percents = coupons.select(F.col("coupon_id").cast("string").alias("_coupon"), "percent")
+    return (charged.withColumn("_coupon", used).join(percents, "_coupon", "left").drop("_coupon", "rental_rate_id")
+            .withColumn("days", day_diff("date_returned", "date_issued"))
+            .withColumn("amount", bill("status", "days", "daily_charge", "percent"))
+            .withColumn("rental_known", F.coalesce("rental_known", F.lit(False))))
 
 
 def payment_bills(store, keep: list[str] | None = None) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstore.functions.text import lower_label
-from reelstore.schema import (FOREIGN_KEYS, LABELS, NULLABLE, ROW_KEYS, STORE_SCHEMAS, TEXT_LIMITS, YEAR_MAX,
-                              YEAR_MIN)
+from reelstore.schema import (FOREIGN_KEYS, LABELS, NULLABLE, ROW_KEYS, STORE_SCHEMAS, TEXT_LIMITS, UNIQUE_COLUMNS,
+                              YEAR_MAX, YEAR_MIN)
 
 
 def row_key(table: str) -> Column:
@@ -107,8 +107,8 @@ def check_primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
-    for table, col, key, rule in [("renters", "phone_number", "customer_id", "unique_phone"),
-                                  ("staff", "password", "employee_id", "unique_password")]:
+    for table, col, rule in UNIQUE_COLUMNS:
+        key = ROW_KEYS[table][0]
         df = tables[table].filter(F.col(col).isNotNull())
         shared = (df.groupBy(col).agg(F.countDistinct(key).alias("holders"))
                   .filter(F.col("holders") > 1).select(col))
@@ -150,11 +150,13 @@ def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that name a missing parent.  Each distinct key is looked up once, however many rows hold it."""
     frames = []
     for child, col, parent, parent_col in FOREIGN_KEYS:
-        keys = tables[parent].select(F.col(parent_col).alias(col)).distinct()
-        frames.append(once(tables, child).filter(F.col(col).isNotNull())
-                      .join(keys, col, "left_anti")
+        keys = tables[parent].select(F.col(parent_col).alias(col))
+        missing = tables[child].select(col).filter(F.col(col).isNotNull()).distinct().join(keys, col, "left_anti")
+        broken = tables[child].join(missing, col, "left_semi")
+        frames.append(once({child: broken}, child)
                       .select(F.lit(child).alias("table_name"), F.lit(f"fk_{col}").alias("rule"),
                               row_key(child).alias("row_key"), F.col(col).cast("bigint").alias("missing")))
     return union_all(frames)

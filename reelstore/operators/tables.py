@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstore.operators import integrity
-from reelstore.schema import FOREIGN_KEYS, ROW_KEYS, STORE_SCHEMAS
+from reelstore.schema import FOREIGN_KEYS, ROW_KEYS, STORE_SCHEMAS, UNIQUE_COLUMNS
 
 # Declared column defaults: a label, or the clock for timestamps.
 DEFAULT_LABELS = {("movies", "status"): "in stock"}
@@ -79,22 +79,24 @@ def insert_rows(existing: DataFrame, rows: DataFrame, table: str, parents: dict[
                 on_error: str = "raise") -> tuple[DataFrame, DataFrame]:
     """Append ``rows`` to ``existing`` after the declared column, key and reference rules.
 
-    A row is refused when it breaks a column rule, repeats a key of the table
-    or of another new row, or names a missing parent (``parents`` maps parent
+    A row is refused when it breaks a column rule, repeats a key or a unique
+    value (a phone, a password) of the table or of another new row, or names a missing parent (``parents`` maps parent
     table names to their DataFrames; references to tables not given are not
     checked).  ``on_error="raise"`` refuses the whole batch on the first bad
     row, like a multi-row insert; ``"quarantine"`` keeps the good rows and
     returns the others with their reasons.  Returns ``(new_table, rejected)``.
     """
-    keys = ROW_KEYS[table]
     checked = rows.withColumn("_reasons", integrity.broken_rules(table))
-    taken = existing.select(*keys).distinct().withColumn("_taken", F.lit(True))
-    dup_in_batch = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-                    .select(*keys, F.lit(True).alias("_dup")))
-    checked = (checked.join(taken, keys, "left").join(dup_in_batch, keys, "left")
-               .withColumn("_reasons", F.array_compact(F.concat(
-                   F.col("_reasons"),
-                   F.array(F.when(F.col("_taken"), F.lit("key_exists")), F.when(F.col("_dup"), F.lit("key_repeated")))))))
+    unique = [("key", ROW_KEYS[table])] + [(col, [col]) for owner, col, _ in UNIQUE_COLUMNS if owner == table]
+    for name, cols in unique:
+        taken = existing.select(*cols).distinct().withColumn("_taken", F.lit(True))
+        repeated = (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+                    .select(*cols, F.lit(True).alias("_repeated")))
+        checked = (checked.join(taken, cols, "left").join(repeated, cols, "left")
+                   .withColumn("_reasons", F.array_compact(F.concat(F.col("_reasons"), F.array(
+                       F.when(F.col("_taken"), F.lit(f"{name}_exists")),
+                       F.when(F.col("_repeated"), F.lit(f"{name}_repeated"))))))
+                   .drop("_taken", "_repeated"))
     for child, col, parent, parent_col in FOREIGN_KEYS:
         if child != table or not parents or parent not in parents:
             continue

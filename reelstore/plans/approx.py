@@ -3,7 +3,7 @@
 These run in one pass with bounded state per group, so at any scale they
 cost one scan plus a shuffle of small per-task sketches:
 
-* distinct renters use HyperLogLog++ (``approx_count_distinct``);
+* distinct renters use a HyperLogLog sketch (``hll_sketch_agg``);
 * holding-time quantiles use Spark's Greenwald-Khanna summaries
   (``percentile_approx``), whose rank error is ``1 / accuracy``;
 * the top titles need no sketch at all -- per-title counts are partially
@@ -24,18 +24,18 @@ from reelstore.operators.billing import price_payments
 from reelstore.operators.titles import title_of_copy
 from reelstore.sources.store import Store
 
-# Relative standard deviation of the distinct-count sketch (0.5% keeps 2% at four sigma).
-DISTINCT_RSD = 0.005
+# Two to this power are the registers of the distinct-count sketch: its standard error is about 0.4%.
+SKETCH_BITS = 16
 # Quantile summary accuracy: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10000
 HASH_SCALE = 1 << 40
 
 
-def approx_distinct_renters_by_month(spark: SparkSession, root: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_renters_by_month(spark: SparkSession, root: str, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct renters per month of issue."""
     rentals = Store(spark, root).rentals
     return (rentals.groupBy(month_start("date_issued").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("renters_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", sketch_bits)).cast("double").alias("renters_estimate")))
 
 
 def approx_holding_quantiles(spark: SparkSession, root: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -68,6 +68,6 @@ def sample_payments_for_review(spark: SparkSession, root: str, seed: int = 42, f
     cols = ["rental_id", "coupon_id", "employee_id", "date_returned", "status"]
     bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(HASH_SCALE))
     picked = store.payments.filter(bucket < F.lit(int(fraction * HASH_SCALE)))
-    bills = price_payments(picked.repartition("rental_id").dropDuplicates(), store.rentals_once, store.rental_rates,
+    bills = price_payments(picked.repartition("rental_id").dropDuplicates(), store.rentals_of(picked), store.rental_rates,
                            store.coupons)
     return bills.select(*cols, "amount")

@@ -82,7 +82,7 @@ def model_violations(spark: SparkSession, root: str) -> DataFrame:
         rows(store.renters.join(store.renter_emails.select("customer_id"), "customer_id", "left_anti"),
              "renters", "no_email", "customer_id"),
         rows(store.movies.join(rates.select("movie_id"), "movie_id", "left_anti"), "movies", "no_rate", "movie_id"),
-        rows(store.renters.filter(~F.coalesce(F.col("phone_number").rlike("^[0-9]{12}$"), F.lit(False))),
+        rows(store.renters.filter(~F.coalesce(F.col("phone_number").rlike(r"^[0-9]{12}\z"), F.lit(False))),
              "renters", "phone_not_12_digits", "customer_id"),
         rows(store.payments_once.join(staff_ids, "employee_id", "left_anti"), "payments", "unknown_employee",
              "rental_id"),

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstore.functions.text import kind_label
 from reelstore.operators.graph import connected_components
 from reelstore.operators.sequence import number_rows
 from reelstore.plans.reports import ts_lit
@@ -86,6 +87,15 @@ def find_customers(spark: SparkSession, root: str) -> DataFrame:
             .select("seq", "customer_id", F.col("customer_id").isNull().alias("is_new")))
 
 
+def lookup_customers_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The renter of each checkout scan, looked up by the customer id given at the till."""
+    store = Store(spark, root)
+    scans = store.till_once.filter(kind_label("kind") == "checkout").select("seq", "customer_id")
+    renters = matching(store.renters, scans, "customer_id").select("*", F.lit(True).alias("known"))
+    return (scans.join(renters, "customer_id", "left")
+            .select("seq", "customer_id", F.coalesce("known", F.lit(False)).alias("is_known"), "name", "phone_number"))
+
+
 def delete_customers_cascade(spark: SparkSession, root: str, since="2022-01-01", out: str | None = None) -> DataFrame:
     """Purge renters idle since ``since`` with their emails and coupons, unless a rental or spent coupon blocks it."""
     out = output_folder(spark, root, out)

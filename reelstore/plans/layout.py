@@ -59,14 +59,15 @@ def write_clustered_tables(spark: SparkSession, root: str, out: str | None = Non
     """
     store = Store(spark, root)
     out = out or scratch_path(spark, "clustered-store")
-    n = files_per_table or max(1, spark.sparkContext.defaultParallelism)
+    # Without a number, adaptive execution sizes the writing tasks by the data.
+    n = [files_per_table] if files_per_table else []
     plans = {
-        "renters": store.renters.repartitionByRange(n, "phone_number").sortWithinPartitions("phone_number"),
-        "movies": store.movies.repartitionByRange(n, "name").sortWithinPartitions("name"),
+        "renters": store.renters.repartitionByRange(*n, "phone_number").sortWithinPartitions("phone_number"),
+        "movies": store.movies.repartitionByRange(*n, "name").sortWithinPartitions("name"),
         "rentals": (store.rentals.withColumn("issue_month", F.date_format("date_issued", "yyyy-MM"))
-                    .repartitionByRange(n, "date_issued").sortWithinPartitions("date_issued")),
+                    .repartitionByRange(*n, "date_issued").sortWithinPartitions("date_issued")),
         "payments": (store.payments.withColumn("return_month", F.date_format("date_returned", "yyyy-MM"))
-                     .repartitionByRange(n, "date_returned").sortWithinPartitions("date_returned")),
+                     .repartitionByRange(*n, "date_returned").sortWithinPartitions("date_returned")),
     }
     counts = []
     for name, df in plans.items():

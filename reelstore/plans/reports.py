@@ -82,7 +82,7 @@ def revenue_between(spark: SparkSession, root: str, start="2022-12-25", end="202
     store = Store(spark, root)
     lo, hi = _ts(_date(start)), _ts(_date(end) + dt.timedelta(days=1))
     payments = store.payments.filter((F.col("date_returned") >= ts_lit(lo)) & (F.col("date_returned") < ts_lit(hi)))
-    bills = price(payments.repartition("rental_id").dropDuplicates(), store.rentals_once, store.rental_rates,
+    bills = price(payments.repartition("rental_id").dropDuplicates(), store.rentals_of(payments), store.rental_rates,
                   store.coupons)
     return bills.agg(F.sum("amount").cast(TOTAL).alias("revenue"))
 
@@ -138,8 +138,9 @@ def coupon_usage(spark: SparkSession, root: str) -> DataFrame:
 def loss_report(spark: SparkSession, root: str) -> DataFrame:
     """Losses, distinct copies lost and loss fees per month of return."""
     store = Store(spark, root)
-    losses = store.payments.filter(lower_label("status") == "lost").repartition("rental_id").dropDuplicates()
-    bills = price(losses, store.rentals_once, store.rental_rates, store.coupons, keep=["movie_id"])
+    losses = store.payments.filter(lower_label("status") == "lost")
+    bills = price(losses.repartition("rental_id").dropDuplicates(), store.rentals_of(losses),
+                  store.rental_rates, store.coupons, keep=["movie_id"])
     return (bills.groupBy(month_start("date_returned").alias("month"))
             .agg(F.count(F.lit(1)).alias("losses"), F.countDistinct("movie_id").alias("copies"),
                  F.sum("amount").cast(TOTAL).alias("fees")))
@@ -267,8 +268,12 @@ def title_popularity(spark: SparkSession, root: str) -> DataFrame:
             .join(title_of_copy(store.movies), "movie_id"))
     counts = (rows.groupBy(F.col("title").alias("name"), "year", month_start("date_issued").alias("month"))
               .agg(F.count(F.lit(1)).alias("rentals"), F.countDistinct("customer_id").alias("renters")))
-    by_month = Window.partitionBy("month").orderBy(F.desc("rentals"))
-    return counts.withColumn("rank", F.dense_rank().over(by_month))
+    # A month has few distinct counts, however many titles it has; only those are ordered.
+    by_month = Window.partitionBy("ranked_month").orderBy(F.desc("count"))
+    ranks = (counts.select(F.col("month").alias("ranked_month"), F.col("rentals").alias("count")).distinct()
+             .withColumn("rank", F.dense_rank().over(by_month)))
+    same = F.col("month").eqNullSafe(F.col("ranked_month")) & (F.col("rentals") == F.col("count"))
+    return counts.join(ranks, same).drop("ranked_month", "count")
 
 
 def revenue_by_title(spark: SparkSession, root: str) -> DataFrame:
@@ -383,6 +388,28 @@ def rental_duration_stats(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.col("d") == 0).alias("same_day"), F.count_if(F.col("d") < 0).alias("negative")))
 
 
+def employee_cash_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per employee and day: bills of returns taken back against the money the tills recorded, to find shortfalls.
+
+    Takings count for the day their session was opened.  Money recorded while
+    nobody was logged on has employee NULL.
+    """
+    store = Store(spark, root)
+    nothing = F.lit(None).cast("decimal(10,2)")
+    billed = payment_bills(store).select("employee_id", F.to_date("date_returned").alias("day"), F.lit(1).alias("bill"),
+                                         F.col("amount").alias("billed"), nothing.alias("recorded"))
+    recorded = store.till_takings.dropDuplicates().select(
+        "employee_id", F.to_date("opened_at").alias("day"), F.lit(0).alias("bill"), nothing.alias("billed"),
+        F.col("amount").alias("recorded"))
+
+    def total(name: str):
+        return F.coalesce(F.sum(name), F.lit(0)).cast(TOTAL).alias(name)
+
+    return (billed.unionByName(recorded).groupBy("employee_id", "day")
+            .agg(F.sum("bill").alias("bills"), total("billed"), total("recorded"))
+            .withColumn("shortfall", (F.col("billed") - F.col("recorded")).cast(TOTAL)))
+
+
 # --- added reports -----------------------------------------------------------
 
 

@@ -254,13 +254,13 @@ def apply_till_feed(spark: SparkSession, root: str, out: str | None = None) -> D
 def bill_till_returns(spark: SparkSession, root: str) -> DataFrame:
     """Priced returns of the till feed (the batch form of the streaming billing job)."""
     store = Store(spark, root)
-    return bill_returns(replay_till_feed(store), store).select("seq", "rental_id", "status", "amount")
+    return bill_returns(cut_lineage(replay_till_feed(store)), store).select("seq", "rental_id", "status", "amount")
 
 
 def daily_till_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Accepted returns, losses and revenue per calendar day of the till's return scans."""
     store = Store(spark, root)
-    bills = bill_returns(replay_till_feed(store), store)
+    bills = bill_returns(cut_lineage(replay_till_feed(store)), store)
     return (bills.groupBy(F.to_date("scanned_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("returns"), F.count_if(F.col("status") == "lost").alias("lost"),
                  F.sum("amount").cast("decimal(20,2)").alias("revenue")))
@@ -281,7 +281,7 @@ def late_feed_impact(spark: SparkSession, root: str) -> DataFrame:
     were offline.  Both totals come from the replayed, priced returns.
     """
     store = Store(spark, root)
-    bills = (bill_returns(replay_till_feed(store), store)
+    bills = (bill_returns(cut_lineage(replay_till_feed(store)), store)
              .join(store.till_once.select("seq", "received_at"), "seq")
              .withColumn("day", F.to_date("scanned_at"))
              .withColumn("late", F.col("received_at") >= F.date_add("day", 1).cast("timestamp_ntz")))

@@ -54,6 +54,8 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
                            ("old_payment", PAYMENT_IMAGE, True), ("new_payment", PAYMENT_IMAGE, True)),
     "signups": _struct(("seq", L, True), ("submitted_at", TS, True), ("name", S, True), ("phone_number", S, True),
                        ("emails", T.ArrayType(S, True), True)),
+    "till_takings": _struct(("takings_id", L, True), ("till_id", L, True), ("employee_id", L, True),
+                            ("opened_at", TS, True), ("closed_at", TS, True), ("amount", AMOUNT, True)),
 }
 
 # The nine tables that hold the store's data (audit is written, not read).
@@ -73,6 +75,12 @@ ROW_KEYS: dict[str, list[str]] = {
     "payments": ["rental_id"],
 }
 
+# Columns besides the keys that no two rows may share, and the rule names reporting them.
+UNIQUE_COLUMNS: list[tuple[str, str, str]] = [
+    ("renters", "phone_number", "unique_phone"),
+    ("staff", "password", "unique_password"),
+]
+
 # Maximum text widths in characters (VARCHAR(n) of the store's declarations).
 TEXT_LIMITS: list[tuple[str, str, int, str]] = [
     ("renters", "name", 55, "name_length"),

@@ -68,6 +68,10 @@ class Store:
     def rentals_once(self) -> DataFrame:
         return self.table("rentals").dropDuplicates(["rental_id"])
 
+    def rentals_of(self, payments: DataFrame) -> DataFrame:
+        """The distinct rentals that ``payments`` name, for questions about a small part of the payments."""
+        return matching(self.table("rentals"), payments, "rental_id").dropDuplicates(["rental_id"])
+
     @cached_property
     def payments_once(self) -> DataFrame:
         return self.table("payments").repartition("rental_id").dropDuplicates()

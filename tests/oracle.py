@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["renters", "renter_emails", "coupons", "movies", "rental_rates", "staff", "timesheets", "rentals",
-          "payments", "till_events", "row_changes", "signups"]
+          "payments", "till_events", "row_changes", "signups", "till_takings"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

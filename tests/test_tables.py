@@ -83,3 +83,11 @@ def test_new_ids_follow_input_order(spark):
 def test_rates_keep_decimal_type(spark):
     rates = frame(spark, "rental_rates", [(1, 1, None, Decimal("2.99"))])
     assert dict(rates.dtypes)["daily_charge"] == "decimal(8,2)"
+
+
+def test_insert_refuses_a_taken_phone(spark):
+    existing = frame(spark, "renters", [(1, "Ottilie", "482200917340")])
+    new = frame(spark, "renters", [(2, "Bram", "482200917340"), (3, "Suvi", "482200917341")])
+    table, rejected = tables.insert_rows(existing, new, "renters", on_error="quarantine")
+    assert sorted(r.customer_id for r in table.collect()) == [1, 3]
+    assert [(r.customer_id, r.reasons) for r in rejected.collect()] == [(2, ["phone_number_exists"])]
