@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from oracle import duckdb_rows
-from reelstore.plans import approx
+from reelstore.plans import approx, reports
 
 
 def test_distinct_renters_within_two_percent(spark, medium):
@@ -37,8 +39,9 @@ def test_holding_quantiles_within_one_percent_rank(spark, odd):
 def test_top_titles_are_the_heaviest(spark, medium):
     got = approx.approx_top_titles(spark, medium).collect()
     assert len(got) == 20
-    counts = [r.rentals_estimate for r in got]
-    assert counts == sorted(counts, reverse=True)
+    exact = (reports.title_popularity(spark, medium).groupBy("name", "year").agg(F.sum("rentals").alias("n"))
+             .orderBy(F.desc("n"), "name", "year").limit(20).collect())
+    assert [(r.name, r.year, r.rentals_estimate) for r in got] == [tuple(r) for r in exact]
 
 
 def test_sample_is_repeatable_and_sized(spark, medium):

@@ -32,3 +32,17 @@ def test_catalog_day_reaches_the_scan(spark, small):
 def test_projection_is_pruned(spark, small):
     text = plan(reports.stock_levels(spark, small))
     assert "ReadSchema: struct<name:string,year:int,status:string>" in text
+
+
+def test_bills_shuffle_each_fact_once_by_rental(spark, small):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        text = plan(reports.price_payments(spark, small))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert text.count("Exchange hashpartitioning(rental_id") == 2
+    assert text.count("Exchange hashpartitioning") == 6
