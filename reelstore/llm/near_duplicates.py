@@ -3,27 +3,30 @@
 1. A text is the set of its ``SHINGLE_WORDS``-word shingles.  Each of ``REGISTERS``
    hash functions keeps the least hash over the set, rounded down on an exponential
    scale.  Similar sets agree in most registers.
-2. Groups of ``ROWS`` registers are bands.  Texts that agree in a band are compared
-   with the band's centre only: the member that shares its bands with the most
-   texts, which in a family of edited copies is the one closest to the original.
+2. Groups of ``ROWS`` registers are bands.  All texts that agree in a small band are
+   compared with each other.  The members of a large band are compared with a few
+   centres; the centres and the families around them leave the band, and more
+   centres are chosen among the others until the band is small.
 3. The likelihood of all registers estimates the similarity of a pair; hopeless
    pairs are dropped and the rest decided on their sets.
-4. Two texts can be similar though one of them is not similar enough to the
-   centre.  They must then share much of what sets them apart from it, so such
-   texts are looked up by their rarest differences and confirmed in the same way.
+4. A text that left with a family can be similar to another though one of them is
+   not similar enough to the centre.  They must then share much of what sets them
+   apart from it, so such texts are looked up by their rarest differences and
+   confirmed in the same way.
 5. Links are joined to components.  Texts with equal sets are one node throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstore.llm.expressions import bind, corpus_table, staged
+from reelstore.llm.expressions import corpus_table, staged
 from reelstore.llm.hashing import BASE, WHITE_SPACE, mixed, shingles, words_of
 from reelstore.operators.graph import connected_components
 from reelstore.session import ship_with_tasks
@@ -38,6 +41,15 @@ REGISTERS = BANDS * ROWS
 SCALE = 1.02
 # Six standard deviations of the estimate below the threshold.
 LEAST_ESTIMATE = 0.6
+# All pairs are compared in bands of at most this many texts.
+SMALL_BAND = 32
+# A text that agrees with a centre in FAMILY registers may leave a band with it.  Two sets of
+# similarity 0.8 differ in more than 54 registers less than once in a million pairs, so all texts
+# similar to the one that leaves agree with the centre in at least BESIDE registers.
+FAMILY = REGISTERS * 6 // 10
+BESIDE = FAMILY - 54
+# Each round chooses this many times more centres in a band than the one before.
+MORE_CENTRES = 8
 MULTIPLIERS = np.random.default_rng(99).integers(1, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = np.random.default_rng(98).integers(0, 2**32, REGISTERS, dtype=np.uint32)
 
@@ -81,35 +93,79 @@ def sketch_texts(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("id", F.xxhash64("text").alias("text_hash"), sketched("text").alias("s")).select("id", "text_hash", "s.*")
 
 
-def estimated_similarity(n_a: Column, n_b: Column, a: Column, b: Column) -> Column:
-    """Most likely Jaccard similarity of two sets of known sizes, given their registers.
+def estimated_similarity(n_a: np.ndarray, n_b: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Most likely Jaccard similarity of pairs of sets of known sizes, given their registers (a row per pair).
 
     With x and y the sizes' shares, the smaller minimum lies in only one set with
     probability x - yJ or y - xJ, and in both with J; the likelihood's derivative
     is zero where a quadratic in J is.
     """
-    def solve(counts: Column) -> Column:
-        x, y = n_a / (n_a + n_b), n_b / (n_a + n_b)
-        above, below, equal = counts[0], counts[1], counts[2]
-        p = above * y * y + below * x * x + equal * (x * x + y * y)
-        q = x * y
-        return (p - F.sqrt(F.greatest(p * p - 4 * q * q * REGISTERS * equal, F.lit(0.0)))) / (2 * q * REGISTERS)
+    x, y = n_a / (n_a + n_b), n_b / (n_a + n_b)
+    above, below, equal = (a > b).sum(axis=1), (a < b).sum(axis=1), (a == b).sum(axis=1)
+    p = above * y * y + below * x * x + equal * (x * x + y * y)
+    q = x * y
+    return (p - np.sqrt(np.maximum(p * p - 4 * q * q * REGISTERS * equal, 0.0))) / (2 * q * REGISTERS)
+
+
+def judged(pairs: DataFrame, registers: DataFrame) -> DataFrame:
+    """The distinct ``centre, node`` of ``pairs`` with ``equal`` (registers) and ``likely`` (to be similar)."""
+    @F.pandas_udf("equal int, likely boolean")
+    def judge(n_a: pd.Series, n_b: pd.Series, a: pd.Series, b: pd.Series) -> pd.DataFrame:
+        if not len(a):
+            return pd.DataFrame({"equal": np.zeros(0, np.int32), "likely": np.zeros(0, bool)})
+        a, b = np.stack(a.to_numpy()), np.stack(b.to_numpy())
+        likely = estimated_similarity(n_a.to_numpy(), n_b.to_numpy(), a, b) >= LEAST_ESTIMATE
+        return pd.DataFrame({"equal": (a == b).sum(axis=1).astype(np.int32), "likely": likely})
 
-    def agreeing(test: Callable[[Column, Column], Column]) -> Column:
-        return F.size(F.filter(F.zip_with(a, b, test), lambda hit: hit))
+    def side(name: str) -> DataFrame:
+        return registers.select(F.col("node").alias(name), F.col("r").alias(f"r_{name}"))
 
-    return bind(F.array(agreeing(lambda i, j: i > j), agreeing(lambda i, j: i < j), agreeing(lambda i, j: i == j)), solve)
+    both = pairs.select("centre", "node").distinct().join(side("node"), "node").join(side("centre"), "centre")
+    found = judge("r_node.n_shingles", "r_centre.n_shingles", "r_node.registers", "r_centre.registers")
+    return both.select("centre", "node", found.alias("j")).select("centre", "node", "j.*")
 
 
-def star_pairs(sketches: DataFrame) -> DataFrame:
-    """``centre, node`` of all nodes that agree with a band's centre in that band."""
+def likely_pairs(sketches: DataFrame, registers: DataFrame) -> DataFrame:
+    """``centre, node, family`` of the pairs to decide on their sets.
+
+    Any two similar texts that agree in a band are a pair, or both are in pairs
+    with one centre that are marked ``family``.
+    """
     members = sketches.select(F.explode("bands").alias("band"), "node").distinct()
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = staged(members.join(shared, "band"), "band-members")
-    company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    centres = (members.join(company, "node").groupBy("band")
-               .agg(F.max(F.struct("company", "node")).alias("top")).select("band", F.col("top.node").alias("centre")))
-    return members.join(centres, "band").filter("node != centre").select("centre", "node").distinct()
+    company = members.filter(F.col("size") > SMALL_BAND).groupBy("node").agg(F.sum("size").alias("company"))
+    small = [members.filter(F.col("size") <= SMALL_BAND).select("band", "node")]
+    left = staged(members.filter(F.col("size") > SMALL_BAND).drop("size").join(company, "node"), "large-bands")
+    found = []
+    for turn in count():
+        bands = left.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("company", "node")).alias("top"))
+        sized = left.join(bands, "band")
+        small.append(sized.filter(F.col("size") <= SMALL_BAND).select("band", "node"))
+        # The text with the most company is the closest to the original in a family of edited copies.
+        drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) * F.col("size") < F.lit(float(MORE_CENTRES**turn << 30))
+        chosen = (F.col("node") == F.col("top.node")) | (drawn if turn else F.lit(False))
+        large = staged(sized.filter(F.col("size") > SMALL_BAND).select("band", "node", "company", chosen.alias("chosen")), "sized-bands")
+        if large.isEmpty():
+            break
+        centres = large.filter("chosen").select("band", F.col("node").alias("centre"))
+        pairs = large.join(centres, "band").filter("NOT chosen OR node < centre").select("band", "centre", "node", "chosen")
+        near = staged(judged(pairs, registers).filter(F.col("likely") | (F.col("equal") >= BESIDE)), "pairs-with-centres")
+        around = pairs.filter("NOT chosen").join(near.filter(F.col("equal") >= BESIDE), ["centre", "node"])
+        close = F.col("equal") >= FAMILY
+        # Among texts that merely share parts, comparing all pairs costs less than looking up their differences.
+        families = (around.groupBy("band", "centre").agg(F.count_if(close).alias("close"), F.count(F.lit(1)).alias("all"))
+                    .filter((F.col("close") > SMALL_BAND) & (2 * F.col("close") >= F.col("all"))))
+        families = staged(families.select("band", "centre"), "families")
+        gone = around.filter(close).join(families, ["band", "centre"], "left_semi").select("band", "node").distinct()
+        found += [near.filter("likely").select("centre", "node", F.lit(False).alias("family")),
+                  near.filter(F.col("equal") >= BESIDE).join(families.select("centre").distinct(), "centre", "left_semi")
+                  .select("centre", "node", F.lit(True).alias("family"))]
+        left = staged(large.filter("NOT chosen").join(gone, ["band", "node"], "left_anti").drop("chosen"), "left-in-bands")
+    rest = reduce(DataFrame.union, small)
+    pairs = rest.join(rest.select("band", F.col("node").alias("centre")), "band").filter("node < centre")
+    found.append(judged(pairs, registers).filter("likely").select("centre", "node", F.lit(False).alias("family")))
+    return reduce(DataFrame.union, found).groupBy("centre", "node").agg(F.max("family").alias("family"))
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -171,16 +227,8 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketches = staged(sketch_texts(rows, shingle_words), "text-sketches")
     filled = sketches.filter("node IS NOT NULL")
-    pairs = star_pairs(filled)
-    registers = filled.groupBy("node").agg(F.first(F.struct("n_shingles", "registers")).alias("r"))
-
-    def side(name: str) -> DataFrame:
-        return registers.select(F.col("node").alias(name), F.col("r").alias(f"r_{name}"))
-
-    likely = estimated_similarity(F.col("r_node.n_shingles"), F.col("r_centre.n_shingles"),
-                                  F.col("r_node.registers"), F.col("r_centre.registers"))
-    pairs = staged(pairs.join(side("node"), "node").join(side("centre"), "centre")
-                   .filter(likely >= LEAST_ESTIMATE).select("centre", "node"), "likely-pairs")
+    registers = staged(filled.groupBy("node").agg(F.first(F.struct("n_shingles", "registers")).alias("r")), "registers")
+    pairs = staged(likely_pairs(filled, registers), "likely-pairs")
 
     @F.pandas_udf("binary")
     def members(texts: pd.Series) -> pd.Series:
@@ -193,7 +241,8 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     found = rows.join(chosen, same_row).select("node", "text").dropDuplicates(["node"])
     sets = staged(found.select("node", members("text").alias("members")), "shingle-sets")
     stars = staged(compared(pairs, sets), "compared-pairs")
-    others = compared(staged(beside_centres(stars), "pairs-beside-centres"), sets)
+    families = stars.join(pairs.filter("family"), ["centre", "node"], "left_semi")
+    others = compared(staged(beside_centres(families), "pairs-beside-centres"), sets)
     links = stars.filter("linked").select("centre", "node").union(others.filter("linked").select("centre", "node"))
     groups = connected_components(links, "centre", "node")
 

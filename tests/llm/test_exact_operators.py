@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import sys
 import zlib
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from brute_texts import SCHEMA, WORD, lower, odd_documents
+from brute_texts import SCHEMA, WORD, lower, odd_documents, sentence
 
 from reelstore.llm import (
     decontamination,
@@ -94,6 +95,35 @@ def test_near_duplicate_groups(docs, empty):
     assert near_duplicates.group_similar_texts(empty).count() == 0
 
 
+def test_near_duplicates_among_texts_from_shared_lines(spark, monkeypatch):
+    rng = random.Random(5)
+    pool = [sentence(rng, 12) for _ in range(100)]
+    texts = ["\n".join(pool[i] for i in sorted(rng.sample(range(100), 72))) for _ in range(600)]
+    for text in texts[:60]:  # edited copies
+        words = text.split()
+        for at in rng.sample(range(len(words)), len(words) // 54):
+            words[at] = "edited"
+        texts.append(" ".join(words))
+    base = sentence(rng, 300).split()
+    for n in range(60):  # a family of copies, some of them far from the original
+        edits = set(rng.sample(range(300), n // 6))
+        texts.append(" ".join(f"{w}{n}" if i in edits else w for i, w in enumerate(base)))
+    sets = []
+    for text in texts:
+        w = text.split()
+        sets.append({hash(tuple(w[i : i + 5])) for i in range(len(w) - 4)})
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "SMALL_BAND", 8)  # so that many bands need centres
+    found = {r.id: r.component_id for r in near_duplicates.group_similar_texts(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
