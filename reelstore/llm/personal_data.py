@@ -37,12 +37,20 @@ def _run(chars: str) -> str:
     return rf"(?:(?<![{chars}])|\G)[{chars}]++"
 
 
+# Characters of an account number after its country and check digits.
+IBAN_REST = {11: "NO", 12: "BE", 14: "DK|FI|FK|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK", 17: "CH|HR|LI|LV",
+             18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+             21: "AO|CV|GW|LY|MZ|PT|ST", 22: "DZ|IR|IS|TR", 23: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+             24: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU|YE",
+             27: "MT|SC", 28: "LC", 29: "RU"}
+IBAN = "|".join(rf"(?:{lands})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{rest}}}" for rest, lands in IBAN_REST.items())
+
 KINDS = (
     Kind("email", _run("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.9, "mail|contact|write"),
     Kind("ip", _run("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.8, "ip|host|server|address"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9][\x20-]?[0-9]", 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.8, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", r"\b[A-Z]{2}[0-9]{2}", 0.8, "iban|account|bank|transfer"),
+    Kind("iban", rf"\b(?:{IBAN})\b", r"\b[A-Z]{2}[0-9]{2}", 0.8, "iban|account|bank|transfer"),
     Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
          r"[0-9]{3}[\x20.-][0-9]{4}", 0.3, "phone|call|tel|mobile|fax"),
 )
