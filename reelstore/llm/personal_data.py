@@ -108,12 +108,20 @@ def spans_of(kind: Kind, text: Column) -> Column:
         lengths = F.transform(found, lambda m: F.length(m).cast("long"))
         gaps = F.transform(between, lambda m: F.length(m).cast("long"))
         ends = running_sum(F.zip_with(F.slice(gaps, 1, F.size(found)), lengths, lambda g, m: g + m))
-        rows = F.arrays_zip(found.alias("value"), ends.alias("end"), F.slice(between, 1, F.size(found)).alias("before"))
+        rows = F.arrays_zip(found.alias("value"), ends.alias("end"), F.slice(between, 1, F.size(found)).alias("before"),
+                            F.transform(found, lambda _, i: i).alias("at"))
+        return bind(rows, judged)
+
+    def judged(rows: Column) -> Column:
         kept = F.filter(rows, lambda r: confirmed(kind, r["value"]))
         near = rf"(?i)\b(?:{kind.context})"
 
         def scored(r: Column) -> Column:
-            lead = F.substring(r["before"], -CONTEXT_CHARS, CONTEXT_CHARS)
+            # A match has at least two characters, so this many of them reach back far enough.
+            count = F.least(r["at"], F.lit(CONTEXT_CHARS // 2))
+            earlier = F.transform(F.slice(rows, r["at"] - count + 1, count), lambda e: F.substring(
+                F.concat(e["before"], e["value"]), -CONTEXT_CHARS, CONTEXT_CHARS))
+            lead = F.substring(F.concat(F.array_join(earlier, ""), r["before"]), -CONTEXT_CHARS, CONTEXT_CHARS)
             score = F.lit(kind.score) + F.when(lead.rlike(near), CONTEXT_BONUS).otherwise(0.0)
             return F.struct(F.lit(kind.name).alias("kind"), (r["end"] - F.length(r["value"])).alias("start"),
                             r["end"].alias("end"), F.least(score, F.lit(1.0)).alias("score"))

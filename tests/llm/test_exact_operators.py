@@ -145,6 +145,7 @@ def test_personal_data_spans(spark, empty):
              "card 4111 1111 1111 1111 ok, 4111111111111112": ["card:5:24"], "+1 (212) 555-0100.": ["phone:0:17"],
              "to GB82 WEST 1234 5698 7654 32": ["iban:3:30"], "DE89370400440532013000 Bitte": ["iban:0:22"], "DE89 3704 0044 0532 0130 00 BIC X": ["iban:0:27"],
              "GB82WEST12345698765432 2024": ["iban:0:22"], "call 212-555-0100": ["local_phone:5:17"],
+             "call 212-555-0100 or 212-555-0101": ["local_phone:5:17", "local_phone:21:33"],
              "part 212-555-0100": [], "a" * 50_000: [], "": [], None: [], "a@b.cc" * 3: None}
     rows = [(i, t) for i, t in enumerate(texts)]
     found = {r.doc_id: r.s for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
