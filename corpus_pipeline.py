@@ -23,8 +23,14 @@ from reelstore.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text has a language; those without any letters go."""
-    labelled = label_languages(docs, fit_languages(docs))
+    """Documents whose text has a language; those without any letters go.
+
+    If no document names its language, none can be told apart and every text with letters stays.
+    """
+    model = fit_languages(docs)
+    if not model.names:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    labelled = label_languages(docs, model)
     return labelled.filter("language.lang != 'und'").select("doc.*")
 
 

@@ -11,6 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from brute_texts import SCHEMA, odd_documents
 
+import corpus_pipeline
 from reelstore.llm import languages, quality_model, text_outliers
 from reelstore.llm.expressions import corpus_table
 
@@ -55,3 +56,9 @@ def test_odd_rows(spark):
         model = quality_model.fit_quality(known.selectExpr("doc_id", "text", "cast(doc_id % 2 as int) as quality"))
         scores = [r.score for r in quality_model.score_quality(docs, model).collect()]
         assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(*r[:2], None, *r[3:]) for r in odd_documents()]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert kept.count() == sum(any(c.isalpha() for c in r[1] or "") for r in rows)
