@@ -41,12 +41,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _block_hashes(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _block_sums(data: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(gap[data].view(np.int8), prepend=1, append=1))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers(BASE)[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers(INVERSE)[starts]), starts, ends
+    return (sums[ends] - sums[starts]) * powers(INVERSE)[starts], starts, ends
 
 
 def words_of(data: bytes, gap: np.ndarray = WHITE_SPACE, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,17 +59,27 @@ def words_of(data: bytes, gap: np.ndarray = WHITE_SPACE, lower: bool = True) ->
     if lower:
         text = LOWER[text]
     if len(text) <= BLOCK_BYTES:
-        return _block_hashes(text, gap)
-    parts, at = [], 0
+        sums, starts, ends = _block_sums(text, gap)
+        return mixed(sums), starts, ends
+    parts, word, at = [], None, 0
     while at < len(text):
         end = min(at + BLOCK_BYTES, len(text))
-        if end < len(text):  # end the block at a gap; a longer word is cut
+        if end < len(text):  # end the block at a gap if it has one
             gaps = np.flatnonzero(gap[text[at:end]])
             end = at + int(gaps[-1]) + 1 if len(gaps) else end
-        hashes, starts, ends = _block_hashes(text[at:end], gap)
-        parts.append((hashes, starts + at, ends + at))
+        sums, starts, ends = _block_sums(text[at:end], gap)
+        starts, ends = starts + at, ends + at
+        if at and len(starts) and starts[0] == at and not gap[text[at - 1]]:  # the word began in an earlier block
+            word_sums, word_starts, word_ends = word
+            word_sums[-1:] += sums[:1] * np.uint64(pow(BASE, at - int(word_starts[-1]), 1 << 64))
+            word_ends[-1] = ends[0]
+            sums, starts, ends = sums[1:], starts[1:], ends[1:]
+        parts.append((sums, starts, ends))
+        if len(starts):
+            word = parts[-1]
         at = end
-    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+    sums, starts, ends = (np.concatenate(x) for x in zip(*parts, strict=True))
+    return mixed(sums), starts, ends
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:

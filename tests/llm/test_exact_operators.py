@@ -19,6 +19,7 @@ from brute_texts import SCHEMA, WORD, lower, odd_documents, sentence
 
 from reelstore.llm import (
     decontamination,
+    hashing,
     near_duplicates,
     personal_data,
     repeated_passages,
@@ -199,6 +200,17 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.delete_repeated_passages(empty).count() == 0
 
 
+def test_long_lines_are_compared_whole(monkeypatch):
+    start = sentence(random.Random(4), 100)
+    texts = [f"{start} one end\nshort", f"{start} other end\nshort"]
+    whole = [hashing.words_of(t.encode(), repeated_passages.NEW_LINE) for t in texts]
+    monkeypatch.setattr(hashing, "BLOCK_BYTES", len(start) // 3)
+    for text, want in zip(texts, whole, strict=True):
+        assert all(map(np.array_equal, hashing.words_of(text.encode(), repeated_passages.NEW_LINE), want))
+    first, second = (set(repeated_passages.line_windows(t, 20)["content"]) for t in texts)
+    assert first and second and not first & second
+
+
 def test_source_weights(spark, docs, empty):
     rows = [(i, f"w{i} " * 10, "big" if i % 10 else "small") for i in range(20_000)]
     mixed = source_mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeats=3.0)
