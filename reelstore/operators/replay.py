@@ -1,4 +1,4 @@
-"""Replaying the till feed: checkouts and returns applied in arrival order.
+"""Replaying till scans: checkouts and returns applied in arrival order.
 
 The store's triggers decide each scan against the state left by earlier scans:
 a checkout needs its copy not rented or lost and a new rental id; a return
@@ -8,36 +8,33 @@ express them.
 
 Plan:
 
-1. Spark dedupes the feed (rows equal in ``seq`` are copies), normalises the
-   kind and attaches the static facts each scan needs with left joins: the
-   copy's stored status, whether the rental is in ``rentals`` and whether it
-   has a ``payments`` row.
-2. Scans that share a copy or a rental must be replayed together; they are
-   grouped by the connected components of the copy--rental graph
-   (``operators.graph``).  In practice a component is one copy with its own
-   rentals.  A component with more than ``HOT_COMPONENT_SCANS`` scans is not
-   given to one task: ``replay_hot_components`` replays it in parallel chunks.
-3. The scans are hash-partitioned on the component and sorted by
-   ``(component, seq)`` inside each partition; ``mapInPandas`` then streams the
-   Arrow batches through :class:`TillRules`, starting fresh state at each new
-   component -- a few dictionary updates per scan, and no component is ever
-   held in memory whole.
-
-The same :class:`TillRules` drives the streaming job, where the state of one
-copy lives in Spark's state store between micro-batches.
+1. Spark dedupes the scans (rows equal in ``seq`` are copies), normalises the
+   kind and attaches the stored facts each scan needs with left joins: the
+   copy's status, whether the rental is in ``rentals`` and whether it has a
+   ``payments`` row.
+2. The scans are range-partitioned on ``(movie_id, seq)`` into chunks of about
+   ``CHUNK_SCANS``, and every chunk is replayed in ``seq`` order by one task
+   (``TillRules``: a few dictionary updates per scan).  A copy scanned very often
+   spans several chunks instead of filling one.
+3. A copy at a chunk's edge and a rental scanned on copies of several chunks
+   pass facts between chunks: the copy's status where the chunk starts, and when
+   the rental was first opened and paid elsewhere.  Chunks whose facts changed
+   are replayed again until none changes.  Then every scan was decided from what
+   earlier scans left: were one wrong, the earliest such scan would have had only
+   right facts.  Most feeds have few such keys and settle after a round or two.
+
+The stream of scans (``streaming.till``) runs the same replay on each micro-batch.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstore.functions.dates import day_diff
 from reelstore.functions.money import bill
 from reelstore.functions.text import kind_label
-from reelstore.operators.changes import nullable_ints, nullable_text
-from reelstore.operators.graph import connected_components
 from reelstore.session import cut_lineage, ship_with_tasks
 from reelstore.sources.store import matching
 
@@ -46,9 +43,15 @@ ship_with_tasks(__name__)
 KINDS = ("checkout", "returned", "lost")
 BLOCKING = ("rented", "lost")
 AFTER = {"checkout": "rented", "returned": "in stock", "lost": "lost"}
+CHUNK_SCANS = 100_000
 
+SCAN_COLUMNS = ["seq", "movie_id", "rental_id", "kind", "scanned_at", "rental_rate_id", "status0", "in_rentals",
+                "in_payments", "opened_rate", "opened_at"]
+# ``feed_rate_id`` and ``feed_issued_at``: the rate and time with which an earlier scan, or this one, opened the rental.
 VERDICT_SCHEMA = ("seq long, movie_id long, rental_id long, kind string, accepted boolean, reason string, "
                   "status_after string, feed_rate_id long, feed_issued_at timestamp_ntz")
+VERDICT_TYPES = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "timestamp_ntz": pa.timestamp("us"),
+                 "int": pa.int32()}
 
 
 class TillRules:
@@ -59,243 +62,131 @@ class TillRules:
         self.opened: dict[int, tuple] = {}
         self.paid: set[int] = set()
 
-    def decide(self, seq, movie_id, rental_id, kind, scanned_at, rate_id, status0, in_rentals, in_payments):
-        if movie_id not in self.status:
-            self.status[movie_id] = status0
+    def decide(self, seq, movie_id, rental_id, kind, scanned_at, rate_id, status0, in_rentals, in_payments,
+               opened_rate, opened_at) -> tuple:
+        status = self.status.setdefault(movie_id, status0)
         reason = None
-        feed_rate = feed_at = None
         if kind not in KINDS:
             reason = "bad_kind"
-        elif scanned_at is None or pd.isna(scanned_at):
+        elif scanned_at is None:
             reason = "no_time"
         elif kind == "checkout":
-            if self.status[movie_id] in BLOCKING:
+            if status in BLOCKING:
                 reason = "unavailable"
             elif in_rentals or rental_id in self.opened:
                 reason = "duplicate_rental"
+        elif not (in_rentals or rental_id in self.opened):
+            reason = "unknown_rental"
+        elif in_payments or rental_id in self.paid:
+            reason = "already_paid"
+        if reason:
+            return seq, movie_id, rental_id, kind, False, reason, status, None, None
+        self.status[movie_id] = AFTER[kind]
+        if kind == "checkout":
+            self.opened[rental_id] = (rate_id, scanned_at)
         else:
-            if not (in_rentals or rental_id in self.opened):
-                reason = "unknown_rental"
-            elif in_payments or rental_id in self.paid:
-                reason = "already_paid"
-        accepted = reason is None
-        if accepted:
-            self.status[movie_id] = AFTER[kind]
-            if kind == "checkout":
-                self.opened[rental_id] = (rate_id, scanned_at)
-            else:
-                self.paid.add(rental_id)
-                feed_rate, feed_at = self.opened.get(rental_id, (None, None))
-        return (seq, movie_id, rental_id, kind, accepted, reason, self.status[movie_id], feed_rate, feed_at)
-
-
-def verdict_frame(rows: list) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["seq", "movie_id", "rental_id", "kind", "accepted", "reason", "status_after",
-                                      "feed_rate_id", "feed_issued_at"])
-    out["feed_rate_id"] = nullable_ints(out["feed_rate_id"])
-    for c in ("kind", "reason", "status_after"):
-        out[c] = nullable_text(out[c])
-    out["feed_issued_at"] = pd.to_datetime(out["feed_issued_at"])
-    return out
-
-
-def _replay_partition(batches):
-    """Scans of whole components, sorted by (component, seq), streamed batch by batch."""
+            self.paid.add(rental_id)
+        return (seq, movie_id, rental_id, kind, True, None, AFTER[kind],
+                *self.opened.get(rental_id, (opened_rate, opened_at)))
+
+
+def _replay_chunks(batches):
+    """Scans sorted by chunk and ``seq``, streamed batch by batch; each chunk starts with fresh state."""
+    fields = [column.split() for column in f"{VERDICT_SCHEMA}, chunk int".split(", ")]
+    schema = pa.schema([(name, VERDICT_TYPES[kind]) for name, kind in fields])
     rules, current = None, None
-    for pdf in batches:
-        rows = []
-        for r in pdf.itertuples(index=False):
-            if r.component != current:
-                rules, current = TillRules(), r.component
-            rows.append(rules.decide(r.seq, r.movie_id, r.rental_id, r.kind, r.scanned_at,
-                                     None if pd.isna(r.rental_rate_id) else int(r.rental_rate_id),
-                                     None if pd.isna(r.status0) else r.status0, bool(r.in_rentals),
-                                     bool(r.in_payments)))
-        yield verdict_frame(rows)
-
-
-def till_scans(store) -> DataFrame:
-    """The feed once per ``seq``, kind normalised, with the static facts each scan needs."""
+    for batch in batches:
+        verdicts = []
+        for chunk, *scan in zip(*(batch[name].to_pylist() for name in ["chunk", *SCAN_COLUMNS]), strict=True):
+            if chunk != current:
+                rules, current = TillRules(), chunk
+            verdicts.append((*rules.decide(*scan), chunk))
+        columns = zip(*verdicts, strict=True) if verdicts else [()] * len(schema)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def stored_facts(scans: DataFrame, store) -> DataFrame:
+    """``scans`` (once per ``seq``) with the kind normalised and what the store knows of their copies and rentals."""
     copies = store.movies.select("movie_id", F.lower("status").alias("status0"))
-    till = store.till_once
-    in_rentals = (matching(store.rentals.select("rental_id"), till, "rental_id").distinct()
+    in_rentals = (matching(store.rentals.select("rental_id"), scans, "rental_id").distinct()
                   .withColumn("in_rentals", F.lit(True)))
-    in_payments = (matching(store.payments.select("rental_id"), till, "rental_id").distinct()
+    in_payments = (matching(store.payments.select("rental_id"), scans, "rental_id").distinct()
                    .withColumn("in_payments", F.lit(True)))
-    return (till
-            .withColumn("kind", kind_label("kind"))
-            .join(copies, "movie_id", "left")
-            .join(in_rentals, "rental_id", "left")
-            .join(in_payments, "rental_id", "left")
-            .withColumn("in_rentals", F.coalesce("in_rentals", F.lit(False)))
-            .withColumn("in_payments", F.coalesce("in_payments", F.lit(False))))
-
-
-def replay_groups(scans: DataFrame) -> DataFrame:
-    """Each scan with the component of the copy--rental graph it belongs to."""
-    edges = scans.select((F.col("movie_id") * 2).alias("src"), (F.col("rental_id") * 2 + 1).alias("dst"))
-    parts = connected_components(edges)
-    copies = (parts.filter(F.col("node") % 2 == 0)
-              .select(F.expr("node div 2").alias("movie_id"), "component"))
-    return scans.join(copies, "movie_id")
-
-
-# Components with more scans than this are replayed in chunks (see ``replay_hot_components``).
-HOT_COMPONENT_SCANS = 1_000_000
-CHUNK_SCANS = 250_000
-SCAN_COLUMNS = ["component", "seq", "movie_id", "rental_id", "kind", "scanned_at", "rental_rate_id", "status0",
-                "in_rentals", "in_payments"]
-
-
-def replay_till_feed(store, hot_scans: int = HOT_COMPONENT_SCANS, chunk_scans: int = CHUNK_SCANS) -> DataFrame:
-    """One verdict per distinct scan: accepted, reason, and the copy's status after it."""
-    scans = replay_groups(till_scans(store)).select(*SCAN_COLUMNS)
-    sizes = scans.groupBy("component").agg(F.count(F.lit(1)).alias("scans"))
-    tagged = cut_lineage(scans.join(sizes, "component"))
-    ordinary = tagged.filter(F.col("scans") <= hot_scans).drop("scans")
-    verdicts = (ordinary.repartition("component").sortWithinPartitions("component", "seq")
-                .mapInPandas(_replay_partition, VERDICT_SCHEMA))
-    hot = tagged.filter(F.col("scans") > hot_scans).drop("scans")
-    if hot.take(1):
-        verdicts = verdicts.unionByName(replay_hot_components(hot, chunk_scans))
-    return verdicts
-
-
-# --- components too large for one task ----------------------------------------
-
-CHUNK_SCHEMA = (VERDICT_SCHEMA + ", out string, chunk int, component long, opened boolean, paid boolean")
-CHUNK_COLUMNS = [c.split()[0] for c in CHUNK_SCHEMA.split(", ")]
-
-
-def _chunk_partition(batches):
-    """Replay each chunk from the state its earlier chunks left; emit verdicts and the chunk's own summary."""
-    rules, current, in_chunk = None, None, None
-    out = []
-
-    def summary():
-        rows = []
-        if rules is None:
-            return rows
-        chunk, component = current
-        for copy in in_chunk["copies"]:
-            rows.append(dict(out="copy", chunk=chunk, component=component, movie_id=copy,
-                             status_after=rules.status.get(copy)))
-        for rental in in_chunk["opened"]:
-            rate, at = rules.opened[rental]
-            rows.append(dict(out="rental", chunk=chunk, component=component, rental_id=rental, opened=True,
-                             paid=False, feed_rate_id=rate, feed_issued_at=at))
-        for rental in in_chunk["paid"]:
-            rows.append(dict(out="rental", chunk=chunk, component=component, rental_id=rental, opened=False,
-                             paid=True))
-        return rows
-
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            key = (r.chunk, r.component)
-            if key != current:
-                out.extend(summary())
-                rules, current = TillRules(), key
-                in_chunk = {"copies": set(), "opened": set(), "paid": set()}
-            if r.row == "in_copy":
-                rules.status[r.movie_id] = None if pd.isna(r.status0) else r.status0
-                continue
-            if r.row == "in_rental":
-                if r.in_rentals:
-                    rules.opened[r.rental_id] = (None if pd.isna(r.rental_rate_id) else int(r.rental_rate_id),
-                                                 None if pd.isna(r.scanned_at) else r.scanned_at)
-                if r.in_payments:
-                    rules.paid.add(r.rental_id)
-                continue
-            v = rules.decide(r.seq, r.movie_id, r.rental_id, r.kind, r.scanned_at,
-                             None if pd.isna(r.rental_rate_id) else int(r.rental_rate_id),
-                             None if pd.isna(r.status0) else r.status0, bool(r.in_rentals), bool(r.in_payments))
-            if v[4]:
-                in_chunk["copies"].add(r.movie_id)
-                (in_chunk["opened"] if r.kind == "checkout" else in_chunk["paid"]).add(r.rental_id)
-            out.append(dict(zip(CHUNK_COLUMNS[:9], v), out="verdict", chunk=r.chunk, component=r.component))
-        if len(out) > 10000:
-            yield _chunk_frame(out)
-            out = []
-    out.extend(summary())
-    yield _chunk_frame(out)
-
-
-def _chunk_frame(rows: list[dict]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=CHUNK_COLUMNS)
-    for c in ("seq", "movie_id", "rental_id", "feed_rate_id", "component"):
-        frame[c] = nullable_ints(frame[c])
-    frame["chunk"] = frame["chunk"].astype("int32")
-    for c in ("kind", "reason", "status_after", "out"):
-        frame[c] = nullable_text(frame[c])
-    for c in ("accepted", "opened", "paid"):
-        frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
-    frame["feed_issued_at"] = pd.to_datetime(frame["feed_issued_at"])
-    return frame
-
-
-def replay_hot_components(hot: DataFrame, chunk_scans: int = CHUNK_SCANS, max_rounds: int | None = None) -> DataFrame:
-    """Replay very large components in parallel chunks, iterated to the sequential result.
-
-    The component's scans are range-partitioned on ``(component, seq)`` into
-    chunks of about ``chunk_scans``.  Every round replays all chunks at once;
-    a chunk starts from the summaries its earlier chunks left in the previous
-    round (each copy's last status, the rentals opened with their rate and
-    time, the rentals paid), joined on the copy or rental id -- never a window
-    over the hot component.  When a round leaves every summary unchanged, each
-    chunk started from exactly the state the sequential replay would reach,
-    so the verdicts are the sequential ones.  The first chunk is exact after
-    one round and each round fixes at least one more, so this ends after at
-    most as many rounds as chunks; in practice a copy's status resynchronises
-    within a few scans and two or three rounds suffice.
+    return (scans.withColumn("kind", kind_label("kind"))
+            .join(copies, "movie_id", "left").join(in_rentals, "rental_id", "left").join(in_payments, "rental_id", "left")
+            .withColumns({"in_rentals": F.coalesce("in_rentals", F.lit(False)),
+                          "in_payments": F.coalesce("in_payments", F.lit(False)),
+                          "opened_rate": F.lit(None).cast("long"), "opened_at": F.lit(None).cast("timestamp_ntz")}))
+
+
+def with_events(scans: DataFrame, rentals: DataFrame) -> DataFrame:
+    """``scans`` knowing when their rental was ``opened`` (``seq, rate, at``) and ``paid`` (``seq``) by accepted scans."""
+    opened, paid = F.col("opened.seq") < F.col("seq"), F.col("paid") < F.col("seq")
+    return scans.join(rentals, "rental_id", "left").withColumns({
+        "in_rentals": F.col("in_rentals") | F.coalesce(opened, F.lit(False)),
+        "in_payments": F.col("in_payments") | F.coalesce(paid, F.lit(False)),
+        "opened_rate": F.coalesce("opened_rate", F.when(opened, F.col("opened.rate"))),
+        "opened_at": F.coalesce("opened_at", F.when(opened, F.col("opened.at")))}).drop("opened", "paid")
+
+
+def rental_events(verdicts: DataFrame) -> DataFrame:
+    """Per rental of accepted scans, the first checkout and the first return."""
+    checkout = F.col("kind") == "checkout"
+    opening = F.struct("seq", F.col("feed_rate_id").alias("rate"), F.col("feed_issued_at").alias("at"))
+    return verdicts.filter("accepted").groupBy("rental_id").agg(
+        F.min(F.when(checkout, opening)).alias("opened"), F.min(F.when(~checkout, F.col("seq"))).alias("paid"))
+
+
+def copy_status(verdicts: DataFrame, *keys: str) -> DataFrame:
+    """Status that the last accepted scan of each copy left, as ``status``; NULL if none was accepted."""
+    last = F.max(F.when(F.col("accepted"), F.struct("seq", "status_after")))
+    return verdicts.groupBy("movie_id", *keys).agg(last.getField("status_after").alias("status"))
+
+
+def replay_scans(scans: DataFrame, chunk_scans: int = CHUNK_SCANS) -> DataFrame:
+    """One verdict per scan: accepted, reason, and the copy's status after it.
+
+    ``scans`` holds each ``seq`` once, with the columns that ``stored_facts`` adds.
     """
-    spark = hot.sparkSession
-    chunks = max(1, -(-hot.count() // chunk_scans))
-    chunked = cut_lineage(hot.repartitionByRange(chunks, "component", "seq")
+    scans = cut_lineage(scans.select(*SCAN_COLUMNS))
+    chunked = cut_lineage(scans.repartitionByRange(scans.count() // chunk_scans + 1, "movie_id", "seq")
                           .withColumn("chunk", F.spark_partition_id()))
-    copies = chunked.select("component", "chunk", "movie_id").distinct()
-    rentals = chunked.select("component", "chunk", "rental_id").distinct()
-    empty = spark.createDataFrame([], CHUNK_SCHEMA)
-    summaries, result = empty, None
-    for _ in range(max_rounds or chunks + 1):
-        copy_sum = summaries.filter(F.col("out") == "copy").select(
-            "component", F.col("chunk").alias("from_chunk"), "movie_id", "status_after")
-        in_copy = (copies.join(copy_sum, ["component", "movie_id"])
-                   .filter(F.col("from_chunk") < F.col("chunk"))
-                   .groupBy("component", "chunk", "movie_id")
-                   .agg(F.max(F.struct("from_chunk", "status_after")).getField("status_after").alias("status0")))
-        rent_sum = summaries.filter(F.col("out") == "rental").select(
-            "component", F.col("chunk").alias("from_chunk"), "rental_id", "opened", "paid", "feed_rate_id",
-            "feed_issued_at")
-        in_rental = (rentals.join(rent_sum, ["component", "rental_id"])
-                     .filter(F.col("from_chunk") < F.col("chunk"))
-                     .groupBy("component", "chunk", "rental_id")
-                     .agg(F.max("opened").alias("in_rentals"), F.max("paid").alias("in_payments"),
-                          F.max(F.when(F.col("opened"), F.struct("feed_rate_id", "feed_issued_at"))).alias("o")))
-        none = {"long": F.lit(None).cast("long"), "string": F.lit(None).cast("string"),
-                "ts": F.lit(None).cast("timestamp_ntz")}
-        scan_rows = chunked.select(*SCAN_COLUMNS, "chunk", F.lit("scan").alias("row"), F.lit(1).alias("order"))
-        copy_rows = in_copy.select(
-            "component", none["long"].alias("seq"), "movie_id", none["long"].alias("rental_id"),
-            none["string"].alias("kind"), none["ts"].alias("scanned_at"), none["long"].alias("rental_rate_id"),
-            "status0", F.lit(False).alias("in_rentals"), F.lit(False).alias("in_payments"), "chunk",
-            F.lit("in_copy").alias("row"), F.lit(0).alias("order"))
-        rental_rows = in_rental.select(
-            "component", none["long"].alias("seq"), none["long"].alias("movie_id"), "rental_id",
-            none["string"].alias("kind"), F.col("o.feed_issued_at").alias("scanned_at"),
-            F.col("o.feed_rate_id").alias("rental_rate_id"), none["string"].alias("status0"),
-            F.coalesce("in_rentals", F.lit(False)).alias("in_rentals"),
-            F.coalesce("in_payments", F.lit(False)).alias("in_payments"), "chunk",
-            F.lit("in_rental").alias("row"), F.lit(0).alias("order"))
-        rows = scan_rows.unionByName(copy_rows).unionByName(rental_rows)
-        replayed = cut_lineage(rows.repartition("chunk").sortWithinPartitions("chunk", "component", "order", "seq")
-                               .drop("order").mapInPandas(_chunk_partition, CHUNK_SCHEMA))
-        new = replayed.filter(F.col("out") != "verdict")
-        settled = result is not None and not new.exceptAll(summaries).take(1) and \
-            not summaries.exceptAll(new).take(1)
-        summaries, result = new, replayed
-        if settled:
-            break
-    return result.filter(F.col("out") == "verdict").select(*[c.split()[0] for c in VERDICT_SCHEMA.split(", ")])
+
+    def replayed(rows: DataFrame) -> DataFrame:
+        return cut_lineage(rows.select("chunk", *SCAN_COLUMNS).repartition("chunk").sortWithinPartitions("chunk", "seq")
+                           .mapInArrow(_replay_chunks, VERDICT_SCHEMA + ", chunk int"))
+
+    def across_chunks(key: str) -> DataFrame:
+        found = chunked.groupBy(key).agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
+        return cut_lineage(found.filter("low < high").select(key))
+
+    rentals, copies = across_chunks("rental_id"), across_chunks("movie_id")
+    verdicts = replayed(chunked)
+    if rentals.isEmpty() and copies.isEmpty():
+        return verdicts.drop("chunk")
+    places = chunked.join(rentals, "rental_id", "left_semi").select("rental_id", "chunk").distinct()
+    before = Window.partitionBy("movie_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    known = None
+    while True:
+        events = cut_lineage(rental_events(verdicts.join(rentals, "rental_id", "left_semi")))
+        # One row per copy and chunk, so the window is over few rows even for a copy scanned very often.
+        starts = cut_lineage(copy_status(verdicts.join(copies, "movie_id", "left_semi"), "chunk")
+                             .select("movie_id", "chunk", F.last("status", ignorenulls=True).over(before).alias("start"))
+                             .filter("start IS NOT NULL"))
+        known = known or (events.limit(0), starts.limit(0))
+        moved = [new.exceptAll(old).unionByName(old.exceptAll(new)) for new, old in zip((events, starts), known, strict=True)]
+        changed = cut_lineage(moved[0].join(places, "rental_id").select("chunk").union(moved[1].select("chunk")).distinct())
+        if changed.isEmpty():
+            return verdicts.drop("chunk")
+        known = (events, starts)
+        again = (with_events(chunked.join(changed, "chunk", "left_semi"), events).join(starts, ["movie_id", "chunk"], "left")
+                 .withColumn("status0", F.coalesce("start", "status0")))
+        verdicts = cut_lineage(verdicts.join(changed, "chunk", "left_anti").unionByName(replayed(again)))
+
+
+def replay_till_feed(store, chunk_scans: int = CHUNK_SCANS) -> DataFrame:
+    """Verdicts of the store's whole till feed."""
+    return replay_scans(stored_facts(store.till_once, store), chunk_scans)
 
 
 def bill_returns(verdicts: DataFrame, store) -> DataFrame:

@@ -69,18 +69,38 @@ def test_replay_law_returned_between_checkouts(spark, odd):
         last[copy] = r.kind
 
 
-@pytest.mark.parametrize("hot, chunk", [(10, 7), (0, 500)])
-def test_chunked_replay_of_large_components_is_exact(spark, odd, hot, chunk):
-    """Tiny thresholds send components through the parallel chunked replay; it must equal the sequential walk."""
+@pytest.mark.parametrize("chunk", [7, 500])
+def test_replay_does_not_depend_on_the_chunks(spark, odd, chunk):
+    """Small chunks cut copies and rentals apart; the verdicts must equal the sequential walk."""
     from reelstore.operators.replay import replay_till_feed
     from reelstore.sources.store import Store
 
     expected = brute.replay(odd)
     got = {r.seq: (r.kind, r.accepted, r.reason, r.movie_id, r.status_after)
-           for r in replay_till_feed(Store(spark, odd), hot, chunk).collect()}
+           for r in replay_till_feed(Store(spark, odd), chunk).collect()}
     assert got == expected
 
 
+def test_replay_of_rentals_scanned_on_many_copies(spark, tmp_path):
+    """Made-up scans that move rentals between a few copies at random, against the same rules applied one by one."""
+    import random
+
+    from builders import write_store
+    from reelstore.operators.replay import TillRules, replay_till_feed
+    from reelstore.sources.store import Store
+
+    rng, at = random.Random(4), dt.datetime(2023, 1, 5)
+    kinds = ["checkout", "returned", "lost", "damaged"]
+    events = [(seq, at + dt.timedelta(minutes=seq) if rng.random() < 0.95 else None, at, rng.choices(kinds, [5, 4, 0.3, 0.2])[0],
+               rng.choice([1, 1, 1, *range(2, 9), 99]), rng.randrange(400), seq + 7, 1, 1, None) for seq in range(900)]
+    movies = [(i, "Title", 2000, rng.choice(["in stock", "Rented", "lost"])) for i in range(1, 9)]
+    root = write_store(spark, str(tmp_path), till_events=events, movies=movies, rentals=[(5, 1, 1, 1, at)], payments=[(5, None, 1, at, "returned")])
+    rules, status = TillRules(), {i: s.lower() for i, _, _, s in movies}
+    expected = {e[0]: rules.decide(e[0], e[4], e[5], e[3], e[1], e[6], status.get(e[4]), e[5] == 5, e[5] == 5, None, None) for e in events}
+    assert {r.seq: tuple(r) for r in replay_till_feed(Store(spark, root), 60).collect()} == expected
+    assert {v[5] for v in expected.values()} >= {None, "unavailable", "duplicate_rental", "unknown_rental", "already_paid"}
+
+
 @pytest.mark.parametrize("hot, chunk", [(1, 2), (0, 100)])
 def test_chunked_change_merge_is_exact(spark, odd, hot, chunk):
     """Tiny thresholds send key groups through the parallel chunked merge; output must not change."""
