@@ -2,21 +2,21 @@
 
 Each ``Rental`` or ``Payment`` change is applied in ``seq`` order against the
 table as it stands: an insert of a present key, an update or delete of a
-missing key, or an update onto another present key is refused.  Deleting a
-rental also deletes the payments of its rental id (the declared cascade).
-
-Changes interact only through keys: a change reads and writes the keys of its
-old and new images, and a rental delete reaches the payment key with the same
-id.  So the feed splits into independent groups -- the connected components of
-the keys linked by key-changing updates (normally one key each) -- and every
-group is merged in order by one pass of ``mapInPandas`` over partitions sorted
-by component and ``seq`` (state is reset at each new component).
-The walk yields, per change, whether it applied and the rental as it stood just
+missing key, an update onto another present key, or a new image without a key is
+refused.  Deleting a rental also deletes the payments of its rental id (the
+declared cascade).
+
+The changes are range-partitioned on ``seq`` into chunks of about
+``CHUNK_CHANGES``, and all chunks are merged at once, each from the state in which
+the earlier ones left its keys.  That state is found by iteration: the first chunk
+is right after one round and every further round makes at least one more right.
+An image rarely depends on the one before it, so few rounds are needed, and a feed
+of one chunk takes one.
+
+The merge yields, per change, whether it applied and the rental as it stood just
 before it (needed by the audit of payment changes), and, per touched key, its
 final image.  Only stored rows of keys the feed touches are read past the scan
-(a semi join on the feed's keys).  A group with more than
-``HOT_COMPONENT_CHANGES`` changes is merged in parallel chunks instead of one
-task (``merge_hot_components``).
+(a semi join on the feed's keys).
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstore.functions.text import lower_label
-from reelstore.operators.graph import connected_components
 from reelstore.session import cut_lineage, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 RENTAL_FIELDS = ["rental_rate_id", "customer_id", "employee_id", "date_issued"]
 PAYMENT_FIELDS = ["coupon_id", "employee_id", "date_returned", "status"]
+IMAGE_FIELDS = [*RENTAL_FIELDS, "coupon_id", "date_returned", "status"]
 
 # One schema for everything the merge emits: ``out`` is verdict, rental or payment.
 MERGE_SCHEMA = ("out string, seq long, tbl string, action string, applied boolean, reason string, "
@@ -42,8 +42,6 @@ CHUNKED_SCHEMA = MERGE_SCHEMA + ", chunk int"
 MERGE_COLUMNS = [c.split()[0] for c in MERGE_SCHEMA.split(", ")]
 _COLUMNS = [c.split()[0] for c in CHUNKED_SCHEMA.split(", ")]
 
-# Components with more changes than this are merged in chunks (see ``merge_hot_components``).
-HOT_COMPONENT_CHANGES = 1_000_000
 CHUNK_CHANGES = 250_000
 
 
@@ -67,15 +65,13 @@ def _v(x):
 
 
 class ChangeMerge:
-    """The rentals and payments keys of one component, and the rule that applies one change."""
+    """The rentals and payments that one chunk's changes name, and the rule that applies one change."""
 
     def __init__(self):
         self.rentals: dict = {}
         self.payments: dict = {}
         self.touched_r: set = set()
         self.touched_p: set = set()
-        # Rows stored under a NULL key: SQL never matches them again, so they only reach the output.
-        self.keyless: list = []
 
     def base(self, r) -> None:
         if r.row == "base_rental":
@@ -94,26 +90,24 @@ class ChangeMerge:
         as_of = self.rentals.get(int(look)) if r.tbl == "payment" and look is not None else None
         reason = None
         if r.action == "insert":
-            if new is not None and new in table:
+            if new is None:
+                reason = "no_key"
+            elif new in table:
                 reason = "key_exists"
-            elif new is None:
-                self.keyless.append((r.tbl, image))
             else:
                 table[new] = image
                 touched.add(new)
         elif r.action == "update":
             if old is None or old not in table:
                 reason = "no_such_row"
-            elif new != old and new is not None and new in table:
+            elif new is None:
+                reason = "no_key"
+            elif new != old and new in table:
                 reason = "key_exists"
             else:
                 del table[old]
-                touched.add(old)
-                if new is None:
-                    self.keyless.append((r.tbl, image))
-                else:
-                    table[new] = image
-                    touched.add(new)
+                table[new] = image
+                touched.update((old, new))
         elif r.action == "delete":
             if old is None or old not in table:
                 reason = "no_such_row"
@@ -140,9 +134,6 @@ class ChangeMerge:
             if self.payments.get(key):
                 row.update(zip(PAYMENT_FIELDS, self.payments[key]))
             out.append(row)
-        for tbl, img in self.keyless:
-            fields = RENTAL_FIELDS if tbl == "rental" else PAYMENT_FIELDS
-            out.append(dict(out=tbl, key=None, present=True, **dict(zip(fields, img))))
         return out
 
 
@@ -160,23 +151,22 @@ def merge_frame(out: list[dict]) -> pd.DataFrame:
 
 
 def _merge_partition(batches):
-    """Rows of whole groups sorted by (chunk, component, base rows first, seq), streamed batch by batch."""
-    merge, current, started = ChangeMerge(), None, False
+    """Rows sorted by chunk, stored rows first, then ``seq``, streamed batch by batch."""
+    merge, current = None, None
     for pdf in batches:
         out = []
         for r in pdf.itertuples(index=False):
-            group = (r.chunk, r.component)
-            if not started or group != current:
-                if started:
-                    out.extend(dict(row, chunk=current[0]) for row in merge.finish())
-                merge, current, started = ChangeMerge(), group, True
+            if r.chunk != current:
+                if merge:
+                    out.extend(dict(row, chunk=current) for row in merge.finish())
+                merge, current = ChangeMerge(), r.chunk
             if r.row == "change":
                 out.append(dict(merge.apply(r), chunk=r.chunk))
             else:
                 merge.base(r)
         yield merge_frame(out)
-    if started:
-        yield merge_frame([dict(row, chunk=current[0]) for row in merge.finish()])
+    if merge:
+        yield merge_frame([dict(row, chunk=current) for row in merge.finish()])
 
 
 def table_changes(row_changes: DataFrame) -> DataFrame:
@@ -211,94 +201,46 @@ def _base_rows(rentals: DataFrame, payments: DataFrame, keys: DataFrame) -> Data
 
 
 def merge_changes(changes: DataFrame, rentals: DataFrame, payments: DataFrame,
-                  hot_changes: int = HOT_COMPONENT_CHANGES, chunk_changes: int = CHUNK_CHANGES) -> DataFrame:
+                  chunk_changes: int = CHUNK_CHANGES) -> DataFrame:
     """Run the ordered merge of ``table_changes`` output against the stored rentals and payments.
 
-    ``rentals`` and ``payments`` may hold exact repeats; only rows of keys the
-    feed touches are read past the scan (a semi join on the feed's keys).
+    ``changes`` and both tables may hold exact repeats.
     """
-    keys = changes.select(F.coalesce("old_key", "new_key").alias("src"), F.coalesce("new_key", "old_key").alias("dst"))
-    parts = connected_components(keys).withColumnRenamed("node", "k")
     is_r = F.col("tbl") == "rental"
     img = F.when(F.col("action") == "delete", F.col("old_rental")).otherwise(F.col("new_rental"))
     pimg = F.when(F.col("action") == "delete", F.col("old_payment")).otherwise(F.col("new_payment"))
-    change_rows = changes.select(
+    rows = cut_lineage(changes.dropDuplicates(["seq"]).select(
         F.lit("change").alias("row"), "seq", "tbl", "action", "old_key", "new_key",
         *[F.when(is_r, img.getField(f)).alias(f"r_{f}") for f in RENTAL_FIELDS],
-        *[F.when(~is_r, pimg.getField(f)).alias(f"p_{f}") for f in PAYMENT_FIELDS],
-        F.coalesce("old_key", "new_key").alias("k"))
-    # Changes without any key form one group of their own (NULL component).
-    rows = change_rows.unionByName(_base_rows(rentals, payments, parts.select("k"))).join(parts, "k", "left")
-    sizes = rows.filter(F.col("row") == "change").groupBy("component").agg(F.count(F.lit(1)).alias("changes"))
-    tagged = cut_lineage(rows.join(sizes, "component", "left").drop("k"))
-    hot = F.coalesce(F.col("changes"), F.lit(0)) > hot_changes
-    ordinary = tagged.filter(~hot).drop("changes").withColumn("chunk", F.lit(0))
-    merged = (ordinary.withColumn("is_change", F.col("row") == "change")
-              .repartition("component").sortWithinPartitions("component", "is_change", "seq")
-              .drop("is_change").mapInPandas(_merge_partition, CHUNKED_SCHEMA).drop("chunk"))
-    large = tagged.filter(hot).drop("changes")
-    if large.take(1):
-        merged = merged.unionByName(merge_hot_components(large, chunk_changes))
-    return merged
-
-
-def merge_hot_components(rows: DataFrame, chunk_changes: int = CHUNK_CHANGES) -> DataFrame:
-    """Merge very large components in parallel chunks, iterated to the sequential result.
-
-    The changes are range-partitioned on ``(component, seq)`` into chunks.
-    Each round merges every chunk at once, starting from the state of its keys
-    that the earlier chunks left in the previous round (the latest chunk's
-    final image or absence of each key), or from the stored rows when no
-    earlier chunk touched the key.  A round that leaves every chunk's final
-    images unchanged is the sequential merge; the first chunk is exact after
-    one round and each round fixes at least one more.
-    """
-    spark = rows.sparkSession
-    changes = rows.filter(F.col("row") == "change")
-    base = rows.filter(F.col("row") != "change")
-    chunks = max(1, -(-changes.count() // chunk_changes))
-    chunked = cut_lineage(changes.repartitionByRange(chunks, "component", "seq")
-                          .withColumn("chunk", F.spark_partition_id()))
-    chunk_keys = (chunked.select("component", "chunk", F.explode(F.array("old_key", "new_key")).alias("new_key"))
+        *[F.when(~is_r, pimg.getField(f)).alias(f"p_{f}") for f in PAYMENT_FIELDS]))
+    chunks = rows.count() // chunk_changes + 1
+    chunked = cut_lineage(rows.repartitionByRange(chunks, "seq").withColumn("chunk", F.spark_partition_id()))
+    chunk_keys = (chunked.select("chunk", F.explode(F.array("old_key", "new_key")).alias("new_key"))
                   .filter(F.col("new_key").isNotNull()).distinct())
+    base = cut_lineage(_base_rows(rentals, payments, chunk_keys.select(F.col("new_key").alias("k")).distinct()).drop("k"))
     table_of = F.when(F.col("row") == "base_rental", F.lit("rental")).otherwise(F.lit("payment"))
-    summaries, result = spark.createDataFrame([], CHUNKED_SCHEMA), None
-    for _ in range(chunks + 1):
-        latest = (summaries.filter(F.col("out").isin("rental", "payment") & F.col("key").isNotNull())
-                  .select(F.col("out").alias("table"), F.col("key").alias("new_key"),
-                          F.col("chunk").alias("from_chunk"), "present", *RENTAL_FIELDS, "coupon_id",
-                          "date_returned", "status"))
-        # For each chunk and key, the newest state an earlier chunk left, if any.
-        carried = (chunk_keys.join(latest, "new_key").filter(F.col("from_chunk") < F.col("chunk"))
-                   .groupBy("component", "chunk", "table", "new_key")
-                   .agg(F.max(F.struct("from_chunk", "present", *RENTAL_FIELDS, "coupon_id", "date_returned",
-                                       "status")).alias("s")))
-        carried_rows = carried.filter("s.present").select(
-            F.when(F.col("table") == "rental", F.lit("base_rental")).otherwise(F.lit("base_payment")).alias("row"),
-            F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("tbl"),
-            F.lit(None).cast("string").alias("action"), F.lit(None).cast("long").alias("old_key"), "new_key",
-            *[F.when(F.col("table") == "rental", F.col(f"s.{f}")).alias(f"r_{f}") for f in RENTAL_FIELDS],
-            *[F.when(F.col("table") == "payment", F.col(f"s.{f}")).alias(f"p_{f}")
-              for f in ("coupon_id", "employee_id", "date_returned", "status")],
-            "component", "chunk")
-        stored = (base.withColumn("table", table_of)
-                  .join(chunk_keys, ["component", "new_key"])
-                  .join(carried.select("component", "chunk", "table", "new_key"),
-                        ["component", "chunk", "table", "new_key"], "left_anti")
-                  .drop("table"))
-        batch = chunked.unionByName(carried_rows).unionByName(stored.select(*chunked.columns))
-        merged = cut_lineage(batch.withColumn("is_change", F.col("row") == "change")
-                             .repartition("chunk").sortWithinPartitions("chunk", "component", "is_change", "seq")
+    left, merged = None, None
+    for _ in range(chunks):
+        start = base.join(chunk_keys, "new_key")
+        if left is not None:
+            # For each chunk and key, the newest state an earlier chunk left, if any.
+            latest = left.select(F.col("out").alias("table"), F.col("key").alias("new_key"),
+                                 F.struct(F.col("chunk").alias("from_chunk"), "present", *IMAGE_FIELDS).alias("s"))
+            carried = (chunk_keys.join(latest, "new_key").filter(F.col("s.from_chunk") < F.col("chunk"))
+                       .groupBy("chunk", "table", "new_key").agg(F.max("s").alias("s")))
+            is_rental = F.col("table") == "rental"
+            start = (start.withColumn("table", table_of).join(carried, ["chunk", "table", "new_key"], "left_anti").drop("table")
+                     .unionByName(carried.filter("s.present").select(
+                         F.when(is_rental, F.lit("base_rental")).otherwise(F.lit("base_payment")).alias("row"), "new_key", "chunk",
+                         *[F.when(is_rental, F.col(f"s.{f}")).alias(f"r_{f}") for f in RENTAL_FIELDS],
+                         *[F.when(~is_rental, F.col(f"s.{f}")).alias(f"p_{f}") for f in PAYMENT_FIELDS]), allowMissingColumns=True))
+        merged = cut_lineage(chunked.unionByName(start.select(*chunked.columns)).withColumn("is_change", F.col("row") == "change")
+                             .repartition("chunk").sortWithinPartitions("chunk", "is_change", "seq")
                              .drop("is_change").mapInPandas(_merge_partition, CHUNKED_SCHEMA))
         new = merged.filter(F.col("out") != "verdict")
-        settled = result is not None and not new.exceptAll(summaries).take(1) and \
-            not summaries.exceptAll(new).take(1)
-        summaries, result = new, merged
-        if settled:
+        if left is not None and new.exceptAll(left).isEmpty() and left.exceptAll(new).isEmpty():
             break
-    verdicts = result.filter(F.col("out") == "verdict")
-    finals = (result.filter((F.col("out") != "verdict") & F.col("key").isNotNull())
-              .groupBy("out", "key").agg(F.max(F.struct("chunk", *MERGE_COLUMNS)).alias("f"))
-              .select(*[F.col(f"f.{c}").alias(c) for c in MERGE_COLUMNS]))
-    keyless = result.filter((F.col("out") != "verdict") & F.col("key").isNull())
-    return verdicts.select(*MERGE_COLUMNS).unionByName(finals).unionByName(keyless.select(*MERGE_COLUMNS))
+        left = new
+    finals = (merged.filter(F.col("out") != "verdict").groupBy("out", "key")
+              .agg(F.max(F.struct("chunk", *MERGE_COLUMNS)).alias("f")).select("f.*"))
+    return merged.filter(F.col("out") == "verdict").select(*MERGE_COLUMNS).unionByName(finals.select(*MERGE_COLUMNS))

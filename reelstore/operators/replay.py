@@ -189,9 +189,12 @@ def replay_till_feed(store, chunk_scans: int = CHUNK_SCANS) -> DataFrame:
     return replay_scans(stored_facts(store.till_once, store), chunk_scans)
 
 
-def bill_returns(verdicts: DataFrame, store) -> DataFrame:
-    """Accepted returns and losses of a replay, priced from the rental's rate and issue time."""
-    scans = store.till_once.select("seq", "scanned_at", "coupon_id")
+def bill_returns(verdicts: DataFrame, store, scans: DataFrame | None = None) -> DataFrame:
+    """Accepted returns and losses of a replay, priced from the rental's rate and issue time.
+
+    ``scans`` are those the verdicts are about (default: the store's till feed).
+    """
+    scans = (scans or store.till_once).select("seq", "scanned_at", "coupon_id")
     rentals = (matching(store.rentals, verdicts, "rental_id").dropDuplicates(["rental_id"])
                .select("rental_id", F.col("rental_rate_id").alias("stored_rate_id"),
                        F.col("date_issued").alias("stored_issued_at")))

@@ -40,10 +40,13 @@ def merged_feed(store: Store) -> DataFrame:
     return cut_lineage(merge_changes(table_changes(store.row_changes), store.rentals, store.payments))
 
 
-def audit_rows(store: Store, merged: DataFrame | None = None) -> DataFrame:
-    """Audit rows for every update and delete of a rental or payment, as the store's triggers log them."""
-    merged = merged if merged is not None else merged_feed(store)
-    changes = table_changes(store.row_changes).filter(F.col("action").isin("update", "delete"))
+def audit_rows(store: Store, merged: DataFrame | None = None, row_changes: DataFrame | None = None) -> DataFrame:
+    """Audit rows for every update and delete of a rental or payment, as the store's triggers log them.
+
+    ``merged`` is the ordered merge of ``row_changes`` (default: the store's feed).
+    """
+    merged = merged or merged_feed(store)
+    changes = table_changes(row_changes or store.row_changes).filter(F.col("action").isin("update", "delete"))
     as_of = merged.filter(F.col("out") == "verdict").select(
         "seq", F.col("rental_rate_id").alias("asof_rate"), F.col("customer_id").alias("asof_customer"))
     rates = store.rental_rates.select(F.col("rental_rate_id").alias("rate_key"), F.col("movie_id"))

@@ -1,9 +1,7 @@
 """Structured Streaming versions of the till replay, billing, audit and registration jobs.
 
-Every job reads a landing folder of feed files (``readStream.parquet``), keeps
-its state in the checkpoint folder it is given, and writes an exactly-once
-sink: Parquet file sinks for appended rows, and ``foreachBatch`` writes keyed
-by batch id where a job must rewrite a result.  ``run_until_caught_up`` drives
-any of them with an ``availableNow`` trigger, which also resumes a stopped job
-from its checkpoint without repeating committed batches.
+Every job reads a landing folder of feed files and runs the rules of its batch
+counterpart on each micro-batch (see :mod:`reelstore.streaming.batches`).
+``run_until_caught_up`` drives any of them over what has arrived so far; a stopped
+job goes on from its checkpoint without repeating committed batches.
 """

@@ -1,124 +1,51 @@
 """The store database's change feed as it arrives: the audit trail.
 
-Audit rows of payment changes name the customer and copy of the payment's
-rental *as it stood then*, after every earlier rental change in the feed.  The
-stream keeps, per rental id, the rental's current rate and customer in Spark's
-state store (``applyInPandasWithState`` keyed by rental id), seeded from the
-rentals table by a stream-static join.  Changes reach their key's state in
-``seq`` order; a key-changing rental update is split into a removal under the
-old id and an image under the new one.  Rows go to an append-only Parquet sink,
-so a restart from the checkpoint neither loses nor repeats a row.
+Audit rows of payment changes name the customer and copy of the payment's rental
+*as it stood then*, after every earlier rental change in the feed.  A rental's
+change may move it to another id, and is refused if that id is taken.  So every
+micro-batch runs the ordered merge of the batch job
+(:func:`reelstore.operators.changes.merge_changes`) against the rentals it names as
+earlier micro-batches left them (see :mod:`reelstore.streaming.batches`).
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from reelstore.operators.changes import table_changes
-from reelstore.session import ship_with_tasks
-from reelstore.sources.store import Store
-
-ship_with_tasks(__name__)
-
-RENTAL_STATE = "present boolean, rate long, customer long, last_seq long"
-AUDIT_OUT = ("seq long, table_name string, action_type string, action_date timestamp_ntz, "
-             "date_of_operation timestamp_ntz, employee_id long, customer_id long, rate_key long")
-
-
-def _num(v):
-    return None if v is None or pd.isna(v) else int(v)
-
-
-KEYED_COLUMNS = ["seq", "part", "tbl", "action", "changed_at", "moved", "img_rate", "img_customer", "img_employee",
-                 "img_date", "base_present", "base_rate", "base_customer"]
-AUDIT_COLUMNS = [c.split()[0] for c in AUDIT_OUT.split(", ")]
-
+from pyspark.sql.streaming import DataStreamWriter
 
-def _rental_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one micro-batch of a rental id's changes in ``seq`` order; emit the audit rows they log."""
-    rows = []
-    for pdf in batches:
-        rows.extend(zip(*(pdf[c].tolist() for c in KEYED_COLUMNS)))
-    rows.sort(key=lambda r: (r[0], r[1]))
-    if state.exists:
-        present, rate, customer, last_seq = state.get
-    else:
-        first = rows[0]
-        present, rate, customer, last_seq = bool(first[10]), _num(first[11]), _num(first[12]), -1
-    out = []
-    for seq, part, tbl, action, changed_at, moved, img_rate, img_customer, img_employee, img_date, *_ in rows:
-        if seq <= last_seq:
-            continue
-        if tbl == "rental":
-            if part == "remove" or action == "delete":
-                present = False
-            elif action == "insert":
-                if not present:
-                    present, rate, customer = True, _num(img_rate), _num(img_customer)
-            elif present or moved:
-                present, rate, customer = True, _num(img_rate), _num(img_customer)
-            if action in ("update", "delete") and part != "remove":
-                out.append((seq, "Rental", action, changed_at, _time(img_date), _num(img_employee),
-                            _num(img_customer), _num(img_rate)))
-        elif action in ("update", "delete"):
-            out.append((seq, "Payment", action, changed_at, _time(img_date), _num(img_employee),
-                        customer if present else None, rate if present else None))
-    if rows:
-        last_seq = max(last_seq, max(int(r[0]) for r in rows))
-    state.update((present, rate, customer, last_seq))
-    if not out:
-        return
-    columns = list(zip(*out))
-    frame = pd.DataFrame({name: pd.Series(list(values), dtype=object) for name, values in zip(AUDIT_COLUMNS, columns)})
-    for c in ("action_date", "date_of_operation"):
-        frame[c] = pd.to_datetime(frame[c])
-    yield frame
+from reelstore.operators.changes import RENTAL_FIELDS, merge_changes, table_changes
+from reelstore.plans.feeds import audit_rows
+from reelstore.session import cut_lineage
+from reelstore.sources.store import Store, matching
+from reelstore.streaming.batches import earlier_batches, start_batches, write_batch
 
+AUDIT_COLUMNS = ["seq", "table_name", "action_type", "action_date", "date_of_operation", "employee_id", "customer_id", "movie_id"]
 
-def _time(v):
-    return None if v is None or v is pd.NaT or (isinstance(v, float) and v != v) else v
 
+def current_rentals(store: Store, changes: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The rentals that ``changes`` name, as the rentals left by ``earlier`` micro-batches replace those of the store."""
+    named = changes.select(F.explode(F.array("old_key", "new_key")).alias("rental_id"))
+    rentals = matching(store.rentals, named, "rental_id").select("rental_id", *RENTAL_FIELDS)
+    if earlier is None:
+        return rentals
+    left = (matching(earlier.withColumnRenamed("key", "rental_id"), named, "rental_id").groupBy("rental_id")
+            .agg(F.max(F.struct("batch_id", "present", *RENTAL_FIELDS)).alias("left")).select("rental_id", "left.*"))
+    return (rentals.join(left, "rental_id", "left_anti")
+            .unionByName(left.filter("present").select("rental_id", *RENTAL_FIELDS)))
 
-def keyed_changes(changes: DataFrame, store: Store) -> DataFrame:
-    """Rental and payment changes keyed by the rental id whose state they read or write."""
-    ch = table_changes(changes)
-    is_r = F.col("tbl") == "rental"
-    upd = F.col("action") == "update"
-    rimg = F.when(upd | (F.col("action") == "insert"), F.col("new_rental")).otherwise(F.col("old_rental"))
-    pimg = F.when(upd, F.col("new_payment")).otherwise(F.col("old_payment"))
-    moved = is_r & upd & (F.col("old_key") != F.col("new_key"))
-    parts = F.when(moved, F.array(F.lit("remove"), F.lit("set"))).otherwise(F.array(F.lit("set")))
-    rows = ch.select("*", F.explode(parts).alias("part"), F.coalesce(moved, F.lit(False)).alias("moved")).select(
-        "seq", "tbl", "action", "changed_at", "part", "moved",
-        F.when(F.col("part") == "remove", F.col("old_key"))
-        .when(is_r, rimg.getField("rental_id")).otherwise(pimg.getField("rental_id")).alias("key"),
-        F.when(is_r, rimg.getField("rental_rate_id")).alias("img_rate"),
-        F.when(is_r, rimg.getField("customer_id")).alias("img_customer"),
-        F.when(is_r, rimg.getField("employee_id")).otherwise(pimg.getField("employee_id")).alias("img_employee"),
-        F.when(is_r, rimg.getField("date_issued")).otherwise(pimg.getField("date_returned")).alias("img_date"))
-    base = store.rentals_once.select(F.col("rental_id").alias("key"), F.lit(True).alias("base_present"),
-                                     F.col("rental_rate_id").alias("base_rate"),
-                                     F.col("customer_id").alias("base_customer"))
-    return (rows.join(base, "key", "left")
-            .withColumn("base_present", F.coalesce("base_present", F.lit(False))))
 
+def start_audit(changes: DataFrame, store: Store, sink: str, checkpoint: str) -> DataStreamWriter:
+    """Writer logging a change-feed stream: ``sink/audit`` gets the audit rows, ``sink/rentals`` the changed rentals."""
+    def log(new: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
+        ours = table_changes(new)
+        rentals = current_rentals(store, ours, earlier_batches(new.sparkSession, f"{sink}/rentals", batch_id))
+        merged = cut_lineage(merge_changes(ours, rentals, store.payments))
+        write_batch(merged.filter("out = 'rental'").select("key", "present", *RENTAL_FIELDS), f"{sink}/rentals", batch_id)
+        write_batch(audit_rows(store, merged, new), f"{sink}/audit", batch_id)
 
-def start_audit(changes: DataFrame, store: Store, sink: str, checkpoint: str):
-    """Writer appending audit rows of a change-feed stream to ``sink``."""
-    keyed = keyed_changes(changes, store)
-    audit = keyed.groupBy("key").applyInPandasWithState(_rental_update, AUDIT_OUT, RENTAL_STATE, "append",
-                                                         GroupStateTimeout.NoTimeout)
-    rates = store.rental_rates.select(F.col("rental_rate_id").alias("rate_key"), "movie_id")
-    rows = audit.join(rates, "rate_key", "left").drop("rate_key")
-    return (rows.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append"))
+    return start_batches(changes, f"{sink}/audit", checkpoint, log)
 
 
 def audit_table(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("seq", "table_name", "action_type", "action_date", "date_of_operation",
-                                           "employee_id", "customer_id", "movie_id")
+    return spark.read.parquet(f"{sink}/audit").select(*AUDIT_COLUMNS)

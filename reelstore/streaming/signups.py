@@ -14,20 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from reelstore.plans.customers import register_forms
 from reelstore.session import cut_lineage
 from reelstore.sources.store import Store
-
-
-def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id`` (None before the first batch has written)."""
-    try:
-        df = spark.read.parquet(folder)
-    except AnalysisException:
-        return None
-    return df.filter(F.col("batch_id") < batch_id)
+from reelstore.streaming.batches import earlier_batches
 
 
 def start_registration(forms: DataFrame, store: Store, sink: str, checkpoint: str):
@@ -36,7 +27,7 @@ def start_registration(forms: DataFrame, store: Store, sink: str, checkpoint: st
     verdict_dir, email_dir = f"{sink}/verdicts", f"{sink}/emails"
 
     def register(batch: DataFrame, batch_id: int) -> None:
-        earlier = _earlier(spark, verdict_dir, batch_id)
+        earlier = earlier_batches(spark, verdict_dir, batch_id)
         renters = store.renters.select("customer_id", "phone_number")
         top = store.renters.agg(F.max("customer_id")).first()[0] or 0
         if earlier is not None:

@@ -1,195 +1,112 @@
-"""Till scans as they arrive: copy status, priced returns, hourly checkouts, daily revenue.
-
-Pipeline (each stage its own query, checkpoint and exactly-once sink):
-
-1. ``start_inventory``: scans -> stream-static joins adding each scan's static
-   facts (stored copy status, rental stored, rental paid) ->
-   ``groupBy(movie_id).applyInPandasWithState`` running the batch replay's
-   :class:`~reelstore.operators.replay.TillRules` on the copy's state (status,
-   rentals it opened, rentals it closed, last ``seq`` applied) -> one verdict
-   per scan, appended to a Parquet sink.  Refused scans carry their reason, so
-   the refused side output is a filter of the same sink.
-2. ``start_billing``: the verdict sink as a stream -> accepted returns ->
-   stream-static joins with rentals, rates and coupons -> bill -> Parquet sink.
-3. ``start_daily_revenue``: the bill sink as a stream -> totals per scan day.
-4. ``start_hourly_checkouts``: scans -> per-hour sets of scan ids and copies.
-
-State is per copy (or per hour / day) and never expires: a late scan is still
-applied in its own hour or day.  The per-copy state assumes a rental's scans
-name the copy it was checked out on; the batch replay
-(:func:`reelstore.operators.replay.replay_till_feed`) has no such assumption.
+"""Till scans as they arrive: copy status, priced returns, revenue per day, checkouts per hour.
+
+Whether a scan is accepted depends on its copy and on its rental, and a rental may
+be scanned on several copies.  So every micro-batch runs the batch replay
+(:func:`reelstore.operators.replay.replay_scans`), with the facts its scans need
+looked up in the store and among the scans accepted before (see
+:mod:`reelstore.streaming.batches`).  Only the keys of the micro-batch are looked up;
+the tables are neither kept in memory nor shuffled.
+
+Late scans count in their own hour and day, however late they come.  The scans
+accepted so far are what the next one is judged by, so the folder grows with them
+until the store is rolled forward and the stream starts anew beside it.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
-from reelstore.functions.dates import day_diff
-from reelstore.functions.money import bill
 from reelstore.functions.text import kind_label
-from reelstore.operators.replay import VERDICT_SCHEMA, TillRules
-from reelstore.schema import FEED_SCHEMAS, TOTAL
-from reelstore.session import ship_with_tasks
-from reelstore.sources.store import Store
-
-ship_with_tasks(__name__)
-
-STREAM_VERDICT_SCHEMA = VERDICT_SCHEMA + ", scanned_at timestamp_ntz, coupon_id long"
-COPY_STATE = ("status string, last_seq long, opened_ids array<long>, opened_rates array<long>, "
-              "opened_at array<timestamp_ntz>, paid_ids array<long>")
-
-
-def feed_stream(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A feed landing folder as a stream, read with the feed's declared schema."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
-
-
-def run_until_caught_up(query_builder) -> None:
-    """Start a ``DataStreamWriter`` with an ``availableNow`` trigger and wait for it to finish."""
-    query: StreamingQuery = query_builder.trigger(availableNow=True).start()
-    query.awaitTermination()
-    error = query.exception()
-    if error:
-        raise error
-
-
-FACT_COLUMNS = ["seq", "movie_id", "rental_id", "kind", "scanned_at", "rental_rate_id", "status0", "in_rentals",
-                "in_payments", "coupon_id"]
-VERDICT_COLUMNS = [c.split()[0] for c in STREAM_VERDICT_SCHEMA.split(", ")]
-INT_COLUMNS = ("seq", "movie_id", "rental_id", "feed_rate_id", "coupon_id")
-
-
-def _maybe(v):
-    return None if v is None or v != v else v
-
-
-def _copy_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one micro-batch of a copy's scans to its state, in ``seq`` order, each ``seq`` once."""
-    rules = TillRules()
-    (movie_id,) = key
-    last_seq = -1
-    if state.exists:
-        status, last_seq, ids, rates, ats, paid = state.get
-        rules.status[movie_id] = status
-        rules.opened = {int(i): (None if r is None else int(r), a) for i, r, a in zip(ids or [], rates or [], ats or [])}
-        rules.paid = set(int(p) for p in (paid or []))
-    scans = {}
-    for pdf in batches:
-        columns = [pdf[c].tolist() for c in FACT_COLUMNS]
-        for row in zip(*columns):
-            if row[0] > last_seq:
-                scans[row[0]] = row
-    out = []
-    for seq in sorted(scans):
-        _, _, rental_id, kind, scanned_at, rate, status0, in_rentals, in_payments, coupon = scans[seq]
-        rate, status0, coupon, scanned_at = _maybe(rate), _maybe(status0), _maybe(coupon), _maybe(scanned_at)
-        verdict = rules.decide(int(seq), movie_id, int(rental_id), kind, scanned_at,
-                               None if rate is None else int(rate), status0, bool(in_rentals), bool(in_payments))
-        out.append(verdict + (scanned_at, None if coupon is None else int(coupon)))
-        last_seq = int(seq)
-    if out:
-        opened = list(rules.opened.items())
-        state.update((rules.status.get(movie_id), last_seq, [k for k, _ in opened], [v[0] for _, v in opened],
-                      [v[1] for _, v in opened], sorted(rules.paid)))
-    if out:
-        yield verdict_rows(out)
-
-
-def verdict_rows(out: list[tuple]) -> pd.DataFrame:
-    """Verdict tuples as one frame: ids with gaps as objects, times as datetime64."""
-    columns = list(zip(*out)) if out else [()] * len(VERDICT_COLUMNS)
-    data = {}
-    for name, values in zip(VERDICT_COLUMNS, columns):
-        if name in ("feed_issued_at", "scanned_at"):
-            data[name] = pd.to_datetime(pd.Series(values, dtype=object)) if any(v is not None for v in values) \
-                else pd.Series([pd.NaT] * len(values), dtype="datetime64[us]")
-        else:
-            data[name] = pd.Series(values, dtype=object)
-    return pd.DataFrame(data)
-
-
-def scan_facts(scans: DataFrame, store: Store) -> DataFrame:
-    """Stream-static joins adding the stored facts a scan is judged against.
-
-    The static sides are persisted (memory, spilling to disk), so micro-batches
-    probe them instead of re-reading and re-aggregating the stored tables.
-    """
-    copies = store.movies.select("movie_id", F.lower("status").alias("status0")).persist(StorageLevel.MEMORY_AND_DISK)
-    stored = (store.rentals.select("rental_id").distinct().withColumn("in_rentals", F.lit(True))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    paid = (store.payments.select("rental_id").distinct().withColumn("in_payments", F.lit(True))
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    return (scans.withColumn("kind", kind_label("kind"))
-            .join(copies, "movie_id", "left").join(stored, "rental_id", "left").join(paid, "rental_id", "left")
-            .withColumn("in_rentals", F.coalesce("in_rentals", F.lit(False)))
-            .withColumn("in_payments", F.coalesce("in_payments", F.lit(False))))
-
-
-def start_inventory(scans: DataFrame, store: Store, sink: str, checkpoint: str):
-    """Writer for the per-copy replay of a till scan stream; verdicts go to ``sink``."""
-    facts = scan_facts(scans, store).select("seq", "movie_id", "rental_id", "kind", "scanned_at", "rental_rate_id",
-                                            "status0", "in_rentals", "in_payments", "coupon_id")
-    verdicts = facts.groupBy("movie_id").applyInPandasWithState(
-        _copy_update, STREAM_VERDICT_SCHEMA, COPY_STATE, "append", GroupStateTimeout.NoTimeout)
-    return (verdicts.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append"))
+from reelstore.operators.replay import bill_returns, copy_status, rental_events, replay_scans, stored_facts, with_events
+from reelstore.schema import TOTAL
+from reelstore.session import cut_lineage
+from reelstore.sources.store import Store, matching
+from reelstore.streaming.batches import earlier_batches, start_batches, write_batch
+
+
+def judge_scans(scans: DataFrame, earlier: DataFrame | None, store: Store) -> DataFrame:
+    """Verdicts of new scans after the ``earlier`` verdicts."""
+    facts = stored_facts(scans, store)
+    if earlier is not None:
+        accepted = earlier.filter("accepted")
+        facts = with_events(facts, rental_events(matching(accepted, scans, "rental_id")))
+        left = copy_status(matching(accepted, scans, "movie_id"))
+        facts = facts.join(left, "movie_id", "left").withColumn("status0", F.coalesce("status", "status0"))
+    return replay_scans(facts)
+
+
+def start_inventory(scans: DataFrame, store: Store, sink: str, checkpoint: str) -> DataStreamWriter:
+    """Writer judging a stream of till scans; the verdicts go to ``sink``, refused scans with their reason."""
+    def judge(new: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
+        write_batch(judge_scans(new, earlier, store), sink, batch_id)
+
+    return start_batches(scans, sink, checkpoint, judge)
 
 
 def inventory_status(spark: SparkSession, sink: str) -> DataFrame:
-    """Current status and accepted events per copy, from the verdict sink."""
-    v = spark.read.parquet(sink)
-    return (v.groupBy("movie_id")
+    """Current status and accepted events per copy."""
+    return (spark.read.parquet(sink).groupBy("movie_id")
             .agg(F.max(F.struct("seq", "status_after")).getField("status_after").alias("status"),
                  F.count_if("accepted").alias("accepted_events")))
 
 
-def start_billing(verdicts: DataFrame, store: Store, sink: str, checkpoint: str):
-    """Writer pricing every accepted return of a verdict stream into ``sink``."""
-    rentals = store.rentals_once.select("rental_id", F.col("rental_rate_id").alias("stored_rate_id"),
-                                        F.col("date_issued").alias("stored_issued_at"))
-    rates = store.rental_rates.select(F.col("rental_rate_id").alias("rate_id"), "daily_charge")
-    coupons = store.coupons.select("coupon_id", "percent")
-    priced = (verdicts.filter(F.col("accepted") & F.col("kind").isin("returned", "lost"))
-              .join(rentals, "rental_id", "left")
-              .withColumn("rate_id", F.coalesce("stored_rate_id", "feed_rate_id"))
-              .withColumn("issued_at", F.coalesce("stored_issued_at", "feed_issued_at"))
-              .join(rates, "rate_id", "left").join(coupons, "coupon_id", "left")
-              .select("seq", "rental_id", F.col("kind").alias("status"), "scanned_at",
-                      bill("kind", day_diff("scanned_at", "issued_at"), "daily_charge", "percent").alias("amount")))
-    return (priced.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append"))
-
-
-def _overwrite(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-    return write
-
-
-def start_daily_revenue(bills: DataFrame, target: str, checkpoint: str):
-    """Writer keeping revenue per calendar day of the return scans; ``target`` holds the current totals."""
-    totals = (bills.groupBy(F.to_date("scanned_at").alias("day"))
-              .agg(F.count(F.lit(1)).alias("returns"), F.count_if(F.col("status") == "lost").alias("lost"),
-                   F.sum("amount").cast(TOTAL).alias("revenue")))
-    return (totals.writeStream.outputMode("complete").foreachBatch(_overwrite(target))
-            .option("checkpointLocation", checkpoint))
-
-
-def start_hourly_checkouts(scans: DataFrame, target: str, checkpoint: str):
-    """Writer keeping checkouts and distinct copies per hour of scan time (late scans in their own hour)."""
-    checkouts = scans.filter((kind_label("kind") == "checkout") & F.col("scanned_at").isNotNull())
-    hourly = (checkouts.groupBy(F.window("scanned_at", "1 hour").getField("start").alias("window_start"))
-              .agg(F.size(F.collect_set("seq")).cast("bigint").alias("checkouts"),
-                   F.size(F.collect_set("movie_id")).cast("bigint").alias("distinct_copies")))
-    return (hourly.writeStream.outputMode("complete").foreachBatch(_overwrite(target))
-            .option("checkpointLocation", checkpoint))
+def refused_scans(spark: SparkSession, sink: str) -> DataFrame:
+    """Scans the stream refused, with the reason."""
+    return spark.read.parquet(sink).filter("NOT accepted").select("seq", "movie_id", "rental_id", "kind", "reason")
+
+
+def start_billing(scans: DataFrame, store: Store, sink: str, checkpoint: str) -> DataStreamWriter:
+    """Writer judging till scans and pricing the accepted returns.
+
+    ``sink/scans`` gets the verdicts with the bill, in one write, and ``sink/daily`` the running totals per day.
+    """
+    def price(new: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
+        verdicts = judge_scans(new, earlier, store)
+        bills = cut_lineage(bill_returns(verdicts, store, new).select("seq", "status", "scanned_at", "amount"))
+        write_batch(verdicts.join(bills, "seq", "left"), f"{sink}/scans", batch_id)
+        totals = daily_totals(bills)
+        before = earlier_batches(new.sparkSession, f"{sink}/daily", batch_id)
+        if before is not None:
+            totals = totals.unionByName(before.filter(F.col("batch_id") == batch_id - 1).drop("batch_id"))
+        write_batch(totals.groupBy("day").agg(F.sum("returns").alias("returns"), F.sum("lost").alias("lost"),
+                                              F.sum("revenue").cast(TOTAL).alias("revenue")), f"{sink}/daily", batch_id)
+
+    return start_batches(scans, f"{sink}/scans", checkpoint, price)
+
+
+def daily_totals(bills: DataFrame) -> DataFrame:
+    """Accepted returns, losses and revenue per calendar day of the return scans."""
+    return bills.groupBy(F.to_date("scanned_at").alias("day")).agg(
+        F.count("*").alias("returns"), F.count_if(F.col("status") == "lost").alias("lost"),
+        F.sum("amount").cast(TOTAL).alias("revenue"))
+
+
+def billed_returns(spark: SparkSession, sink: str) -> DataFrame:
+    """Every accepted return so far with its amount."""
+    return spark.read.parquet(f"{sink}/scans").filter("status IS NOT NULL").select("seq", "rental_id", "status", "amount")
+
+
+def daily_revenue(spark: SparkSession, sink: str) -> DataFrame:
+    """The totals that the last micro-batch left."""
+    totals = spark.read.parquet(f"{sink}/daily")
+    last = totals.agg(F.max("batch_id")).first()[0]
+    return totals.filter(F.col("batch_id") == last).select("day", "returns", "lost", "revenue")
+
+
+def start_hourly_checkouts(scans: DataFrame, sink: str, checkpoint: str) -> DataStreamWriter:
+    """Writer counting checkouts per copy and hour of scan time; ``sink`` gets each micro-batch's counts."""
+    def count(new: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
+        checkouts = new.filter((kind_label("kind") == "checkout") & F.col("scanned_at").isNotNull())
+        hour = F.date_trunc("hour", "scanned_at").cast("timestamp_ntz").alias("window_start")
+        write_batch(checkouts.groupBy(hour, "movie_id").agg(F.count("*").alias("checkouts"), F.max("seq").alias("seq")),
+                    sink, batch_id)
+
+    return start_batches(scans, sink, checkpoint, count)
+
+
+def hourly_checkouts(spark: SparkSession, sink: str) -> DataFrame:
+    """Checkouts and distinct copies per hour so far."""
+    return spark.read.parquet(sink).groupBy("window_start").agg(
+        F.sum("checkouts").alias("checkouts"), F.countDistinct("movie_id").alias("distinct_copies"))

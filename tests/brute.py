@@ -131,10 +131,10 @@ def change_merge(root: str) -> tuple[dict, dict]:
                                  img.get("employee_id"), cust, None if mv is None or pd.isna(mv) else int(mv))
         reason = None
         if act == "insert":
-            if new is not None and new in table:
+            if new is None:
+                reason = "no_key"
+            elif new in table:
                 reason = "key_exists"
-            elif new is None:
-                pass
             elif tbl == "rental":
                 table[new] = (new_img.get("rental_rate_id"), new_img.get("customer_id"))
             else:
@@ -142,16 +142,16 @@ def change_merge(root: str) -> tuple[dict, dict]:
         elif act == "update":
             if old is None or old not in table:
                 reason = "no_such_row"
-            elif new != old and new is not None and new in table:
+            elif new is None:
+                reason = "no_key"
+            elif new != old and new in table:
                 reason = "key_exists"
             elif tbl == "rental":
                 del table[old]
-                if new is not None:
-                    table[new] = (new_img.get("rental_rate_id"), new_img.get("customer_id"))
+                table[new] = (new_img.get("rental_rate_id"), new_img.get("customer_id"))
             else:
                 table.discard(old)
-                if new is not None:
-                    table.add(new)
+                table.add(new)
         else:
             if old is None or old not in table:
                 reason = "no_such_row"

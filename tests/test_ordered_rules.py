@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -101,16 +102,15 @@ def test_replay_of_rentals_scanned_on_many_copies(spark, tmp_path):
     assert {v[5] for v in expected.values()} >= {None, "unavailable", "duplicate_rental", "unknown_rental", "already_paid"}
 
 
-@pytest.mark.parametrize("hot, chunk", [(1, 2), (0, 100)])
-def test_chunked_change_merge_is_exact(spark, odd, hot, chunk):
-    """Tiny thresholds send key groups through the parallel chunked merge; output must not change."""
+@pytest.mark.parametrize("chunk", [15, 100])
+def test_change_merge_does_not_depend_on_the_chunks(spark, odd, chunk):
     from oracle import normalise
     from reelstore.operators.changes import merge_changes, table_changes
     from reelstore.sources.store import Store
 
     store = Store(spark, odd)
     plain = merge_changes(table_changes(store.row_changes), store.rentals, store.payments)
-    chunked = merge_changes(table_changes(store.row_changes), store.rentals, store.payments, hot, chunk)
+    chunked = merge_changes(table_changes(store.row_changes), store.rentals, store.payments, chunk)
     assert normalise([tuple(r) for r in chunked.collect()]) == normalise([tuple(r) for r in plain.collect()])
     verdicts, _ = brute.change_merge(odd)
     got = {r.seq: ("Rental" if r.tbl == "rental" else "Payment", r.action, r.applied, r.reason)
@@ -118,6 +118,40 @@ def test_chunked_change_merge_is_exact(spark, odd, hot, chunk):
     assert got == verdicts
 
 
+def test_changes_onto_taken_and_missing_keys(spark, tmp_path):
+    """Made-up changes that move rentals onto other ids or leave out their key, in batch and as a stream."""
+    import random
+
+    from builders import write_store
+    from reelstore.sources.store import Store
+    from reelstore.streaming import batches, changes
+
+    rng, at = random.Random(8), dt.datetime(2023, 1, 5)
+    rows = []
+    for seq in range(1, 301):
+        rental = [None if rng.random() < 0.1 else (rng.choice([None, *range(1, 12)]), rng.randrange(1, 6), rng.randrange(1, 9), 1, at)
+                  for _ in range(2)]
+        payment = [None if image is None else (image[0], None, 2, at, "returned") for image in rental]
+        is_rental, action = rng.random() < 0.6, rng.choice(["insert", "update", "update", "delete"])
+        images = [action != "insert" and rental[0] or None, action != "delete" and rental[1] or None]
+        pays = [action != "insert" and payment[0] or None, action != "delete" and payment[1] or None]
+        none = [None, None]
+        rows.append((seq, at, 1, "Rental" if is_rental else "Payment", action, *(images if is_rental else none), *(none if is_rental else pays)))
+    root = write_store(spark, f"{tmp_path}/store", row_changes=rows, rentals=[(i, i % 5 + 1, i, 1, at) for i in range(1, 8)],
+                       payments=[(i, None, 1, at, "returned") for i in (2, 3)],
+                       rental_rates=[(i, 100 + i, at, Decimal(1)) for i in range(1, 5)])
+    verdicts, audit = brute.change_merge(root)
+    assert {v[3] for v in verdicts.values()} == {None, "no_key", "no_such_row", "key_exists"}
+    assert {r.seq: tuple(r)[1:] for r in feeds.apply_row_changes(spark, root).collect()} == verdicts
+    assert {r.seq: tuple(r)[1:] for r in feeds.audit_changes(spark, root).collect()} == audit
+    store, landing = Store(spark, root), f"{tmp_path}/landing"
+    for low, high in ((0, 40), (40, 180), (180, 301)):
+        store.row_changes.filter(f"seq > {low} AND seq <= {high}").write.mode("append").parquet(landing)
+        feed = batches.feed_stream(spark, landing, "row_changes")
+        batches.run_until_caught_up(changes.start_audit(feed, store, f"{tmp_path}/sink", f"{tmp_path}/checkpoint"))
+    assert {r.seq: tuple(r)[1:] for r in changes.audit_table(spark, f"{tmp_path}/sink").collect()} == audit
+
+
 def test_late_feed_impact_counts_late_scans(spark, odd):
     """Final revenue equals the day's till revenue; late counts follow the sequential walk."""
     import pandas as pd

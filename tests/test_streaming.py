@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from builders import write_store
 from oracle import normalise
 from reelstore.plans import customers, feeds, workflows
 from reelstore.sources.store import Store, read_table
+from reelstore.streaming import batches
 from reelstore.streaming import changes as stream_changes
 from reelstore.streaming import signups as stream_signups
 from reelstore.streaming import till as stream_till
@@ -27,59 +32,61 @@ def rows(df):
     return normalise([tuple(r) for r in df.collect()])
 
 
-@pytest.mark.parametrize("pieces", [1, 5])
-def test_inventory_billing_revenue_equal_batch_after_restart(spark, odd, tmp_path, pieces):
-    base, store = str(tmp_path), Store(spark, odd)
-    landing = f"{base}/landing"
-    half = max(1, pieces // 2)
-    land(spark, odd, "till_events", landing, pieces, 0, half)
-
-    def run():
-        scans = stream_till.feed_stream(spark, landing, "till_events", files_per_batch=1)
-        stream_till.run_until_caught_up(stream_till.start_inventory(scans, store, f"{base}/v", f"{base}/ck1"))
-
-    run()
-    land(spark, odd, "till_events", landing, pieces, half, pieces)
-    run()  # restart from the checkpoint with the rest of the feed
-    verdict_schema = spark.read.parquet(f"{base}/v").schema
-    verdicts = spark.readStream.schema(verdict_schema).parquet(f"{base}/v")
-    stream_till.run_until_caught_up(stream_till.start_billing(verdicts, store, f"{base}/b", f"{base}/ck2"))
-    bills = spark.readStream.schema(spark.read.parquet(f"{base}/b").schema).parquet(f"{base}/b")
-    stream_till.run_until_caught_up(stream_till.start_daily_revenue(bills, f"{base}/d", f"{base}/ck3"))
-
-    batch = workflows.replay_copy_status(spark, odd)
-    final = (batch.groupBy("movie_id")
+def caught_up(spark, root, name, base, pieces, start):
+    """Land a feed in pieces and restart the stream after each; the pieces overlap, as resent rows do."""
+    for k in range(pieces):
+        land(spark, root, name, f"{base}/landing", pieces, k, k + 1)
+        if k == 1:
+            read_table(spark, root, name).orderBy("seq").limit(5).write.mode("append").parquet(f"{base}/landing")
+        batches.run_until_caught_up(start(batches.feed_stream(spark, f"{base}/landing", name), f"{base}/sink", f"{base}/checkpoint"))
+    return f"{base}/sink"
+
+
+@pytest.mark.parametrize("pieces", [1, 4])
+def test_inventory_billing_revenue_equal_batch_after_restarts(spark, odd, tmp_path, pieces):
+    store = Store(spark, odd)
+    sink = caught_up(spark, odd, "till_events", f"{tmp_path}/bills", pieces,
+                     lambda scans, *paths: stream_till.start_billing(scans, store, *paths))
+    final = (workflows.replay_copy_status(spark, odd).groupBy("movie_id")
              .agg(F.max(F.struct("seq", "status_after")).getField("status_after").alias("status"),
                   F.count_if("accepted").alias("accepted_events")))
-    assert rows(stream_till.inventory_status(spark, f"{base}/v")) == rows(final)
-    assert rows(spark.read.parquet(f"{base}/b").select("seq", "rental_id", "status", "amount")) == \
-        rows(workflows.bill_till_returns(spark, odd))
-    assert rows(spark.read.parquet(f"{base}/d")) == rows(workflows.daily_till_revenue(spark, odd))
-    refused = spark.read.parquet(f"{base}/v").filter("NOT accepted")
-    assert refused.filter(F.col("reason").isNull()).count() == 0
+    assert rows(stream_till.inventory_status(spark, f"{sink}/scans")) == rows(final)
+    assert rows(stream_till.billed_returns(spark, sink)) == rows(workflows.bill_till_returns(spark, odd))
+    assert rows(stream_till.daily_revenue(spark, sink)) == rows(workflows.daily_till_revenue(spark, odd))
+    refused = stream_till.refused_scans(spark, f"{sink}/scans")
+    assert refused.count() and refused.filter("reason IS NULL").isEmpty()
+
+
+def test_rentals_scanned_on_several_copies_equal_batch(spark, tmp_path):
+    """Made-up scans of rentals that are checked out and returned on other copies, across micro-batches."""
+    rng, at = random.Random(2), dt.datetime(2023, 1, 5)
+    events = [(seq, at, at, rng.choice(["checkout", "returned", "lost"]), rng.randrange(1, 7), rng.randrange(60), 1, 1, 1, None)
+              for seq in range(1, 241)]
+    root = write_store(spark, f"{tmp_path}/store", till_events=events, rentals=[(5, 1, 1, 1, at)],
+                       movies=[(i, "Title", 2000, "in stock") for i in range(1, 7)])
+    store = Store(spark, root)
+    sink = caught_up(spark, root, "till_events", str(tmp_path), 3,
+                     lambda scans, *paths: stream_till.start_inventory(scans, store, *paths))
+    stream = spark.read.parquet(sink).select("seq", "movie_id", "accepted", "status_after")
+    assert rows(stream) == rows(workflows.replay_copy_status(spark, root))
 
 
 def test_hourly_checkouts_equal_batch(spark, odd, tmp_path):
-    base = str(tmp_path)
-    land(spark, odd, "till_events", f"{base}/landing", 3)
-    scans = stream_till.feed_stream(spark, f"{base}/landing", "till_events", files_per_batch=1)
-    stream_till.run_until_caught_up(stream_till.start_hourly_checkouts(scans, f"{base}/h", f"{base}/ck"))
-    assert rows(spark.read.parquet(f"{base}/h")) == rows(workflows.hourly_checkouts(spark, odd))
+    sink = caught_up(spark, odd, "till_events", str(tmp_path), 3, stream_till.start_hourly_checkouts)
+    assert rows(stream_till.hourly_checkouts(spark, sink)) == rows(workflows.hourly_checkouts(spark, odd))
 
 
 def test_audit_stream_equals_batch_after_restart(spark, odd, tmp_path):
-    base, store = str(tmp_path), Store(spark, odd)
-    for start, stop in ((0, 2), (2, 4)):
-        land(spark, odd, "row_changes", f"{base}/landing", 4, start, stop)
-        changes = stream_till.feed_stream(spark, f"{base}/landing", "row_changes", files_per_batch=1)
-        stream_till.run_until_caught_up(stream_changes.start_audit(changes, store, f"{base}/a", f"{base}/ck"))
-    assert rows(stream_changes.audit_table(spark, f"{base}/a")) == rows(feeds.audit_changes(spark, odd))
+    store = Store(spark, odd)
+    sink = caught_up(spark, odd, "row_changes", str(tmp_path), 2,
+                     lambda changes, *paths: stream_changes.start_audit(changes, store, *paths))
+    assert rows(stream_changes.audit_table(spark, sink)) == rows(feeds.audit_changes(spark, odd))
 
 
 def test_registration_stream_equals_batch_after_restart(spark, odd, tmp_path):
     base, store = str(tmp_path), Store(spark, odd)
     for start, stop in ((0, 1), (1, 3)):
         land(spark, odd, "signups", f"{base}/landing", 3, start, stop)
-        forms = stream_till.feed_stream(spark, f"{base}/landing", "signups", files_per_batch=1)
-        stream_till.run_until_caught_up(stream_signups.start_registration(forms, store, f"{base}/o", f"{base}/ck"))
+        forms = batches.feed_stream(spark, f"{base}/landing", "signups", files_per_batch=1)
+        batches.run_until_caught_up(stream_signups.start_registration(forms, store, f"{base}/o", f"{base}/ck"))
     assert rows(stream_signups.registrations(spark, f"{base}/o")) == rows(customers.register_customers(spark, odd))
