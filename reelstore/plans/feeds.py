@@ -75,22 +75,43 @@ def audit_changes(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return rows
 
 
+def audit_by_employee(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Changed and deleted rentals and payments per employee, read back from the stored audit table.
+
+    The feed's audit rows are first appended to ``out/audit``, so the report covers
+    every feed loaded there, each change once.  The employee is the one on the changed
+    row, not the account that changed it.
+    """
+    out = output_folder(spark, root, out)
+    append_new(audit_rows(Store(spark, root)), f"{out}/audit", ["seq"])
+    return spark.read.parquet(f"{out}/audit").groupBy("employee_id", "table_name", "action_type").agg(
+        F.count("*").alias("changes"), F.countDistinct("customer_id").alias("customers"), F.countDistinct("movie_id").alias("movies"),
+        F.min("action_date").alias("first_change"), F.max("action_date").alias("last_change"))
+
+
+def merged_tables(store: Store, merged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The merge's outcome: all rentals, the payments no change touched, and those it left in place of the others."""
+    finals = merged.withColumnRenamed("key", "rental_id")
+    touched_rentals, touched_payments = finals.filter("out = 'rental'"), finals.filter("out = 'payment'")
+    rentals = (store.rentals_once.join(touched_rentals.select("rental_id"), "rental_id", "left_anti")
+               .unionByName(touched_rentals.filter("present").select("rental_id", *RENTAL_FIELDS)))
+    untouched = store.payments_once.join(touched_payments.select("rental_id"), "rental_id", "left_anti")
+    return rentals, untouched, touched_payments.filter("present").select("rental_id", *PAYMENT_FIELDS)
+
+
 def apply_row_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into rentals and payments in order; one verdict per change.
 
-    With ``out`` the merged ``rentals`` and ``payments`` tables are written there.
+    ``out`` gets the merged ``rentals`` and ``payments`` tables.
     """
     out = output_folder(spark, root, out)
     store = Store(spark, root)
     merged = merged_feed(store)
-    final_r = merged.filter(F.col("out") == "rental")
-    final_p = merged.filter(F.col("out") == "payment")
-    rentals = (store.rentals_once.join(final_r.select(F.col("key").alias("rental_id")), "rental_id", "left_anti")
-               .unionByName(final_r.filter("present").select(F.col("key").alias("rental_id"), *RENTAL_FIELDS)))
-    payments = (store.payments_once
-                .join(final_p.select(F.col("key").alias("rental_id")), "rental_id", "left_anti")
-                .unionByName(final_p.filter("present").select(F.col("key").alias("rental_id"), *PAYMENT_FIELDS)))
+    rentals, untouched, changed = merged_tables(store, merged)
     rentals.write.mode("overwrite").parquet(f"{out}/rentals")
-    payments.write.mode("overwrite").parquet(f"{out}/payments")
-    return (merged.filter(F.col("out") == "verdict")
-            .select("seq", table_label().alias("table_name"), "action", "applied", "reason"))
+    untouched.unionByName(changed).write.mode("overwrite").parquet(f"{out}/payments")
+    return change_verdicts(merged)
+
+
+def change_verdicts(merged: DataFrame) -> DataFrame:
+    return merged.filter("out = 'verdict'").select("seq", table_label().alias("table_name"), "action", "applied", "reason")

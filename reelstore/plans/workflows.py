@@ -19,7 +19,7 @@ from reelstore.functions.dates import day_diff
 from reelstore.functions.money import bill
 from reelstore.functions.text import kind_label, lower_label
 from reelstore.operators.claims import earliest_before, first_claims
-from reelstore.operators.replay import bill_returns, replay_till_feed
+from reelstore.operators.replay import bill_returns, copy_status, replay_till_feed
 from reelstore.plans.reports import _date, ts_lit
 from reelstore.session import cut_lineage, output_folder
 from reelstore.sources.store import Store, append_new, matching, path_exists
@@ -228,26 +228,37 @@ def replay_copy_status(spark: SparkSession, root: str) -> DataFrame:
     return replay_till_feed(Store(spark, root)).select("seq", "movie_id", "accepted", "status_after")
 
 
+def till_outcome(store: Store, verdicts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What accepted scans add and change: new rentals, new payments with their amount, and copies' last status."""
+    scans = store.till_once.select("seq", "scanned_at", "rental_rate_id", "customer_id", "employee_id")
+    rentals = (verdicts.filter("accepted AND kind = 'checkout'").select("seq", "rental_id").join(scans, "seq")
+               .select("rental_id", "rental_rate_id", "customer_id", "employee_id", F.col("scanned_at").alias("date_issued")))
+    payments = (bill_returns(verdicts, store).join(scans.select("seq", "employee_id"), "seq")
+                .select("rental_id", "coupon_id", "employee_id", F.col("scanned_at").alias("date_returned"), "status", "amount"))
+    return rentals, payments, copy_status(verdicts).select("movie_id", F.col("status").alias("last"))
+
+
+def with_status(movies: DataFrame, last: DataFrame) -> DataFrame:
+    """``movies`` with the ``last`` status of the copies that have one."""
+    return (movies.join(last, "movie_id", "left").withColumn("status", F.coalesce("last", "status")).drop("last")
+            .select(movies.columns))
+
+
 def apply_till_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Apply the whole till feed: verdict per scan; with ``out`` the new rentals, priced payments and statuses."""
+    """Apply the whole till feed, one verdict per scan.
+
+    Accepted checkouts and priced returns are appended to ``out/rentals`` and
+    ``out/payments``, each once however often the job runs; ``out/movies`` holds every
+    copy's status.
+    """
     out = output_folder(spark, root, out)
     store = Store(spark, root)
     verdicts = cut_lineage(replay_till_feed(store))
-    scans = store.till_once.select("seq", "scanned_at", "rental_rate_id", "customer_id", "employee_id")
-    ok = verdicts.filter("accepted").join(scans, "seq")
-    _replace(ok.filter(F.col("kind") == "checkout").select(
-        "rental_id", "rental_rate_id", "customer_id", "employee_id", F.col("scanned_at").alias("date_issued")),
-        out, "apply_till_feed/rentals_added")
-    bills = bill_returns(verdicts, store).join(store.till_once.select("seq", "employee_id"), "seq")
-    _replace(bills.select("rental_id", "coupon_id", "employee_id", F.col("scanned_at").alias("date_returned"),
-                          "status", "amount"), out, "apply_till_feed/payments_added")
-    final = verdicts.groupBy("movie_id").agg(
-        F.max(F.struct("seq", "status_after")).getField("status_after").alias("final_status"))
-    movies = (store.movies.join(final, "movie_id", "left")
-              .withColumn("status", F.coalesce("final_status", "status")).drop("final_status"))
-    _replace(movies, out, "apply_till_feed/movies")
-    _replace(verdicts.filter(~F.col("accepted")).select("seq", "movie_id", "rental_id", "kind", "reason"),
-             out, "apply_till_feed/quarantine")
+    rentals, payments, last = till_outcome(store, verdicts)
+    _append(rentals, out, "rentals", ["rental_id"])
+    _append(payments, out, "payments", ["rental_id"])
+    _replace(with_status(_copies(store, out), last), out, "movies")
+    _replace(verdicts.filter("NOT accepted").select("seq", "movie_id", "rental_id", "kind", "reason"), out, "quarantine/apply_till_feed")
     return verdicts.select("seq", "kind", "accepted", "reason")
 
 

@@ -50,14 +50,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Store:
-    """Lazy handle on the tables of one store folder."""
+    """Lazy handle on the tables of one store folder, of which ``tables`` may replace some."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.tables = tables or {}
+
+    def changed(self, **tables: DataFrame) -> Store:
+        """This store with the given tables in place of its own; nothing is written."""
+        return Store(self.spark, self.root, self.tables | tables)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.root, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in STORE_SCHEMAS or name in FEED_SCHEMAS:

@@ -99,10 +99,13 @@ def checkouts(root: str, day=None) -> dict[int, tuple]:
     return out
 
 
-def change_merge(root: str) -> tuple[dict, dict]:
-    """Ordered merge of the change feed: (seq -> (table, action, applied, reason), seq -> audit row)."""
+def change_merge(root: str, rentals: dict | None = None) -> tuple[dict, dict]:
+    """Ordered merge of the change feed: (seq -> (table, action, applied, reason), seq -> audit row).
+
+    ``rentals``, if given, is filled with the rentals the merge leaves.
+    """
     ch = load(root, "row_changes").sort_values("seq")
-    rentals = {}
+    rentals = {} if rentals is None else rentals
     for r in load(root, "rentals").drop_duplicates().itertuples(index=False):
         rentals[int(r.rental_id)] = (r.rental_rate_id, r.customer_id)
     payments = set(load(root, "payments").rental_id)
