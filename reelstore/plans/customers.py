@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstore.functions.text import kind_label
@@ -148,3 +148,40 @@ def renter_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return renters.select("customer_id").join(groups, "customer_id").join(sizes, "group_id") \
         .select("customer_id", "group_id", "group_size")
+
+
+def merge_duplicate_renters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge renter records that are probably one person into the one with the smallest id.
+
+    Rentals, coupons and addresses follow to the survivor, which keeps its name and
+    phone; an address it would have twice, whatever its case, is kept once.  Writes
+    ``renters``, ``rentals``, ``coupons`` and ``renter_emails`` to ``out``.
+    """
+    out = output_folder(spark, root, out)
+    store = Store(spark, root)
+    groups = cut_lineage(renter_identity_groups(spark, root).filter("group_size > 1").distinct())
+    # Few records are merged, so the tables are joined with those alone and keep their own layout.
+    moved = groups.filter("customer_id <> group_id").select("customer_id", F.col("group_id").alias("survivor"))
+    members = groups.select("group_id").distinct().withColumnRenamed("group_id", "customer_id")
+
+    def carried(table: DataFrame) -> DataFrame:
+        return (table.join(moved, "customer_id", "left").withColumn("customer_id", F.coalesce("survivor", "customer_id"))
+                .select(table.columns))
+
+    def held(table: DataFrame, name: str, *key: Column) -> DataFrame:
+        return matching(table, members, "customer_id").select("customer_id", *key).distinct().groupBy("customer_id").agg(F.count("*").alias(name))
+
+    folded_email = F.lower(F.trim("email"))
+    rentals, coupons = carried(store.rentals), carried(store.coupons)
+    everyones = carried(store.renter_emails)
+    theirs = (matching(everyones, members, "customer_id").groupBy("customer_id", folded_email.alias("folded"))
+              .agg(F.min("email").alias("email")).select("customer_id", "email"))
+    emails = everyones.join(members, "customer_id", "left_anti").unionByName(theirs)
+    for name, table in (("renters", store.renters.join(moved, "customer_id", "left_anti")), ("rentals", rentals),
+                        ("coupons", coupons), ("renter_emails", emails)):
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    sizes = moved.groupBy(F.col("survivor").alias("customer_id")).agg(F.count("*").alias("merged"))
+    return (sizes.join(held(rentals, "rentals", *(F.col(c) for c in rentals.columns if c != "customer_id")), "customer_id", "left")
+            .join(held(coupons, "coupons", F.col("coupon_id"), F.col("percent")), "customer_id", "left")
+            .join(held(theirs.filter("email IS NOT NULL"), "emails", folded_email), "customer_id", "left")
+            .na.fill(0, ["rentals", "coupons", "emails"]).select("customer_id", "merged", "rentals", "coupons", "emails"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstore.operators.billing import price_payments
 from reelstore.operators.changes import PAYMENT_FIELDS, RENTAL_FIELDS, merge_changes, table_changes
+from reelstore.schema import TOTAL
 from reelstore.session import cut_lineage, output_folder
-from reelstore.sources.store import Store, append_new
+from reelstore.sources.store import Store, append_new, matching
 
 
 def table_label():
@@ -113,5 +115,26 @@ def apply_row_changes(spark: SparkSession, root: str, out: str | None = None) ->
     return change_verdicts(merged)
 
 
+def bill_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Rentals whose bill edits of rentals and payments changed, and by how much.
+
+    Amounts are set once and never follow later edits.  Only the rentals that the
+    change feed touched are priced again, before and after it.
+    """
+    whole = Store(spark, root)
+    merged = merged_feed(whole)
+    touched = merged.filter("out IN ('rental', 'payment')").select(F.col("key").alias("rental_id")).distinct()
+    store = whole.changed(rentals=matching(whole.rentals, touched, "rental_id"), payments=matching(whole.payments, touched, "rental_id"))
+    rentals, untouched, changed = merged_tables(store, merged)
+
+    def bills(payments: DataFrame, of: DataFrame, name: str) -> DataFrame:
+        priced = price_payments(payments, of, store.rental_rates, store.coupons)
+        return priced.groupBy("rental_id").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias(name))
+
+    both = bills(store.payments_once, store.rentals_once, "billed").join(
+        bills(untouched.unionByName(changed), rentals, "due"), "rental_id", "full").na.fill(0, ["billed", "due"])
+    return both.select("rental_id", "billed", "due", (F.col("due") - F.col("billed")).cast(TOTAL).alias("correction")).filter("correction <> 0")
+
+
 def change_verdicts(merged: DataFrame) -> DataFrame:
     return merged.filter("out = 'verdict'").select("seq", table_label().alias("table_name"), "action", "applied", "reason")
