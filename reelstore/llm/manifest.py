@@ -57,7 +57,9 @@ def blocks_of(nodes: DataFrame) -> DataFrame:
     their parents.  A tree of one node needs no family, one of up to ``FAMILY`` nodes a single one.
     """
     kept = [name for name in nodes.columns if name not in ("tree", "size", "place")]
-    blocks = nodes.groupBy("tree", "size", F.floor(F.col("place") / BLOCK).alias("block")).agg(
+    # Dealt out by block, or the blocks of a large tree could stay in the one task that a join by tree put them in.
+    dealt = nodes.withColumn("block", F.floor(F.col("place") / BLOCK)).repartition("tree", "block")
+    blocks = dealt.groupBy("tree", "size", "block").agg(
         F.sort_array(F.collect_list(F.struct("place", *kept))).alias("members"))
     parts = F.sequence(F.lit(0), F.floor((F.size("members") - 1) / FAMILY).cast("int"))
     families = F.transform(parts, lambda i: F.array_join(F.slice(F.col("members.digest"), i * FAMILY + 1, FAMILY), ""))
