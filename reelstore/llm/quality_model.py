@@ -115,15 +115,16 @@ def train(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, cl
     return QualityModel((vectors @ difference).astype(np.float32), float(offset[1] - offset[0]))
 
 
-def fit_quality(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 label_column: str = "quality", rows_per_class: int = TRAINING_ROWS_PER_CLASS) -> QualityModel:
-    """Train on at most about ``rows_per_class`` labelled rows (label 0 or 1) per class.
+    """Train on about ``rows_per_class`` labelled documents (label 0 or 1) per class, or all of a rarer one.
 
-    NULL and other labels are ignored.  Without rows of both classes every text
-    scores the share of the good class (0.5 without any row).
+    ``labels`` names the documents by ``id_column``.  The sample is drawn from it, and only
+    the texts drawn are read.  NULL and other labels are ignored.  Without labels of both
+    classes every text scores the share of the good class (0.5 without any label).
     """
-    known = labelled.filter(F.col(label_column).isin(0, 1)).select(
-        F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
+    known = labels.filter(F.col(label_column).isin(0, 1)).select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).distinct()
     totals = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if len(totals) < 2:
         share = {(): 0.5, (0,): 0.01, (1,): 0.99}[tuple(totals)]
@@ -132,11 +133,17 @@ def fit_quality(labelled: DataFrame, id_column: str = "doc_id", text_column: str
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [weighted_features(text) for text in frame["text"]]
-            yield pd.DataFrame({"label": frame["label"], "buckets": [b.astype(np.uint32).tobytes() for b, _ in found],
+            yield pd.DataFrame({"id": frame["id"], "label": frame["label"], "buckets": [b.astype(np.uint32).tobytes() for b, _ in found],
                                 "shares": [s.tobytes() for _, s in found]})
 
-    sample = class_sample(known, "label", rows_per_class, "id")
-    rows = sample.mapInPandas(extract, "label int, buckets binary, shares binary").collect()
+    # The sample's size is bounded by rows_per_class.
+    sample = F.broadcast(class_sample(known, "label", rows_per_class, "id"))
+    texts = docs.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
+    found = texts.join(sample.withColumn("id", F.col("id").cast("string")), "id").mapInPandas(
+        extract, "id string, label int, buckets binary, shares binary").collect()
+    if not found:
+        return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
+    rows = sorted(found)  # training depends on the order, which must not depend on the partitions
     labels = np.array([r.label for r in rows])
     documents = [(np.frombuffer(r.buckets, np.uint32).astype(np.int64), np.frombuffer(r.shares, np.float32))
                  for r in rows]
@@ -163,8 +170,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
 def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, learned from the labels of documents not held out."""
     docs = corpus_table(spark, root, "documents").select("doc_id", "text")
-    labels = corpus_table(spark, root, "labels").select("doc_id", "quality").distinct()
-    model = fit_quality(docs.filter(~held_out("doc_id")).join(labels, "doc_id"))
+    labels = corpus_table(spark, root, "labels").select("doc_id", "quality")
+    model = fit_quality(docs, labels.filter(~held_out("doc_id")))
     return score_quality(docs, model).select(
         "doc.doc_id", held_out("doc.doc_id").alias("held_out"), "score",
         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))

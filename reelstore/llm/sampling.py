@@ -15,9 +15,13 @@ def held_out(id_column: Column | str) -> Column:
 def class_sample(rows: DataFrame, label: str, per_class: int, key: str) -> DataFrame:
     """About ``per_class`` rows of each ``label`` (all rows of rarer ones), chosen by a hash of ``key``.
 
-    The choice is repeatable and needs no sort: the classes are counted, and each
-    keeps the hash range that holds its share.
+    The choice is repeatable.  The classes, which a model has to tell apart and are
+    few, are counted first; then each row is kept or not where it is read, so nothing
+    but the counts is shuffled.  Rows without a label are left out.
     """
-    shares = rows.groupBy(label).agg((F.lit(float(per_class)) / F.count(F.lit(1))).alias("_share"))
-    chance = (F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1_000_003)) / 1_000_003.0)
-    return rows.join(shares, label).filter(chance < F.col("_share")).drop("_share")
+    counts = {r[0]: r[1] for r in rows.filter(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    if not counts:
+        return rows.limit(0)
+    share = F.create_map(*(F.lit(value) for name, n in counts.items() for value in (name, per_class / n)))
+    chance = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1_000_003)) / 1_000_003.0
+    return rows.filter(chance < share[F.col(label)])

@@ -24,6 +24,12 @@ def test_quality_of_held_out_documents(spark, medium):
     assert len(bad) > 5 and np.mean([[g > b for b in bad] for g in good]) > 0.95
 
 
+def test_quality_does_not_depend_on_the_partitions(spark, medium):
+    docs, labels = (corpus_table(spark, medium, name) for name in ("documents", "labels"))
+    one, other = (quality_model.fit_quality(docs.repartition(n), labels.repartition(n), rows_per_class=200) for n in (3, 11))
+    assert one.offset == other.offset and (one.bucket_scores == other.bucket_scores).all()
+
+
 def test_language_of_held_out_documents(spark, medium):
     lang = {r.doc_id: r.lang for r in corpus_table(spark, medium, "documents").select("doc_id", "lang").collect()}
     rows = [r for r in languages.document_languages(spark, medium).collect() if r.held_out and lang[r.doc_id]]
@@ -53,7 +59,7 @@ def test_odd_rows(spark):
         labelled = languages.label_languages(docs, languages.fit_languages(known)).collect()
         assert len(labelled) == len(rows)
         assert all(r.language.lang == "und" for r in labelled if not any(c.isalpha() for c in r.doc.text or ""))
-        model = quality_model.fit_quality(known.selectExpr("doc_id", "text", "cast(doc_id % 2 as int) as quality"))
+        model = quality_model.fit_quality(known, known.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
         scores = [r.score for r in quality_model.score_quality(docs, model).collect()]
         assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
 
