@@ -20,11 +20,19 @@ def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, root, name))
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back, so later steps do not recompute it."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def staged(df: DataFrame, label: str, batch_bytes: int = 1 << 26) -> DataFrame:
+    """``df`` written once to the cluster's shared folder and read back, so later steps do not recompute it.
+
+    Python functions in its plan get at most about ``batch_bytes`` of data at a time.
+    """
+    spark, limit = df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch"
+    path, before = scratch_path(spark, label), spark.conf.get(limit)
+    spark.conf.set(limit, str(batch_bytes))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(limit, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

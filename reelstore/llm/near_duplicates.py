@@ -18,7 +18,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -26,13 +26,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstore.llm.expressions import corpus_table, staged
+from reelstore.llm import expressions
+from reelstore.llm.expressions import corpus_table
 from reelstore.llm.hashing import BASE, WHITE_SPACE, mixed, shingles, words_of
 from reelstore.operators.graph import connected_components
 from reelstore.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Texts, sets and their differences are large, and several copies of a batch are in memory at once.
+staged = partial(expressions.staged, batch_bytes=1 << 22)
+
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Two sets of similarity 0.8 miss each other in all bands once in 150,000 pairs.
@@ -213,6 +217,19 @@ def beside_centres(stars: DataFrame) -> DataFrame:
             .distinct())
 
 
+def texts_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` (``id, text`` and more) at ``places`` (``id, text_hash, copies`` and more), one for each place.
+
+    ``places`` is small beside the texts, which are filtered where they are read as long as
+    the planner finds it small enough to send to every task.  Only texts whose row is
+    repeated (``copies`` over 1) are shuffled to keep one.
+    """
+    named = places.select(F.col("id").alias("at_id"), F.col("text_hash").alias("at_hash"), *[c for c in places.columns if c not in ("id", "text_hash")])
+    same_row = F.col("id").eqNullSafe(F.col("at_id")) & (F.xxhash64("text") == F.col("at_hash"))
+    single, repeated = (rows.join(named.filter(some), same_row) for some in ("copies = 1", "copies > 1"))
+    return single.union(repeated.dropDuplicates(["at_id", "at_hash"]))
+
+
 def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``id, text_hash, n_shingles, component, component_id`` per row.
@@ -235,11 +252,10 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
         return pd.Series([text_set(text, shingle_words).view(np.int64).tobytes() for text in texts])
 
     wanted = pairs.select("node").union(pairs.select("centre")).distinct()
-    chosen = (filled.join(wanted, "node", "left_semi").groupBy("node")
-              .agg(F.min(F.struct("id", "text_hash")).alias("first")))
-    same_row = F.col("id").eqNullSafe(F.col("first.id")) & (F.xxhash64("text") == F.col("first.text_hash"))
-    found = rows.join(chosen, same_row).select("node", "text").dropDuplicates(["node"])
-    sets = staged(found.select("node", members("text").alias("members")), "shingle-sets")
+    places = filled.join(wanted, "node", "left_semi").groupBy("node", "id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    chosen = staged(places.groupBy("node").agg(F.min(F.struct("id", "text_hash", "copies")).alias("first"))
+                    .select("node", "first.*"), "texts-to-compare")
+    sets = staged(texts_at(rows, chosen).select("node", members("text").alias("members")), "shingle-sets")
     stars = staged(compared(pairs, sets), "compared-pairs")
     families = stars.join(pairs.filter("family"), ["centre", "node"], "left_semi")
     others = compared(staged(beside_centres(families), "pairs-beside-centres"), sets)
@@ -261,13 +277,12 @@ def drop_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Rows that repeat both id and text count as one document.  Texts without words all stay.
     """
-    found = group_similar_texts(docs, id_column, text_column, shingle_words)
-    firsts = (found.filter("component IS NOT NULL").groupBy("component")
-              .agg(F.min(F.struct("id", "text_hash")).alias("first")).select("first.*"))
-    kept = firsts.union(found.filter("component IS NULL").select("id", "text_hash"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("row_id"), F.xxhash64(text_column).alias("row_hash"))
-    same_row = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_hash") == F.col("text_hash"))
-    return rows.join(kept, same_row, "left_semi").dropDuplicates(["row_id", "row_hash"]).select("doc.*")
+    found = (group_similar_texts(docs, id_column, text_column, shingle_words).groupBy("component", "id", "text_hash")
+             .agg(F.count(F.lit(1)).alias("copies")))
+    firsts = found.filter("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("id", "text_hash", "copies")).alias("first"))
+    kept = staged(firsts.select("first.*").union(found.filter("component IS NULL").select("id", "text_hash", "copies")), "texts-kept")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return texts_at(rows, kept).select("doc.*")
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:
