@@ -22,6 +22,10 @@ from reelstore.llm.token_files import read_token_files, write_token_files
 from reelstore.session import scratch_path
 
 
+# Data that a stage's Python functions hold at a time.
+BATCH_BYTES = 1 << 23
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose text has a language; those without any letters go.
 
@@ -70,5 +74,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages, applied to the ``documents`` under ``root``."""
     docs = corpus_table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, root), name.replace(" ", "-"))
+        docs = staged(stage(spark, docs, root), name.replace(" ", "-"), BATCH_BYTES)
     return docs
