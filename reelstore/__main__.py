@@ -13,7 +13,7 @@ import argparse
 import importlib
 
 MODULES = ["reports", "catalog", "checks", "workflows", "feeds", "customers", "layout", "approx", "models", "staff",
-           "loading"]
+           "loading", "copies", "rollover"]
 
 
 def find_job(name: str):
