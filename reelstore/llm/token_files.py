@@ -2,7 +2,7 @@
 
 Documents are written in ascending id order.  Each shard is compressed by
 Re-Pair: frequent pairs of neighbouring ids are replaced by new symbols, round
-after round, and the shard stores the rule of each symbol and the number of ids
+after round until no pair is frequent, and the shard stores the rule of each symbol and the number of ids
 it stands for.  No pair crosses the end of a document, so a document's symbols
 can be expanded without reading those before it.
 
@@ -11,7 +11,7 @@ file system) with these columns:
 
 * ``partition, part`` -- the shard's place in the order
 * ``doc_ids, n_ids, n_symbols`` -- per document: its id, number of token ids and of symbols
-* ``symbols`` -- the documents' symbols, unsigned 16- or 32-bit little-endian (``width`` bytes)
+* ``symbols`` -- the documents' symbols of ``width`` bits: the lower 16 as little-endian numbers, then a plane of each higher bit
 * ``terminals`` -- symbols below this are token ids
 * ``rules`` -- for each further symbol the two it stands for, unsigned 32-bit
 * ``lengths`` -- and the number of token ids it expands to, unsigned 32-bit
@@ -37,8 +37,7 @@ ship_with_tasks(__name__)
 
 SHARD_IDS = 4_000_000
 END_ID = 2
-ROUNDS = 6
-HASH_BITS = 17
+HASH_BITS = 18
 # A pair must occur this often in a shard to get a symbol, which costs 12 bytes.
 MIN_COUNT = 16
 # Distinct pieces of text whose ids a worker remembers.
@@ -92,66 +91,102 @@ def worker_encoder(definition: str) -> Encoder:
     return encoders[key]
 
 
-def replace_pairs(symbols: np.ndarray, ends: np.ndarray, next_symbol: int, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One round: ``symbols, ends, rules`` after giving up to ``room`` frequent pairs a symbol each.
+def slots_of(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+
+
+def replace_pairs(symbols: np.ndarray, ends: np.ndarray, live: np.ndarray,
+                  next_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One round: ``symbols, ends, live, rules`` after giving frequent pairs a symbol each.
 
     ``ends`` marks the last symbol of each document, which is never part of a pair.
-    Pairs are counted by hash; of the pairs that share one, the last met is considered.
+    ``live`` marks the first symbols of the pairs to count: a pair that was rare can
+    only become rarer, so after the first round these are the frequent pairs that
+    are left and the pairs with a new symbol.  Where frequent pairs overlap, the
+    most frequent is replaced.  No rule is left when no pair is frequent.
     """
-    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
-    considered = np.zeros(1 << HASH_BITS, np.uint64)
-    considered[slots] = pairs
-    places = np.flatnonzero((considered[slots] == pairs) & ~(ends[1:] | ends[:-1]))
-    slots = slots[places]
-    counts = np.bincount(slots, minlength=1 << HASH_BITS)
-    chosen = np.flatnonzero(counts >= MIN_COUNT)
-    chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:room]]
-    names = np.zeros(1 << HASH_BITS, np.uint32)
-    names[chosen] = next_symbol + np.arange(len(chosen))
-    new = names[slots]
-    places, new = places[new > 0], new[new > 0]
-    # Of pairs that overlap, every other one is replaced, from the left.
-    run = np.diff(places, prepend=-2) != 1
-    index = np.arange(len(places))
-    kept = (index - np.maximum.accumulate(np.where(run, index, 0))) % 2 == 0
-    replaced, keep = symbols.copy(), np.ones(len(symbols), bool)
-    replaced[places[kept]] = new[kept]
-    keep[places[kept] + 1] = False
-    rules = np.stack([considered[chosen] >> np.uint64(32), considered[chosen] & np.uint64(0xFFFFFFFF)], axis=1)
-    return replaced[keep], ends[keep], rules.astype(np.uint32)
+    places = np.flatnonzero(live)
+    pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+    # In a run of one symbol every other pair counts, from the left, as the others overlap it.
+    apart = np.ones(len(places), bool)
+    equal = np.flatnonzero(symbols[places] == symbols[places + 1])
+    order = np.arange(len(equal))
+    run = np.diff(places[equal], prepend=-2) != 1
+    apart[equal] = (order - np.maximum.accumulate(np.where(run, order, 0))) % 2 == 0
+    found = np.sort(pairs[apart])
+    first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+    counts = np.diff(np.append(first, len(found)))
+    found, counts = found[first[counts >= MIN_COUNT]], counts[counts >= MIN_COUNT]
+    if not len(found):
+        return symbols, ends, np.zeros(len(symbols), bool), np.zeros((0, 2), np.uint32)
+    found = found[np.argsort(-counts, kind="stable")]
+    # A pair's rank is found by its hash.  Of frequent pairs with one hash the most frequent is replaced now.
+    table = np.full(1 << HASH_BITS, -1, np.int32)
+    table[slots_of(found)[::-1]] = np.arange(len(found))[::-1]
+    rank = table[slots_of(pairs)]
+    near = np.flatnonzero(rank >= 0)
+    live = np.zeros(len(symbols), bool)
+    live[places[near]] = True
+
+    near = near[apart[near] & (found[rank[near]] == pairs[near])]
+    places, mine = places[near], rank[near]
+    ranks = np.full(len(symbols) + 2, len(found), np.int32)  # of the pair at each place, shifted by one
+    ranks[places + 1] = mine
+    best = (mine < ranks[places]) & (mine < ranks[places + 2])
+    places, mine = places[best], mine[best]
+    # The most frequent pair is replaced everywhere; others wait if too few of them are best now.
+    chosen = np.bincount(mine, minlength=len(found)) >= MIN_COUNT
+    places, mine = places[chosen[mine]], mine[chosen[mine]]
+    replaced, keep, new = symbols.copy(), np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
+    replaced[places] = (next_symbol + np.cumsum(chosen) - 1)[mine]
+    keep[places + 1] = False
+    new[places] = True
+    symbols, ends, live, new = replaced[keep], ends[keep], live[keep], new[keep]
+    live |= new
+    live[:-1] |= new[1:]
+    live &= ~ends
+    live[:-1] &= ~ends[1:]
+    found = found[chosen]
+    return symbols, ends, live, np.stack([found >> np.uint64(32), found & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+
+
+def packed(symbols: np.ndarray, width: int) -> bytes:
+    """Symbols of ``width`` bits: the lower 16 of each, then one plane for each higher bit."""
+    planes = [np.packbits((symbols >> np.uint32(bit) & np.uint32(1)).astype(bool)).tobytes() for bit in range(16, width)]
+    return b"".join([symbols.astype("<u2").tobytes(), *planes])
+
+
+def unpacked(data: bytes, count: int, width: int) -> np.ndarray:
+    symbols, size = np.frombuffer(data, "<u2", count).astype(np.uint32), (count + 7) // 8
+    for bit in range(16, width):
+        plane = np.frombuffer(data, np.uint8, size, 2 * count + (bit - 16) * size)
+        symbols |= np.unpackbits(plane, count=count).astype(np.uint32) << np.uint32(bit)
+    return symbols
 
 
 def compress(documents: list[np.ndarray], terminals: int) -> dict:
-    """Re-Pair compression of the documents of a shard; each is an array of token ids."""
+    """Re-Pair compression of the documents of a shard, until no pair is frequent; each is an array of token ids."""
     symbols = np.concatenate(documents).astype(np.uint32)
     n_ids = np.array([len(d) for d in documents])
     ends = np.zeros(len(symbols), bool)
     ends[np.cumsum(n_ids) - 1] = True
-    rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.int64)
-    limit = 1 << 16 if terminals < 1 << 16 else 2 * terminals  # 16-bit symbols where the token ids leave room
-    for _ in range(ROUNDS):
-        room = limit - terminals - len(rules)
-        if room <= 0 or len(symbols) < 2:
-            break
-        before = len(symbols)
-        symbols, ends, found = replace_pairs(symbols, ends, terminals + len(rules), (room + 1) // 2)
-        sizes = np.concatenate([np.ones(terminals, np.int64), lengths])
-        rules, lengths = np.concatenate([rules, found]), np.concatenate([lengths, sizes[found].sum(axis=1)])
-        if before - len(symbols) < before // 50:
-            break
-    width = 2 if terminals + len(rules) <= 1 << 16 else 4
+    live = ~(ends | np.append(ends[1:], True))
+    rules, lengths = np.zeros((0, 2), np.uint32), np.ones(terminals, np.int64)
+    while live.any():
+        symbols, ends, live, found = replace_pairs(symbols, ends, live, terminals + len(rules))
+        rules, lengths = np.concatenate([rules, found]), np.concatenate([lengths, lengths[found].sum(axis=1)])
+    width = max(16, int(terminals + len(rules) - 1).bit_length())
     return {"n_ids": n_ids, "n_symbols": np.diff(np.flatnonzero(ends), prepend=-1), "width": width,
-            "symbols": symbols.astype(f"<u{width}").tobytes(), "terminals": terminals,
-            "rules": rules.astype("<u4").tobytes(), "lengths": lengths.astype("<u4").tobytes()}
+            "symbols": packed(symbols, width), "terminals": terminals,
+            "rules": rules.astype("<u4").tobytes(), "lengths": lengths[terminals:].astype("<u4").tobytes()}
 
 
 class Shard:
     """Reads documents of a compressed shard in any order."""
 
     def __init__(self, row: dict):
-        self.symbols = np.frombuffer(row["symbols"], f"<u{row['width']}")
         self.ends = np.cumsum(row["n_symbols"])
+        self.symbols = unpacked(row["symbols"], int(self.ends[-1]), row["width"])
         rules, terminals = np.frombuffer(row["rules"], "<u4").reshape(-1, 2), row["terminals"]
         self.lengths = np.concatenate([np.ones(terminals, np.int64), np.frombuffer(row["lengths"], "<u4")])
         self.starts = np.cumsum(self.lengths) - self.lengths
