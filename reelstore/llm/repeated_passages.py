@@ -1,13 +1,15 @@
 """Passages of whole lines that repeat across documents, found by winnowing line hashes.
 
-A window is the shortest run of lines, from or up to some line, that holds
-``MIN_WORDS`` words.  Its fingerprint is the smallest line hash in it, so equal
-windows have equal fingerprints wherever they stand, and any passage of at least
-``MIN_WORDS`` words that two documents share contains such a window.  Windows are
-joined to the first place of their fingerprint and content.  Windows that start
-at each line of a passage extend the match forward, those that end at each line
-extend it backward; together they cover it, and every passage but the first is
-deleted.
+1. A window is the shortest run of lines, from or up to some line, that holds
+   ``MIN_WORDS`` words.  Each window selects its line with the smallest hash.  A
+   passage of at least ``MIN_WORDS`` words that two documents share contains such a
+   window, so both select the same line of it.  Neighbouring windows mostly select
+   the same line, so few lines are selected.
+2. The places of selected lines are joined by their hashes.  Lines selected in one
+   place only, which are most, go no further.
+3. From the others the match is extended both ways as far as the windows around
+   the line are equal to windows around an earlier one.
+4. Of equal passages the first stays and the others are deleted.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,12 @@ MIN_WORDS = 50
 NEW_LINE = np.arange(256) == 10
 
 
-def line_windows(text: str | None, min_words: int) -> dict[str, np.ndarray]:
-    """``fingerprint, content, first_line, end_line`` of the distinct windows of a text."""
+def selected_lines(text: str | None, min_words: int) -> dict[str, np.ndarray]:
+    """The lines of a text that its windows select, and the windows.
+
+    Per line: ``fingerprint`` (its hash), ``line`` (its number) and ``n_windows``; per
+    window, in the order of the lines: ``content`` (a hash), ``first_line, end_line``.
+    """
     data = (text or "").encode("utf-8", "replace")
     hashes, starts, _ = words_of(data, NEW_LINE, lower=False)
     count = len(hashes)
@@ -47,11 +53,18 @@ def line_windows(text: str | None, min_words: int) -> dict[str, np.ndarray]:
     steps = np.multiply.accumulate(steps, axis=1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * steps[0, :-1])])
     content = mixed((sums[end] - sums[first]) * steps[1, first] + (end - first).astype(np.uint64))
+    # Of equal lines in a window the first is selected, which is the same one wherever the window stands.
+    by_hash = np.empty(count + 1, np.int64)
+    by_hash[np.argsort(hashes, kind="stable")] = np.arange(count)
+    by_hash[count] = count
     edges = np.stack([first, end], axis=1).ravel()
-    least = np.minimum.reduceat(np.append(hashes, np.uint64(2**64 - 1)), edges)[::2] if len(edges) else hashes[:0]
+    least = np.minimum.reduceat(by_hash, edges)[::2] if len(edges) else by_hash[:0]
+    order = np.argsort(least, kind="stable")
+    chosen, n_windows = np.unique(least, return_counts=True)
+    chosen = np.argsort(by_hash)[chosen]
     line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)  # counting empty lines too
-    return {"fingerprint": least.view(np.int64), "content": content.view(np.int64),
-            "first_line": line[first], "end_line": line[end - 1] + 1}
+    return {"fingerprint": hashes[chosen].view(np.int64), "line": line[chosen], "n_windows": n_windows,
+            "content": content[order].view(np.int64), "first_line": line[first[order]], "end_line": line[end[order] - 1] + 1}
 
 
 def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -62,27 +75,36 @@ def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     first, stays.  Rows that repeat both id and text count as one document.
     NULL and empty texts have no passages.
     """
-    kind = docs.schema[id_column].dataType.simpleString()
-
-    def windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for at in range(0, len(frame), 500):
-                part = frame.iloc[at : at + 500]
-                found = [line_windows(text, min_words) for text in part["text"]]
-                sizes = [len(f["content"]) for f in found]
-                columns = {k: np.concatenate([f[k] for f in found]) for k in found[0]}
-                yield pd.DataFrame(columns | {"id": part["id"].repeat(sizes).array, "text_hash": part["text_hash"].repeat(sizes).array})
+    rows = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
 
-    rows = docs.select(F.col(id_column).cast("string").alias("id"), F.xxhash64(text_column).alias("text_hash"),
-                       F.col(text_column).alias("text"))
-    found = rows.mapInPandas(windows, "fingerprint long, content long, first_line long, end_line long, id string, text_hash long")
-    found = staged(found.withColumn("id", F.col("id").cast(kind)), "line-windows")
+    def select_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                found = [selected_lines(text, min_words) for text in part["text"].to_pylist()]
+                columns = {k: np.concatenate([f[k] for f in found]) for k in found[0]}
+                rows = pa.array(np.repeat(np.arange(len(part)), [len(f["line"]) for f in found]))
+                windows = pa.StructArray.from_arrays(
+                    [pa.array(columns[k], pa.int64()) for k in ("content", "first_line", "end_line")],
+                    ["content", "first_line", "end_line"])
+                offsets = pa.array(np.append(0, np.cumsum(columns["n_windows"])), pa.int32())
+                yield pa.RecordBatch.from_pydict({
+                    "id": part["id"].take(rows), "text_hash": part["text_hash"].take(rows),
+                    "fingerprint": pa.array(columns["fingerprint"], pa.int64()), "line": pa.array(columns["line"], pa.int64()),
+                    "windows": pa.ListArray.from_arrays(offsets, windows)})
+
+    kind = rows.schema["id"].dataType.simpleString()
+    selected = staged(rows.mapInArrow(select_lines, f"id {kind}, text_hash long, fingerprint long, line long, "
+                                      "windows array<struct<content:long,first_line:long,end_line:long>>"), "selected-lines")
+    place = F.struct("id", "text_hash", "line")
+    shared = selected.groupBy("fingerprint").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    around = selected.join(shared.select("fingerprint"), "fingerprint", "left_semi").select("id", "text_hash", F.inline("windows"))
+    around = staged(around, "windows-around-shared-lines")
     place = F.struct("id", "text_hash", "first_line", "end_line")
-    firsts = (found.groupBy("fingerprint", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = (around.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .filter("first != last").drop("last"))
     same_document = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    repeats = (found.join(firsts, ["fingerprint", "content"])
-               .filter(~same_document | (F.col("first_line") >= F.col("first.end_line"))))
+    repeats = around.join(firsts, "content").filter(~same_document | (F.col("first_line") >= F.col("first.end_line")))
     return (repeats.groupBy("id", "text_hash").agg(F.collect_set(F.struct("first_line", "end_line")).alias("ranges"))
             .select("id", "text_hash", merged_spans(F.col("ranges"), "first_line", "end_line").alias("deleted")))
 

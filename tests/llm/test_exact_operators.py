@@ -140,6 +140,20 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_pairs_are_replaced_until_none_is_frequent():
+    rng = random.Random(8)
+    words = [[rng.randrange(40) for _ in range(rng.randint(2, 5))] for _ in range(60)]
+    texts = [[t for _ in range(rng.randint(0, 80)) for t in rng.choice(words)] + [2] for _ in range(100)] + [[7] * 301 + [2], [2]]
+    shard = token_files.Shard(token_files.compress([np.array(t, "<u4") for t in texts], 65_530))
+    assert shard.lengths.max() == 16 and len(shard.lengths) > 1 << 16  # symbols of more than 16 bits
+    assert [shard.document(i).tolist() for i in range(len(texts))] == texts
+    left = Counter()
+    for start, end in zip([0, *shard.ends[:-1]], shard.ends, strict=True):
+        symbols = shard.symbols[start : end - 1].tolist()
+        left.update(pair for pair in zip(symbols[:-1], symbols[1:], strict=True) if pair[0] != pair[1])
+    assert max(left.values()) < token_files.MIN_COUNT
+
+
 def test_personal_data_spans(spark, empty):
     # Made up for the test: none of these belongs to anyone.
     texts = {"write to a.b@c.example.com or x@y": ["email:9:26"], "é 10.0.0.255, 1.2.3.256": ["ip:2:12"],
@@ -200,6 +214,29 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.delete_repeated_passages(empty).count() == 0
 
 
+def test_deleted_lines_equal_a_search_of_all_runs(spark):
+    """Every line of every run of at least six words that stands in full somewhere before is deleted, no other."""
+    rng = random.Random(11)
+    pool = [sentence(rng, rng.randint(1, 4), "abc") for _ in range(12)]
+    texts = {i: "\n".join(rng.choices([*pool, "", " "], k=rng.randint(0, 14))) for i in range(60)}
+    texts |= {60: "\n".join(["same two"] * 12), 61: None, 62: "\n".join(pool), 63: "\n\n".join(pool)}
+    seen: dict[tuple, list] = {}
+    want: dict[int, set] = {}
+    for doc_id, text in texts.items():
+        lines = [(i, line) for i, line in enumerate((text or "").split("\n")) if line]
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(line for _, line in lines[a:b])
+                if sum(len(line.split()) for line in run) >= 6:
+                    if any(other != doc_id or end <= a for other, end in seen.setdefault(run, [])):
+                        want.setdefault(doc_id, set()).update(range(lines[a][0], lines[b - 1][0] + 1))
+                    seen[run].append((doc_id, b))
+    found = repeated_passages.find_repeated_passages(
+        spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5), min_words=6).collect()
+    assert len(want) > 20
+    assert {r.id: {i for d in r.deleted for i in range(d.first_line, d.end_line)} for r in found} == want
+
+
 def test_long_lines_are_compared_whole(monkeypatch):
     start = sentence(random.Random(4), 100)
     texts = [f"{start} one end\nshort", f"{start} other end\nshort"]
@@ -207,7 +244,7 @@ def test_long_lines_are_compared_whole(monkeypatch):
     monkeypatch.setattr(hashing, "BLOCK_BYTES", len(start) // 3)
     for text, want in zip(texts, whole, strict=True):
         assert all(map(np.array_equal, hashing.words_of(text.encode(), repeated_passages.NEW_LINE), want))
-    first, second = (set(repeated_passages.line_windows(t, 20)["content"]) for t in texts)
+    first, second = (set(repeated_passages.selected_lines(t, 20)["content"]) for t in texts)
     assert first and second and not first & second
 
 
