@@ -35,7 +35,8 @@ from reelstore.session import scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SHARD_IDS = 4_000_000
+# Compressing a shard takes about 100 bytes of memory for each of its ids.
+SHARD_IDS = 2_000_000
 END_ID = 2
 HASH_BITS = 18
 # A pair must occur this often in a shard to get a symbol, which costs 12 bytes.
@@ -92,7 +93,9 @@ def worker_encoder(definition: str) -> Encoder:
 
 
 def slots_of(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+    slots = pairs * np.uint64(0x9E3779B97F4A7C15)
+    slots >>= np.uint64(64 - HASH_BITS)
+    return slots.astype(np.int32)
 
 
 def replace_pairs(symbols: np.ndarray, ends: np.ndarray, live: np.ndarray,
@@ -113,7 +116,8 @@ def replace_pairs(symbols: np.ndarray, ends: np.ndarray, live: np.ndarray,
     order = np.arange(len(equal))
     run = np.diff(places[equal], prepend=-2) != 1
     apart[equal] = (order - np.maximum.accumulate(np.where(run, order, 0))) % 2 == 0
-    found = np.sort(pairs[apart])
+    found = pairs[apart]
+    found.sort()
     first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
     counts = np.diff(np.append(first, len(found)))
     found, counts = found[first[counts >= MIN_COUNT]], counts[counts >= MIN_COUNT]
