@@ -23,7 +23,7 @@ from reelstore.session import scratch_path
 
 
 # Data that a stage's Python functions hold at a time.
-BATCH_BYTES = 1 << 23
+BATCH_BYTES = 1 << 21
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
