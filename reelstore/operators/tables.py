@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from reelstore.operators import integrity
 from reelstore.schema import FOREIGN_KEYS, ROW_KEYS, STORE_SCHEMAS, UNIQUE_COLUMNS
+from reelstore.sources.store import join_lookup
 
 # Declared column defaults: a label, or the clock for timestamps.
 DEFAULT_LABELS = {("movies", "status"): "in stock"}
@@ -101,7 +102,7 @@ def insert_rows(existing: DataFrame, rows: DataFrame, table: str, parents: dict[
         if child != table or not parents or parent not in parents:
             continue
         known = parents[parent].select(F.col(parent_col).alias(col)).distinct().withColumn(f"_has_{col}", F.lit(True))
-        checked = (checked.join(known, col, "left")
+        checked = (join_lookup(checked, known, col)
                    .withColumn("_reasons", F.array_compact(F.concat(F.col("_reasons"), F.array(
                        F.when(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(), F.lit(f"fk_{col}"))))))
                    .drop(f"_has_{col}"))

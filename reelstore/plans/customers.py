@@ -101,7 +101,7 @@ def delete_customers_cascade(spark: SparkSession, root: str, since="2022-01-01",
     out = output_folder(spark, root, out)
     store = Store(spark, root)
     recent = store.rentals.filter(F.col("date_issued") >= ts_lit(dt.date.fromisoformat(str(since))))
-    candidates = store.renters.select("customer_id").join(recent.select("customer_id"), "customer_id", "left_anti")
+    candidates = store.renters.select("customer_id").join(recent.select("customer_id").distinct(), "customer_id", "left_anti")
     renting = flag(store.rentals, "customer_id", "has_rental")
     spent = (store.coupons.select("coupon_id", "customer_id")
              .join(store.payments.select("coupon_id").filter(F.col("coupon_id").isNotNull()), "coupon_id", "left_semi")

@@ -21,7 +21,7 @@ from reelstore.operators.billing import discount_given, payment_bills, rentals_w
 from reelstore.operators.billing import price_payments as price
 from reelstore.operators.titles import title_of_copy
 from reelstore.schema import TOTAL
-from reelstore.sources.store import Store
+from reelstore.sources.store import Store, join_lookup
 
 
 def _date(value) -> dt.date:
@@ -440,8 +440,7 @@ def renter_lifetime_value(spark: SparkSession, root: str, days: int = 90) -> Dat
     """Spend in the first ``days`` days after a renter's first rental, per cohort month of that rental."""
     store = Store(spark, root)
     first = store.rentals_once.groupBy("customer_id").agg(F.min("date_issued").alias("first_issued"))
-    early = (payment_bills(store, keep=["customer_id"]).filter("rental_known")
-             .join(first, "customer_id")
+    early = (join_lookup(payment_bills(store, keep=["customer_id"]).filter("rental_known"), first, "customer_id", "inner")
              .filter(F.col("date_issued") < F.col("first_issued") + F.make_dt_interval(F.lit(days)))
              .groupBy("customer_id").agg(F.sum("amount").alias("spend")))
     per_customer = first.join(early, "customer_id", "left")

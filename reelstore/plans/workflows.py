@@ -22,7 +22,7 @@ from reelstore.operators.claims import earliest_before, first_claims
 from reelstore.operators.replay import bill_returns, copy_status, replay_till_feed
 from reelstore.plans.reports import _date, ts_lit
 from reelstore.session import cut_lineage, output_folder
-from reelstore.sources.store import Store, append_new, matching, path_exists
+from reelstore.sources.store import Store, append_new, join_lookup, matching, path_exists
 
 
 def first_reason(*checks: tuple[str, Column]) -> Column:
@@ -111,7 +111,7 @@ def judge_checkouts(store: Store, requests: DataFrame) -> DataFrame:
     renters = flag(store.renters, "customer_id", "known_customer")
     staff = flag(store.staff, "employee_id", "known_employee")
     stored = flag(matching(store.rentals, requests, "rental_id"), "rental_id", "stored_rental")
-    req = (requests.join(renters, "customer_id", "left").join(staff, "employee_id", "left")
+    req = (join_lookup(requests, renters, "customer_id").join(staff, "employee_id", "left")
            .join(stored, "rental_id", "left")
            .withColumn("unavailable", F.coalesce(lower_label("copy_status").isin("rented", "lost"), F.lit(False)))
            .withColumn("static_reason", first_reason(

@@ -100,6 +100,19 @@ def matching(table: DataFrame, probes: DataFrame, key: str) -> DataFrame:
     return table.join(keys, key, "left_semi")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``rows`` with the columns of ``lookup``, which has one row per ``key``, however many rows share a key.
+
+    Adaptive execution deals the rows of a hot key out to several tasks, but only if both
+    sides are shuffled for this join alone.  A lookup that was just grouped by the key would
+    lend the join its partitioning instead, and one task would get the whole key.  Joining on
+    the key's text gives the sides a shuffle of their own.
+    """
+    others = [c for c in lookup.columns if c != key]
+    keyed = lookup.select(F.col(key).cast("string").alias("_key"), *others)
+    return rows.withColumn("_key", F.col(key).cast("string")).join(keyed, "_key", how).drop("_key")
+
+
 def append_new(df: DataFrame, target: str, keys: list[str]) -> None:
     """Append the rows of ``df`` whose ``keys`` are not yet in the Parquet dataset ``target``.
 

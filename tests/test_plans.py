@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
+from pyspark.sql import functions as F
 
 from reelstore.plans import catalog, checks, reports
+from reelstore.sources.store import Store, join_lookup
 
 
 def plan(df) -> str:
@@ -34,15 +38,34 @@ def test_projection_is_pruned(spark, small):
     assert "ReadSchema: struct<name:string,year:int,status:string>" in text
 
 
-def test_bills_shuffle_each_fact_once_by_rental(spark, small):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {name: spark.conf.get(name) for name in settings}
+@contextmanager
+def settings(spark, **values):
+    before = {name: spark.conf.get(name) for name in values}
     try:
-        for name, value in settings.items():
+        for name, value in values.items():
             spark.conf.set(name, value)
-        text = plan(reports.price_payments(spark, small))
+        yield
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_bills_shuffle_each_fact_once_by_rental(spark, small):
+    with settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        text = plan(reports.price_payments(spark, small))
     assert text.count("Exchange hashpartitioning(rental_id") == 2
     assert text.count("Exchange hashpartitioning") == 6
+
+
+def test_rentals_of_the_walk_in_account_are_dealt_out(spark, medium):
+    """A lookup of values grouped by customer meets the rentals in a join whose largest partition is split."""
+    rentals = Store(spark, medium).rentals.repartition(20)
+    first = rentals.groupBy("customer_id").agg(F.min("date_issued").alias("first"))
+    sizes = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.shuffle.partitions": "40"}
+    with settings(spark, **sizes):
+        plain = rentals.join(first, "customer_id", "left")
+        joined = join_lookup(rentals, first, "customer_id").select(plain.columns)
+        assert sorted(joined.collect()) == sorted(plain.collect())
+        assert "SortMergeJoin(skew=true)" in plan(joined) and "skew=true" not in plan(plain)
