@@ -9,7 +9,7 @@ import pytest
 from oracle import compare
 from reelstore import plans
 
-MODULES = ["reports", "catalog", "checks", "workflows", "feeds", "customers", "layout", "staff", "loading", "copies"]
+MODULES = ["reports", "catalog", "checks", "workflows", "feeds", "customers", "layout", "staff", "loading", "copies", "titles"]
 ORDERED = {"top_customers"}
 
 
