@@ -54,14 +54,15 @@ def selected_lines(text: str | None, min_words: int) -> dict[str, np.ndarray]:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * steps[0, :-1])])
     content = mixed((sums[end] - sums[first]) * steps[1, first] + (end - first).astype(np.uint64))
     # Of equal lines in a window the first is selected, which is the same one wherever the window stands.
+    sorted_lines = np.argsort(hashes, kind="stable")
     by_hash = np.empty(count + 1, np.int64)
-    by_hash[np.argsort(hashes, kind="stable")] = np.arange(count)
+    by_hash[sorted_lines] = np.arange(count)
     by_hash[count] = count
     edges = np.stack([first, end], axis=1).ravel()
     least = np.minimum.reduceat(by_hash, edges)[::2] if len(edges) else by_hash[:0]
     order = np.argsort(least, kind="stable")
     chosen, n_windows = np.unique(least, return_counts=True)
-    chosen = np.argsort(by_hash)[chosen]
+    chosen = sorted_lines[chosen]
     line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)  # counting empty lines too
     return {"fingerprint": hashes[chosen].view(np.int64), "line": line[chosen], "n_windows": n_windows,
             "content": content[order].view(np.int64), "first_line": line[first[order]], "end_line": line[end[order] - 1] + 1}
