@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from reelstore.functions.text import lower_label
 from reelstore.operators.billing import payment_bills
+from reelstore.operators.sequence import number_rows
 from reelstore.operators.titles import title_of_copy
 from reelstore.plans.reports import _date
 from reelstore.schema import TOTAL
 from reelstore.session import cut_lineage
 from reelstore.sources.store import Store
 
+# Meetings of two titles that one task counts, which bounds its memory.
+MET_PER_TASK = 1_000_000
 
 def titles_rented_together(spark: SparkSession, root: str, matches: int = 10) -> DataFrame:
     """For each title the ``matches`` others whose customers overlap most with its own.
@@ -21,32 +24,49 @@ def titles_rented_together(spark: SparkSession, root: str, matches: int = 10) ->
     walk-in account has nearly all) would bring every title together with every
     other, so it takes no part in that: a match needs two common customers, hence
     one besides it, and it is added to the pairs that the others found.
+
+    Each title gets the whole basket of each of its customers and counts and ranks
+    its matches where they arrive, so that no table of pairs is ever moved or stored.
     """
     store = Store(spark, root)
     copies = title_of_copy(store.movies)
-    ids = copies.groupBy("title", "year").agg(F.min("movie_id").alias("id"))
-    rented = (store.rentals.select("rental_rate_id", "customer_id")
-              .join(store.rental_rates.select("rental_rate_id", "movie_id"), "rental_rate_id")
-              .join(copies.join(ids, ["title", "year"]).select("movie_id", "id"), "movie_id")
-              .select("id", "customer_id").distinct())
-    rented = cut_lineage(rented)
-    busiest = rented.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").first()
-    is_busiest = F.col("customer_id").eqNullSafe(F.lit(busiest and busiest["customer_id"]).cast("long"))
-    others = rented.filter(~is_busiest)
-    common = (others.join(others.withColumnRenamed("id", "other"), "customer_id").filter("id < other")
-              .groupBy("id", "other").agg(F.count(F.lit(1)).alias("common")))
-    titles = ids.join(rented.groupBy("id").agg(F.count(F.lit(1)).alias("customers"), F.max(is_busiest.cast("int")).alias("busiest")), "id")
-    pairs = common.join(titles, "id").join(titles.select(*[F.col(c).alias("other" if c == "id" else f"other_{c}") for c in titles.columns]), "other")
-    pairs = pairs.withColumn("shared", F.col("common") + F.col("busiest") * F.col("other_busiest")).filter("shared > 1")
+    # Numbered in the order in which equally similar matches are ranked.
+    titles = cut_lineage(number_rows(copies.select("title", "year").distinct(), ["title", "year"], -1, "id").withColumn("id", F.col("id").cast("int")))
+    rates = store.rental_rates.select("rental_rate_id", "movie_id").join(copies.join(titles, ["title", "year"]).select("movie_id", "id"), "movie_id")
+    baskets = cut_lineage(store.rentals.select("rental_rate_id", "customer_id").filter("customer_id IS NOT NULL")
+                          .join(rates.select("rental_rate_id", "id"), "rental_rate_id").select("customer_id", "id").distinct()
+                          .groupBy("customer_id").agg(F.sort_array(F.collect_list("id")).alias("basket")))
+    busiest = baskets.select("customer_id", F.size("basket").alias("titles")).orderBy(F.desc("titles"), "customer_id").first()
+    is_busiest = F.col("customer_id") == F.lit(busiest and busiest["customer_id"]).cast("long")
+    sizes = cut_lineage(baskets.select(is_busiest.cast("int").alias("busiest"), F.explode("basket").alias("id"))
+                        .groupBy("id").agg(F.count(F.lit(1)).alias("customers"), F.max("busiest").alias("busiest")))
+
+    others = baskets.filter(~is_busiest & (F.size("basket") > 1))
+    met = others.agg(F.sum(F.size("basket").cast("long") * F.size("basket"))).first()[0] or 0
+    one, two = sizes.withColumnsRenamed({"customers": "own_customers", "busiest": "own_busiest"}), sizes.withColumnRenamed("id", "other")
+    shared = F.col("common") + F.col("own_busiest") * F.col("busiest")
+    best = Window.partitionBy("id").orderBy(F.desc("similarity"), "other")
+    ranked = (met_titles(others, met // MET_PER_TASK + spark.sparkContext.defaultParallelism)
+              .groupBy("id", "other").agg(F.count(F.lit(1)).alias("common"))
+              .join(F.broadcast(two), "other").join(F.broadcast(one), "id").withColumn("shared", shared).filter("shared > 1")
+              .select("id", "other", "shared", (F.col("shared") / (F.col("own_customers") + F.col("customers") - F.col("shared"))).alias("similarity"))
+              .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= matches))
+    named = titles.select(F.col("id").alias("other"), F.col("title").alias("other_name"), F.col("year").alias("other_year"))
+    return (ranked.join(titles.withColumnRenamed("title", "name"), "id").join(named, "other")
+            .select("name", "year", "other_name", "other_year", "shared", "similarity", "rank"))
+
 
-    one, two = F.struct("title", "year"), F.struct(F.col("other_title").alias("title"), F.col("other_year").alias("year"))
-    similarity = F.col("shared") / (F.col("customers") + F.col("other_customers") - F.col("shared"))
-    both = pairs.select(F.explode(F.array(F.struct(one.alias("own"), two.alias("match")), F.struct(two.alias("own"), one.alias("match")))).alias("p"),
-                        "shared", similarity.alias("similarity"))
-    best = Window.partitionBy("p.own").orderBy(F.desc("similarity"), "p.match.title", "p.match.year")
-    return (both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= matches)
-            .select(F.col("p.own.title").alias("name"), "p.own.year", F.col("p.match.title").alias("other_name"),
-                    F.col("p.match.year").alias("other_year"), "shared", "similarity", "rank"))
+def met_titles(baskets: DataFrame, tasks: int) -> DataFrame:
+    """``id, other``: a row for each two different titles in a basket, seen from either, dealt out to ``tasks`` by ``id``.
+
+    Baskets travel whole, as the upper and lower halves of their sorted ids: the upper
+    ones hardly change within a basket, so they compress to next to nothing.
+    """
+    halves = baskets.select("basket", F.transform("basket", lambda x: F.shiftright(x, 16).cast("smallint")).alias("upper"),
+                            F.transform("basket", lambda x: (x.bitwiseAND(65535) - 32768).cast("smallint")).alias("lower"))
+    dealt = halves.select(F.explode("basket").alias("id"), "upper", "lower").repartition(tasks, "id")
+    return (dealt.select("id", "upper", F.posexplode("lower").alias("at", "low"))
+            .select("id", (F.shiftleft(F.get("upper", F.col("at")).cast("int"), 16) + F.col("low") + 32768).alias("other")).filter("id <> other"))
 
 
 def charge_response(spark: SparkSession, root: str, start="2022-01-01", end="2023-01-01") -> DataFrame:
