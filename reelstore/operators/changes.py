@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from reelstore.functions.text import lower_label
 from reelstore.session import cut_lineage, ship_with_tasks
+from reelstore.sources.store import matching
 
 ship_with_tasks(__name__)
 
@@ -187,16 +188,16 @@ def _base_rows(rentals: DataFrame, payments: DataFrame, keys: DataFrame) -> Data
             "ts": F.lit(None).cast("timestamp_ntz")}
     types = {"rental_rate_id": "long", "customer_id": "long", "employee_id": "long", "date_issued": "ts",
              "coupon_id": "long", "date_returned": "ts", "status": "string"}
-    base_r = (rentals.join(keys, F.col("rental_id") == F.col("k"), "left_semi").dropDuplicates(["rental_id"])
+    base_r = (matching(rentals, keys, "rental_id").dropDuplicates(["rental_id"])
               .select(F.lit("base_rental").alias("row"), none["long"].alias("seq"), none["string"].alias("tbl"),
                       none["string"].alias("action"), none["long"].alias("old_key"), F.col("rental_id").alias("new_key"),
                       *[F.col(f).alias(f"r_{f}") for f in RENTAL_FIELDS],
-                      *[none[types[f]].alias(f"p_{f}") for f in PAYMENT_FIELDS], F.col("rental_id").alias("k")))
-    base_p = (payments.select("rental_id").join(keys, F.col("rental_id") == F.col("k"), "left_semi").distinct()
+                      *[none[types[f]].alias(f"p_{f}") for f in PAYMENT_FIELDS]))
+    base_p = (matching(payments.select("rental_id"), keys, "rental_id").distinct()
               .select(F.lit("base_payment").alias("row"), none["long"].alias("seq"), none["string"].alias("tbl"),
                       none["string"].alias("action"), none["long"].alias("old_key"), F.col("rental_id").alias("new_key"),
                       *[none[types[f]].alias(f"r_{f}") for f in RENTAL_FIELDS],
-                      *[none[types[f]].alias(f"p_{f}") for f in PAYMENT_FIELDS], F.col("rental_id").alias("k")))
+                      *[none[types[f]].alias(f"p_{f}") for f in PAYMENT_FIELDS]))
     return base_r.unionByName(base_p)
 
 
@@ -217,7 +218,7 @@ def merge_changes(changes: DataFrame, rentals: DataFrame, payments: DataFrame,
     chunked = cut_lineage(rows.repartitionByRange(chunks, "seq").withColumn("chunk", F.spark_partition_id()))
     chunk_keys = (chunked.select("chunk", F.explode(F.array("old_key", "new_key")).alias("new_key"))
                   .filter(F.col("new_key").isNotNull()).distinct())
-    base = cut_lineage(_base_rows(rentals, payments, chunk_keys.select(F.col("new_key").alias("k")).distinct()).drop("k"))
+    base = cut_lineage(_base_rows(rentals, payments, chunk_keys.select(F.col("new_key").alias("rental_id"))))
     table_of = F.when(F.col("row") == "base_rental", F.lit("rental")).otherwise(F.lit("payment"))
     left, merged = None, None
     for _ in range(chunks):
@@ -235,7 +236,7 @@ def merge_changes(changes: DataFrame, rentals: DataFrame, payments: DataFrame,
                          *[F.when(is_rental, F.col(f"s.{f}")).alias(f"r_{f}") for f in RENTAL_FIELDS],
                          *[F.when(~is_rental, F.col(f"s.{f}")).alias(f"p_{f}") for f in PAYMENT_FIELDS]), allowMissingColumns=True))
         merged = cut_lineage(chunked.unionByName(start.select(*chunked.columns)).withColumn("is_change", F.col("row") == "change")
-                             .repartition("chunk").sortWithinPartitions("chunk", "is_change", "seq")
+                             .repartition(chunks, "chunk").sortWithinPartitions("chunk", "is_change", "seq")
                              .drop("is_change").mapInPandas(_merge_partition, CHUNKED_SCHEMA))
         new = merged.filter(F.col("out") != "verdict")
         if left is not None and new.exceptAll(left).isEmpty() and left.exceptAll(new).isEmpty():
