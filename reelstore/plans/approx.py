@@ -41,7 +41,7 @@ def approx_distinct_renters_by_month(spark: SparkSession, root: str, sketch_bits
 def approx_holding_quantiles(spark: SparkSession, root: str, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median and 90th percentile of days held, per month of return."""
     store = Store(spark, root)
-    returns = (store.payments.filter(lower_label("status") == "returned").repartition("rental_id").dropDuplicates()
+    returns = (store.payments.filter(lower_label("status") == "returned").repartition(store.fact_tasks, "rental_id").dropDuplicates()
                .join(store.rentals_once.select("rental_id", "date_issued"), "rental_id")
                .withColumn("d", day_diff("date_returned", "date_issued")))
     q = F.percentile_approx("d", [0.5, 0.9], accuracy)

@@ -1,8 +1,9 @@
-"""How rentals and payments are looked up, which bounds the memory of a task."""
+"""How rentals and payments are looked up and dealt out, which bounds the memory of a task."""
 
 from __future__ import annotations
 
-from reelstore.sources.store import matching
+from reelstore.sources import store as sources
+from reelstore.sources.store import Store, matching
 
 
 def test_a_feeds_rentals_are_found_without_sorting_all(spark):
@@ -13,3 +14,11 @@ def test_a_feeds_rentals_are_found_without_sorting_all(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan
     assert "Sort " not in plan
+
+
+def test_longer_tables_are_dealt_to_more_tasks(spark, small, monkeypatch):
+    rows = Store(spark, small).rentals.count()
+    monkeypatch.setattr(sources, "ROWS_PER_TASK", rows // 50)
+    store = Store(spark, small)
+    assert store.fact_tasks > 50
+    assert store.rentals_once.rdd.getNumPartitions() == store.payments_once.rdd.getNumPartitions() == store.fact_tasks
