@@ -9,7 +9,7 @@ from reelstore.operators.billing import price_payments
 from reelstore.operators.changes import PAYMENT_FIELDS, RENTAL_FIELDS, merge_changes, table_changes
 from reelstore.schema import TOTAL
 from reelstore.session import cut_lineage, output_folder
-from reelstore.sources.store import Store, append_new, matching
+from reelstore.sources.store import Store, append_new, in_small_tasks, matching
 
 
 def table_label():
@@ -68,6 +68,7 @@ def audit_rows(store: Store, merged: DataFrame | None = None, row_changes: DataF
         "movie_id")
 
 
+@in_small_tasks
 def audit_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit rows of the change feed.  With ``out``, rows not yet in ``out/audit`` (by ``seq``) are appended."""
     out = output_folder(spark, root, out)
@@ -77,6 +78,7 @@ def audit_changes(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return rows
 
 
+@in_small_tasks
 def audit_by_employee(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Changed and deleted rentals and payments per employee, read back from the stored audit table.
 
@@ -115,6 +117,7 @@ def apply_row_changes(spark: SparkSession, root: str, out: str | None = None) ->
     return change_verdicts(merged)
 
 
+@in_small_tasks
 def bill_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Rentals whose bill edits of rentals and payments changed, and by how much.
 

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from reelstore.plans import catalog, checks, reports
+from reelstore.plans import catalog, checks, feeds, reports
+from reelstore.sources import store as store_tables
 from reelstore.sources.store import Store, join_lookup
 
 
@@ -18,7 +19,7 @@ def plan(df) -> str:
 @pytest.mark.parametrize("job", [reports.top_customers, reports.customer_summary, reports.outstanding_rentals,
                                  reports.title_popularity, checks.integrity_report, reports.copy_utilization])
 def test_no_cartesian_or_python(spark, small, job):
-    text = plan(job(spark, small))
+    text = plan(getattr(job, "__wrapped__", job)(spark, small))  # before its result is materialised
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
@@ -69,3 +70,12 @@ def test_rentals_of_the_walk_in_account_are_dealt_out(spark, medium):
         joined = join_lookup(rentals, first, "customer_id").select(plain.columns)
         assert sorted(joined.collect()) == sorted(plain.collect())
         assert "SortMergeJoin(skew=true)" in plan(joined) and "skew=true" not in plan(plain)
+
+
+@pytest.mark.parametrize("job", [feeds.audit_by_employee])
+def test_tasks_of_a_job_follow_the_tables(spark, small, monkeypatch, job):
+    monkeypatch.setattr(store_tables, "ROWS_PER_TASK", Store(spark, small).rentals.count() // 20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with settings(spark, **{"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert job(spark, small).rdd.getNumPartitions() >= 20 > int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
