@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelstore.schema import FEED_SCHEMAS
-from reelstore.session import cut_lineage
+from reelstore.session import cut_lineage, small_tasks
 
 
 def feed_stream(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,12 +49,14 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def start_batches(feed: DataFrame, folder: str, checkpoint: str,
-                  apply: Callable[[DataFrame, DataFrame | None, int], None]) -> DataStreamWriter:
+                  apply: Callable[[DataFrame, DataFrame | None, int], None],
+                  tasks: int | None = None) -> DataStreamWriter:
     """Writer calling ``apply(new, earlier, batch_id)`` for each micro-batch.
 
     ``new`` holds its rows once each, without those of earlier micro-batches: rows
     arrive in ``seq`` order, so a resent row is never above the highest ``seq`` in
     ``folder``.  ``apply`` must write that ``seq`` there for every row or for the last.
+    It may look rows up in long tables, whose joins are dealt out to up to ``tasks`` tasks.
     """
     spark = feed.sparkSession
 
@@ -62,6 +64,11 @@ def start_batches(feed: DataFrame, folder: str, checkpoint: str,
         earlier = earlier_batches(spark, folder, batch_id)
         last = earlier.agg(F.max("seq")).first()[0] if earlier is not None else None
         new = batch if last is None else batch.filter(F.col("seq") > last)
-        apply(cut_lineage(new.dropDuplicates(["seq"])), earlier, batch_id)
+        if tasks is None:
+            apply(cut_lineage(new.dropDuplicates(["seq"])), earlier, batch_id)
+            return
+        # A stream has a session of its own, with its own settings; the tables looked up belong to the other.
+        with small_tasks(spark, tasks), small_tasks(batch.sparkSession, tasks):
+            apply(cut_lineage(new.dropDuplicates(["seq"])), earlier, batch_id)
 
     return feed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -44,7 +44,7 @@ def start_audit(changes: DataFrame, store: Store, sink: str, checkpoint: str) ->
         write_batch(merged.filter("out = 'rental'").select("key", "present", *RENTAL_FIELDS), f"{sink}/rentals", batch_id)
         write_batch(audit_rows(store, merged, new), f"{sink}/audit", batch_id)
 
-    return start_batches(changes, f"{sink}/audit", checkpoint, log)
+    return start_batches(changes, f"{sink}/audit", checkpoint, log, store.fact_tasks)
 
 
 def audit_table(spark: SparkSession, sink: str) -> DataFrame:

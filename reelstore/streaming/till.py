@@ -42,7 +42,7 @@ def start_inventory(scans: DataFrame, store: Store, sink: str, checkpoint: str)
     def judge(new: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
         write_batch(judge_scans(new, earlier, store), sink, batch_id)
 
-    return start_batches(scans, sink, checkpoint, judge)
+    return start_batches(scans, sink, checkpoint, judge, store.fact_tasks)
 
 
 def inventory_status(spark: SparkSession, sink: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelstore.plans import catalog, checks, feeds, reports
 from reelstore.sources import store as store_tables
 from reelstore.sources.store import Store, join_lookup
+from reelstore.streaming import till
+from reelstore.streaming.batches import feed_stream, run_until_caught_up
 
 
 def plan(df) -> str:
@@ -79,3 +81,14 @@ def test_tasks_of_a_job_follow_the_tables(spark, small, monkeypatch, job):
     with settings(spark, **{"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert job(spark, small).rdd.getNumPartitions() >= 20 > int(before)
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+@pytest.mark.parametrize("start", [till.start_inventory])
+def test_tasks_of_a_stream_follow_the_tables(spark, small, monkeypatch, tmp_path, start):
+    seen, judge = [], till.judge_scans
+    monkeypatch.setattr(store_tables, "ROWS_PER_TASK", Store(spark, small).rentals.count() // 20)
+    monkeypatch.setattr(till, "judge_scans", lambda scans, *args: seen.append(
+        int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions"))) or judge(scans, *args))
+    scans = feed_stream(spark, f"{small}/till_events.parquet", "till_events")
+    run_until_caught_up(start(scans, Store(spark, small), f"{tmp_path}/sink", f"{tmp_path}/checkpoint"))
+    assert seen and min(seen) >= 20
