@@ -103,6 +103,7 @@ def merged_tables(store: Store, merged: DataFrame) -> tuple[DataFrame, DataFrame
     return rentals, untouched, touched_payments.filter("present").select("rental_id", *PAYMENT_FIELDS)
 
 
+@in_small_tasks
 def apply_row_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into rentals and payments in order; one verdict per change.
 
