@@ -22,7 +22,7 @@ from reelstore.operators.claims import earliest_before, first_claims
 from reelstore.operators.replay import bill_returns, copy_status, replay_till_feed
 from reelstore.plans.reports import _date, ts_lit
 from reelstore.session import cut_lineage, output_folder
-from reelstore.sources.store import Store, append_new, join_lookup, matching, path_exists
+from reelstore.sources.store import Store, append_new, in_small_tasks, join_lookup, matching, path_exists
 
 
 def first_reason(*checks: tuple[str, Column]) -> Column:
@@ -175,6 +175,7 @@ def insert_rentals_all_or_nothing(spark: SparkSession, root: str, day="2023-01-0
 # --- returns ---------------------------------------------------------------
 
 
+@in_small_tasks
 def process_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Bill the feed's return and loss scans against stored rentals; refuse unknown or paid rentals."""
     out = output_folder(spark, root, out)
