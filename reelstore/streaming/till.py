@@ -73,7 +73,7 @@ def start_billing(scans: DataFrame, store: Store, sink: str, checkpoint: str) ->
         write_batch(totals.groupBy("day").agg(F.sum("returns").alias("returns"), F.sum("lost").alias("lost"),
                                               F.sum("revenue").cast(TOTAL).alias("revenue")), f"{sink}/daily", batch_id)
 
-    return start_batches(scans, f"{sink}/scans", checkpoint, price)
+    return start_batches(scans, f"{sink}/scans", checkpoint, price, store.fact_tasks)
 
 
 def daily_totals(bills: DataFrame) -> DataFrame:

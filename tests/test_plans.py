@@ -84,7 +84,7 @@ def test_tasks_of_a_job_follow_the_tables(spark, small, monkeypatch, job):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-@pytest.mark.parametrize("start", [till.start_inventory])
+@pytest.mark.parametrize("start", [till.start_inventory, till.start_billing])
 def test_tasks_of_a_stream_follow_the_tables(spark, small, monkeypatch, tmp_path, start):
     seen, judge = [], till.judge_scans
     monkeypatch.setattr(store_tables, "ROWS_PER_TASK", Store(spark, small).rentals.count() // 20)
