@@ -12,7 +12,7 @@ from reelstore.operators.titles import title_of_copy
 from reelstore.plans.reports import _date
 from reelstore.schema import TOTAL
 from reelstore.session import cut_lineage
-from reelstore.sources.store import Store
+from reelstore.sources.store import Store, in_small_tasks
 
 # Meetings of two titles that one task counts, which bounds its memory.
 MET_PER_TASK = 1_000_000
@@ -69,6 +69,7 @@ def met_titles(baskets: DataFrame, tasks: int) -> DataFrame:
             .select("id", (F.shiftleft(F.get("upper", F.col("at")).cast("int"), 16) + F.col("low") + 32768).alias("other")).filter("id <> other"))
 
 
+@in_small_tasks
 def charge_response(spark: SparkSession, root: str, start="2022-01-01", end="2023-01-01") -> DataFrame:
     """Per title and daily charge: the days copies stood at it between two dates (the second excluded), their rentals and revenue.
 

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from reelstore.plans import catalog, checks, feeds, reports, workflows
+from reelstore.plans import catalog, checks, feeds, reports, titles, workflows
 from reelstore.sources import store as store_tables
 from reelstore.sources.store import Store, join_lookup
 from reelstore.streaming import till
@@ -74,8 +74,8 @@ def test_rentals_of_the_walk_in_account_are_dealt_out(spark, medium):
         assert "SortMergeJoin(skew=true)" in plan(joined) and "skew=true" not in plan(plain)
 
 
-@pytest.mark.parametrize("job", [feeds.audit_by_employee, feeds.apply_row_changes, workflows.process_returns,
-                                 reports.customer_summary])
+@pytest.mark.parametrize("job", [feeds.audit_by_employee, feeds.apply_row_changes, workflows.process_returns, reports.customer_summary,
+                                 titles.charge_response])
 def test_tasks_of_a_job_follow_the_tables(spark, small, monkeypatch, job):
     monkeypatch.setattr(store_tables, "ROWS_PER_TASK", Store(spark, small).rentals.count() // 20)
     before = spark.conf.get("spark.sql.shuffle.partitions")
