@@ -75,7 +75,7 @@ def test_rentals_of_the_walk_in_account_are_dealt_out(spark, medium):
 
 
 @pytest.mark.parametrize("job", [feeds.audit_by_employee, feeds.apply_row_changes, workflows.process_returns, reports.customer_summary,
-                                 titles.charge_response])
+                                 titles.charge_response, reports.rental_duration_stats])
 def test_tasks_of_a_job_follow_the_tables(spark, small, monkeypatch, job):
     monkeypatch.setattr(store_tables, "ROWS_PER_TASK", Store(spark, small).rentals.count() // 20)
     before = spark.conf.get("spark.sql.shuffle.partitions")
