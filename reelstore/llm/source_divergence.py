@@ -169,7 +169,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     a language without any has distances of 0.  No documents give no rows.
     """
     docs = docs.select(*(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("lang", "source", "text")))
-    counted = staged(prefix_counts(docs), "prefix-counts")
+    counted = staged(prefix_counts(docs), "prefix-counts", PART_BYTES)
     terms = common_terms(counted, min_documents)
     uses = staged(counted.filter("whole").join(terms, ["lang", "prefix"], "left_semi")
                   .groupBy("lang", "prefix", "source").agg(F.sum("count").alias("count")), "term-uses")

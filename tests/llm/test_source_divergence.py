@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from reelstore.llm import source_divergence as divergence
 from reelstore.llm.source_divergence import source_divergence
 
 TERM = re.compile("[^\x00-\x40\x5b-\x60\x7b-\x7f]+")
@@ -58,3 +59,11 @@ def test_equal_to_plain_counting(spark):
 
 def test_empty_table(spark):
     assert source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_reach_python_in_parts(spark, monkeypatch):
+    """A task gets about as much text at a time as it counts together."""
+    seen, staged = {}, divergence.staged
+    monkeypatch.setattr(divergence, "staged", lambda df, label, *limit: seen.update({label: limit}) or staged(df, label, *limit))
+    source_divergence(spark.createDataFrame([("one two", "en", "a")] * 3, "text string, lang string, source string"))
+    assert seen["prefix-counts"] == (divergence.PART_BYTES,)
