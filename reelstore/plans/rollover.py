@@ -14,7 +14,7 @@ from reelstore.plans.feeds import audit_rows, change_verdicts, merged_feed, merg
 from reelstore.plans.workflows import till_outcome, with_status
 from reelstore.schema import AMOUNT, STORE_TABLES
 from reelstore.session import cut_lineage, output_folder
-from reelstore.sources.store import Store, matching
+from reelstore.sources.store import Store, in_small_tasks, matching
 from reelstore.sources.versions import publish_version
 
 AUDIT_COLUMNS = ["table_name", "action_type", "action_date", "date_of_operation", "employee_id", "customer_id", "movie_id"]
@@ -79,6 +79,7 @@ def unchanged(name: str, table: DataFrame) -> DataFrame:
         F.col("rows").alias("rows_after"))
 
 
+@in_small_tasks
 def roll_store_forward(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply sign-ups, till scans and row changes in turn and publish the store they leave.
 

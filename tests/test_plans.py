@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from reelstore.plans import catalog, checks, feeds, reports, titles, workflows
+from reelstore.plans import catalog, checks, feeds, reports, rollover, titles, workflows
 from reelstore.sources import store as store_tables
 from reelstore.sources.store import Store, join_lookup
 from reelstore.streaming import till
@@ -84,12 +84,23 @@ def test_tasks_of_a_job_follow_the_tables(spark, small, monkeypatch, job):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_tasks_of_the_next_store_follow_the_tables(spark, small, monkeypatch):
+    seen = []
+    monkeypatch.setattr(store_tables, "ROWS_PER_TASK", Store(spark, small).rentals.count() // 20)
+    publish = rollover.publish_version
+    monkeypatch.setattr(rollover, "publish_version", lambda session, *args: seen.append(
+        int(session.conf.get("spark.sql.shuffle.partitions"))) or publish(session, *args))
+    rollover.roll_store_forward(spark, small)
+    assert seen[0] >= 20
+
+
 @pytest.mark.parametrize("start", [till.start_inventory, till.start_billing])
 def test_tasks_of_a_stream_follow_the_tables(spark, small, monkeypatch, tmp_path, start):
     seen, judge = [], till.judge_scans
     monkeypatch.setattr(store_tables, "ROWS_PER_TASK", Store(spark, small).rentals.count() // 20)
     monkeypatch.setattr(till, "judge_scans", lambda scans, *args: seen.append(
         int(scans.sparkSession.conf.get("spark.sql.shuffle.partitions"))) or judge(scans, *args))
-    scans = feed_stream(spark, f"{small}/till_events.parquet", "till_events")
+    Store(spark, small).till_events.write.parquet(f"{tmp_path}/landing")
+    scans = feed_stream(spark, f"{tmp_path}/landing", "till_events")
     run_until_caught_up(start(scans, Store(spark, small), f"{tmp_path}/sink", f"{tmp_path}/checkpoint"))
     assert seen and min(seen) >= 20
