@@ -20,13 +20,13 @@ file system) with these columns:
 from __future__ import annotations
 
 import os
-import re
-import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,40 +43,148 @@ HASH_BITS = 18
 MIN_COUNT = 16
 # Distinct pieces of text whose ids a worker remembers.
 REMEMBERED_PIECES = 1_000_000
-# Cuts a text only where a byte-level tokenizer does too: white space but for its last character, words (with
-# the space before them), closing punctuation, a line break before a word, and anything else up to white space.
-# Python alone counts \x1c to \x1f as white space.
-_LETTER, _SPACE, _OTHER = r"[A-Za-zÀ-ÖØ-öø-ÿ]", r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-PIECES = re.compile(rf" ?{_LETTER}+(?=[ \n.,;:!?]|\Z)|[.,;:!?]+(?={_SPACE}|\Z)|{_SPACE}+(?!{_OTHER})|\n(?={_LETTER})|{_SPACE}?{_OTHER}+")
+# How byte-level vocabularies write a space.
+BYTE_LEVEL_SPACE = "\u0120"
+# Bytes of text that are encoded together, about as many as give a shard.
+BLOCK_BYTES = 1 << 22
+# Tables over bytes: white space, closing punctuation, and first bytes of characters that are surely no white space.
+GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+CLOSING = np.isin(np.arange(256), list(b".,;:!?"))
+SOLID = ~GAP & ~np.isin(np.arange(256), [*range(0x80, 0xC3), 0xE1, 0xE2, 0xE3])
+
+
+def last_characters() -> np.ndarray:
+    """By the last two bytes read: 0 if the character they end may be white space, 2 if it is a letter or digit, else 1."""
+    kinds = np.ones((256, 256), np.uint8)
+    kinds[:, GAP] = 0
+    for code in range(0x10000):
+        char = chr(code)
+        if code < 0x80 and char.isalnum():
+            kinds[:, code] = 2
+        elif 0x80 <= code and char.isspace():
+            kinds[tuple(char.encode()[-2:])] = 0
+        elif 0x80 <= code < 0x800 and char.isalpha():
+            kinds[tuple(char.encode())] = 2
+    return kinds.ravel()
+
+
+LAST_CHARACTERS = last_characters()
+
+
+def piece_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Marks the bytes of UTF-8 ``data`` where a piece begins; the texts in it begin at ``starts``.
+
+    Texts are cut only where a byte-level tokenizer does too: before white space, before its last
+    character if a word follows, after that character unless it is a space, and before closing punctuation.
+    """
+    last = np.zeros(len(data), np.uint16)
+    last[1:] = data[:-1]
+    last[2:] |= data[:-2].astype(np.uint16) << np.uint16(8)
+    before, gap, solid = LAST_CHARACTERS[last], GAP[data], SOLID[data]
+    cut = gap & (before > 0) | CLOSING[data] & (before == 2)
+    solid[starts] = False
+    cut[1:-1] |= gap[:-2] & gap[1:-1] & solid[2:]
+    cut[starts] = True
+    cut[1:] |= cut[:-1] & gap[:-1] & (data[:-1] != 32) & solid[1:]
+    return cut
+
+
+def places_of(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``firsts`` on, as many as ``counts`` says, one after the other."""
+    return np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
 
 
 class Encoder:
-    """Encodes texts with a ``tokenizers`` file, remembering the ids of pieces met before."""
+    """Encodes texts with a ``tokenizers`` file, remembering the ids of pieces met before.
+
+    ``counts`` holds the number of ids of each known piece and ``ids`` all of them in turn,
+    in much less memory than a dictionary of the pieces would take.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        """The text in parts that can be encoded apart; whole if it holds a special token, which is cut out first."""
-        return [text] if any(token in text for token in self.special) else PIECES.findall(text)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text, the end id last."""
-        pieces = [self.pieces(text) for text in texts]
-        new = list(set().union(*pieces).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known.clear()
-            new = list(set().union(*pieces))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[piece] = struct.pack(f"<{len(found.ids)}I", *found.ids)
-        end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)) + end, "<u4") for p in pieces]
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)  # ids of tokens that begin with a space
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(BYTE_LEVEL_SPACE)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode new pieces and remember their ids; returns the order in which they became known.
+
+        Words after a space are encoded in one text, which saves a third of the time: their
+        first tokens are those that begin with a space.
+        """
+        words = pc.match_substring_regex(pieces, r"^ [\pL\pN\pP\pS]+$")
+        known, counts, ids = [self.known], [self.counts], [self.ids]
+        for some, joined in ((pieces.filter(words), True), (pieces.filter(pc.invert(words)), False)):
+            for at in range(0, len(some), 10_000):
+                part = some[at : at + 10_000]
+                found = self.encoded_together(part) if joined else None
+                found = found or self.encoded_apart(part)
+                known.append(part)
+                counts.append(found[0])
+                ids.append(found[1])
+        self.known, self.counts, self.ids = pa.concat_arrays(known), np.concatenate(counts), np.concatenate(ids)
+        return np.argsort(~words.to_numpy(zero_copy_only=False), kind="stable")
+
+    def encoded_together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray] | None:
+        """Number of ids of each word and the ids; None if the tokens do not tell where words begin."""
+        found = self.tokenizer.encode_batch_fast(["".join(words.to_pylist())], add_special_tokens=False)
+        ids = np.array(found[0].ids, np.uint32)
+        starts = np.flatnonzero(self.spaced[ids])
+        return (np.diff(starts, append=len(ids)), ids) if len(starts) == len(words) and starts[0] == 0 else None
+
+    def encoded_apart(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
+        return np.array([len(x) for x in ids]), np.array(list(chain.from_iterable(ids)), np.uint32)
+
+    def pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts in parts that can be encoded apart, and the number of parts up to the end of each text.
+
+        A text that holds a special token, which the tokenizer cuts out first, is one part.
+        """
+        edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
+        edges = edges - edges[0]
+        cut = piece_starts(data, edges[:-1][edges[:-1] < len(data)])
+        for token in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, token)):
+                cut[edges[i] + 1 : edges[i + 1]] = False
+        starts = np.append(np.flatnonzero(cut), len(data)).astype(np.int32)
+        parts = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        return parts, np.searchsorted(starts, edges[1:])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text (none is NULL), the end id last."""
+        pieces, ends = self.pieces(texts)
+        coded = pieces.dictionary_encode()
+        places = self.places(coded.dictionary)
+        if len(self.known) + np.count_nonzero(places < 0) > REMEMBERED_PIECES:
+            self.forget()
+            places[:] = -1
+        new, before = np.flatnonzero(places < 0), len(self.known)
+        if len(new):
+            places[new[self.learn(coded.dictionary.take(pa.array(new)))]] = before + np.arange(len(new))
+        used = places[coded.indices.to_numpy()]
+        counts = self.counts[used]
+        ids = self.ids[places_of((np.cumsum(self.counts) - self.counts)[used], counts)]
+        ends = np.append(0, np.cumsum(counts))[ends]
+        return np.split(np.insert(ids, ends, END_ID), ends[:-1] + np.arange(1, len(ends)))
+
+    def places(self, pieces: pa.Array) -> np.ndarray:
+        """Place of each distinct piece among the known ones, -1 if it is new."""
+        places = np.full(len(pieces), -1, np.int64)
+        found = pc.index_in(self.known, pieces).fill_null(-1).to_numpy()
+        met = np.flatnonzero(found >= 0)
+        places[found[met]] = met
+        return places
 
 
 def worker_encoder(definition: str) -> Encoder:
@@ -206,9 +314,7 @@ class Shard:
             self.expanded[self._places(at)] = ids
 
     def _places(self, symbols: np.ndarray) -> np.ndarray:
-        lengths = self.lengths[symbols]
-        shift = self.starts[symbols] - (np.cumsum(lengths) - lengths)
-        return np.repeat(shift, lengths) + np.arange(int(lengths.sum()))
+        return places_of(self.starts[symbols], self.lengths[symbols])
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         return self.expanded[self._places(symbols)]
@@ -218,6 +324,22 @@ class Shard:
         return self.expand(self.symbols[self.ends[number - 1] if number else 0 : self.ends[number]])
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of about ``BLOCK_BYTES`` of ``text``."""
+    held, size = [], 0
+    for batch in batches:
+        ends, at = np.append(0, np.cumsum(pc.binary_length(batch["text"]), dtype=np.int64)), 0
+        while at < len(batch):
+            end = min(int(np.searchsorted(ends, ends[at] + BLOCK_BYTES - size)), len(batch))
+            held.append(batch.slice(at, end - at))
+            size, at = size + int(ends[end] - ends[at]), end
+            if size >= BLOCK_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, id_column: str = "doc_id",
                       text_column: str = "text") -> None:
     """Encode every whole text and write the shards to the new folder ``path``.
@@ -251,14 +373,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, id_column: str
             columns["doc_ids"] = pa.array([ids], pa.list_(id_type))
             return pa.RecordBatch.from_pydict({k: columns[k] for k in names})
 
-        for batch in batches:
-            id_type = batch.schema.field("id").type
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
-                ids += rows["id"].to_pylist()
-                found = worker_encoder(shared.value).encode(rows["text"].to_pylist())
-                documents += found
-                size += sum(map(len, found))
+        for rows in text_blocks(batches):
+            id_type = rows.schema.field("id").type
+            found = worker_encoder(shared.value).encode(rows["text"].cast(pa.string()))
+            for name, document in zip(rows["id"].to_pylist(), found, strict=True):
+                ids.append(name)
+                documents.append(document)
+                size += len(document)
                 if size >= SHARD_IDS:
                     yield shard()
                     ids, documents, size, part = [], [], 0, part + 1

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,6 +141,24 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert token_files.read_token_files(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_texts_are_encoded_as_a_whole_in_bounded_memory(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    rng = random.Random(3)
+    # Made up for the test: parts whose order changes where a tokenizer cuts.
+    parts = [" ", "  ", "\n", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "Word", "é", "×", "ß", "я", "日本", "\u0301", "😀", "7", "٣",
+             ".", ",", "...", "!?", "'s", "'", "(", "\u0120", "<|endoftext|>", "_", "\u200b"]
+    texts = ["".join(rng.choice(parts[: rng.choice([20, 29, 32])]) for _ in range(rng.randint(0, 30))) for _ in range(3000)]
+    want = [found.ids + [2] for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", 1500)
+    for at in range(0, len(texts), 250):
+        assert [x.tolist() for x in encoder.encode(pa.array(texts)[at : at + 250])] == want[at : at + 250]
+        assert isinstance(encoder.known, pa.Array) and len(encoder.known) <= 1500
+    assert [x.tolist() for x in encoder.encode(pa.array(["", ""]))] == [[2], [2]]
+    assert encoder.encode(pa.array(["x"]))[0].tolist()[1:] == [2]
+
+
 def test_pairs_are_replaced_until_none_is_frequent():
     rng = random.Random(8)
     words = [[rng.randrange(40) for _ in range(rng.randint(2, 5))] for _ in range(60)]
