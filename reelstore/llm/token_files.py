@@ -367,6 +367,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, id_column: str
         documents: list[np.ndarray] = []
 
         def shard() -> pa.RecordBatch:
+            # Arrow keeps the memory of the texts and pieces that are done with, even after the task.
+            pa.default_memory_pool().release_unused()
             row = compress(documents, terminals) | {"partition": partition, "part": part}
             columns = {k: pa.array([v]) for k, v in row.items() if k not in ("n_ids", "n_symbols")}
             columns |= {k: pa.array([row[k]], pa.list_(pa.int64())) for k in ("n_ids", "n_symbols")}
