@@ -4,22 +4,19 @@
    hash functions keeps the least hash over the set, rounded down on an exponential
    scale.  Similar sets agree in most registers.
 2. Groups of ``ROWS`` registers are bands.  All texts that agree in a small band are
-   compared with each other.  The members of a large band are compared with a few
-   centres; the centres and the families around them leave the band, and more
-   centres are chosen among the others until the band is small.
-3. The likelihood of all registers estimates the similarity of a pair; hopeless
-   pairs are dropped and the rest decided on their sets.
-4. A text that left with a family can be similar to another though one of them is
-   not similar enough to the centre.  They must then share much of what sets them
-   apart from it, so such texts are looked up by their rarest differences and
-   confirmed in the same way.
+   compared with each other; the likelihood of all registers estimates the similarity
+   of a pair, hopeless pairs are dropped and the rest decided on their sets.
+3. The members of a large band are compared with one centre, on their sets.  Texts
+   linked with the same centre are in one component and need not be compared.
+4. Two members can be similar though one of them is not similar enough to the centre.
+   They must then share much of what sets them apart from it, so such texts are looked
+   up by their rarest differences and confirmed in the same way.
 5. Links are joined to components.  Texts with equal sets are one node throughout.
 """
 
 from __future__ import annotations
 
 from functools import partial, reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -47,13 +44,6 @@ SCALE = 1.02
 LEAST_ESTIMATE = 0.6
 # All pairs are compared in bands of at most this many texts.
 SMALL_BAND = 32
-# A text that agrees with a centre in FAMILY registers may leave a band with it.  Two sets of
-# similarity 0.8 differ in more than 54 registers less than once in a million pairs, so all texts
-# similar to the one that leaves agree with the centre in at least BESIDE registers.
-FAMILY = REGISTERS * 6 // 10
-BESIDE = FAMILY - 54
-# Each round chooses this many times more centres in a band than the one before.
-MORE_CENTRES = 8
 MULTIPLIERS = np.random.default_rng(99).integers(1, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 OFFSETS = np.random.default_rng(98).integers(0, 2**32, REGISTERS, dtype=np.uint32)
 
@@ -111,65 +101,60 @@ def estimated_similarity(n_a: np.ndarray, n_b: np.ndarray, a: np.ndarray, b: np.
     return (p - np.sqrt(np.maximum(p * p - 4 * q * q * REGISTERS * equal, 0.0))) / (2 * q * REGISTERS)
 
 
-def judged(pairs: DataFrame, registers: DataFrame) -> DataFrame:
-    """The distinct ``centre, node`` of ``pairs`` with ``equal`` (registers) and ``likely`` (to be similar)."""
-    @F.pandas_udf("equal int, likely boolean")
-    def judge(n_a: pd.Series, n_b: pd.Series, a: pd.Series, b: pd.Series) -> pd.DataFrame:
+def likely_pairs(pairs: DataFrame, registers: DataFrame) -> DataFrame:
+    """The distinct ``centre, node`` of ``pairs`` that are likely to be similar."""
+    @F.pandas_udf("boolean")
+    def judge(n_a: pd.Series, n_b: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
-            return pd.DataFrame({"equal": np.zeros(0, np.int32), "likely": np.zeros(0, bool)})
+            return pd.Series([], dtype=bool)
         a, b = np.stack(a.to_numpy()), np.stack(b.to_numpy())
-        likely = estimated_similarity(n_a.to_numpy(), n_b.to_numpy(), a, b) >= LEAST_ESTIMATE
-        return pd.DataFrame({"equal": (a == b).sum(axis=1).astype(np.int32), "likely": likely})
+        return pd.Series(estimated_similarity(n_a.to_numpy(), n_b.to_numpy(), a, b) >= LEAST_ESTIMATE)
 
     def side(name: str) -> DataFrame:
         return registers.select(F.col("node").alias(name), F.col("r").alias(f"r_{name}"))
 
     both = pairs.select("centre", "node").distinct().join(side("node"), "node").join(side("centre"), "centre")
-    found = judge("r_node.n_shingles", "r_centre.n_shingles", "r_node.registers", "r_centre.registers")
-    return both.select("centre", "node", found.alias("j")).select("centre", "node", "j.*")
+    likely = judge("r_node.n_shingles", "r_centre.n_shingles", "r_node.registers", "r_centre.registers")
+    return both.filter(likely).select("centre", "node")
 
 
-def likely_pairs(sketches: DataFrame, registers: DataFrame) -> DataFrame:
-    """``centre, node, family`` of the pairs to decide on their sets.
+def shared_bands(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``centre, node`` of large bands, each member with the band's centre, and the ``band, node`` of small bands.
 
-    Any two similar texts that agree in a band are a pair, or both are in pairs
-    with one centre that are marked ``family``.
+    Any two texts that agree in a band share a small band, or are such a pair, or are both in pairs with one centre.
     """
     members = sketches.select(F.explode("bands").alias("band"), "node").distinct()
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     members = staged(members.join(shared, "band"), "band-members")
-    company = members.filter(F.col("size") > SMALL_BAND).groupBy("node").agg(F.sum("size").alias("company"))
-    small = [members.filter(F.col("size") <= SMALL_BAND).select("band", "node")]
-    left = staged(members.filter(F.col("size") > SMALL_BAND).drop("size").join(company, "node"), "large-bands")
-    found = []
-    for turn in count():
-        bands = left.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.max(F.struct("company", "node")).alias("top"))
-        sized = left.join(bands, "band")
-        small.append(sized.filter(F.col("size") <= SMALL_BAND).select("band", "node"))
-        # The text with the most company is the closest to the original in a family of edited copies.
-        drawn = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) * F.col("size") < F.lit(float(MORE_CENTRES**turn << 30))
-        chosen = (F.col("node") == F.col("top.node")) | (drawn if turn else F.lit(False))
-        large = staged(sized.filter(F.col("size") > SMALL_BAND).select("band", "node", "company", chosen.alias("chosen")), "sized-bands")
-        if large.isEmpty():
-            break
-        centres = large.filter("chosen").select("band", F.col("node").alias("centre"))
-        pairs = large.join(centres, "band").filter("NOT chosen OR node < centre").select("band", "centre", "node", "chosen")
-        near = staged(judged(pairs, registers).filter(F.col("likely") | (F.col("equal") >= BESIDE)), "pairs-with-centres")
-        around = pairs.filter("NOT chosen").join(near.filter(F.col("equal") >= BESIDE), ["centre", "node"])
-        close = F.col("equal") >= FAMILY
-        # Among texts that merely share parts, comparing all pairs costs less than looking up their differences.
-        families = (around.groupBy("band", "centre").agg(F.count_if(close).alias("close"), F.count(F.lit(1)).alias("all"))
-                    .filter((F.col("close") > SMALL_BAND) & (2 * F.col("close") >= F.col("all"))))
-        families = staged(families.select("band", "centre"), "families")
-        gone = around.filter(close).join(families, ["band", "centre"], "left_semi").select("band", "node").distinct()
-        found += [near.filter("likely").select("centre", "node", F.lit(False).alias("family")),
-                  near.filter(F.col("equal") >= BESIDE).join(families.select("centre").distinct(), "centre", "left_semi")
-                  .select("centre", "node", F.lit(True).alias("family"))]
-        left = staged(large.filter("NOT chosen").join(gone, ["band", "node"], "left_anti").drop("chosen"), "left-in-bands")
-    rest = reduce(DataFrame.union, small)
-    pairs = rest.join(rest.select("band", F.col("node").alias("centre")), "band").filter("node < centre")
-    found.append(judged(pairs, registers).filter("likely").select("centre", "node", F.lit(False).alias("family")))
-    return reduce(DataFrame.union, found).groupBy("centre", "node").agg(F.max("family").alias("family"))
+    large = members.filter(F.col("size") > SMALL_BAND)
+    # The text with the most company is the closest to the original in a family of edited copies.
+    company = large.groupBy("node").agg(F.sum("size").alias("company"))
+    top = F.max(F.struct("company", "centre")).alias("top")
+    centres = large.join(company, "node").withColumnRenamed("node", "centre").groupBy("band").agg(top).select("band", "top.*")
+    # Bands of one family get one centre: the one with the most company that the band's own centre meets in any band.
+    shared_by = large.join(centres, "band").groupBy(F.col("node").alias("own")).agg(top).select("own", "top.centre")
+    centres = centres.select("band", F.col("centre").alias("own")).join(shared_by, "own").select("band", "centre")
+    return (large.join(centres, "band").filter("node != centre").select("centre", "node").distinct(),
+            members.filter(F.col("size") <= SMALL_BAND).select("band", "node"))
+
+
+def stars_joined(stars: DataFrame) -> DataFrame:
+    """``node, star`` of the texts linked in ``stars``: the linked centre with the most links.  Texts of one star are connected."""
+    linked = stars.filter("linked").select("centre", "node")
+    sizes = linked.groupBy("centre").agg(F.count(F.lit(1)).alias("texts"))
+    own = sizes.select(F.col("centre").alias("node"), "texts", "centre")
+    return (linked.join(sizes, "centre").select("node", "texts", "centre").union(own)
+            .groupBy("node").agg(F.max(F.struct("texts", "centre")).getField("centre").alias("star")))
+
+
+def pairs_in_small_bands(members: DataFrame, registers: DataFrame, stars: DataFrame) -> DataFrame:
+    """Likely pairs ``centre, node`` of the ``band, node`` of small bands, without texts of the same star."""
+    sides = members.join(stars, "node", "left").select("band", "node", F.coalesce("star", "node").alias("star"))
+    mixed_bands = sides.groupBy("band").agg(F.min("star").alias("least"), F.max("star").alias("most")).filter("least < most")
+    sides = staged(sides.join(mixed_bands, "band", "left_semi"), "small-bands")
+    others = sides.select("band", F.col("node").alias("centre"), F.col("star").alias("other_star"))
+    pairs = sides.join(others, (sides.band == others.band) & (F.col("node") < F.col("centre")) & (F.col("star") != F.col("other_star")))
+    return likely_pairs(pairs, registers)
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -193,41 +178,61 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                         compare("centre_members", "node_members").alias("c")).select("centre", "node", "n_centre", "n_node", "c.*"))
 
 
-def beside_centres(stars: DataFrame) -> DataFrame:
+def beside_centres(pairs: DataFrame, stars: DataFrame) -> DataFrame:
     """Pairs that may be similar although the first is not similar enough to their common centre.
 
-    Let X and Y be the differences of two texts to the centre, the first text
-    too far from it.  If the texts are similar, X holds more than
-    ``(|Y| + (centre - second) / 9) / 2`` elements of Y (sizes of sets; 1/9 follows
-    from the threshold 0.8).  So X holds one of Y's rarest elements, if as many are
-    tried as can be missing, plus one.
+    Let X and Y be the differences of two texts to the centre.  If the texts are similar,
+    X and Y share at least ``(|X| + |Y| - (first + second) / 9) / 2`` elements (sizes of
+    sets; 1/9 follows from the threshold 0.8).  In order of rarity, as many elements are
+    then left in X and in Y from the first one they share.  Two facts rule out most elements
+    before any texts are paired: the first text is too far from the centre, so X is larger than
+    ``(first + centre) / 9``, and X or Y misses at most a quarter of its text's size of the other.
+    Texts of one star are connected already.
     """
-    lone = stars.filter("not linked").select("centre").distinct()
-    near = stars.join(lone, "centre", "left_semi")
-    elements = near.select("centre", "node", "linked", F.size("differences").alias("n"),
-                           F.floor((F.size("differences") + (F.col("n_centre") - F.col("n_node")) / 9) / 2).alias("least_shared"),
-                           F.explode("differences").alias("element"))
-    common = elements.groupBy("centre", "element").agg(F.count(F.lit(1)).alias("texts"))
+    of_centre = stars.select(F.col("node").alias("centre"), F.col("star").alias("centre_star"))
+    known = (pairs.join(stars, "node", "left").join(of_centre, "centre", "left")
+             .withColumn("star", F.coalesce("star", "node")).withColumn("centre_star", F.coalesce("centre_star", "centre"))
+             .withColumn("lone", ~F.col("linked") & (F.col("star") != F.col("centre_star"))))
+    near = known.join(known.filter("lone").select("centre").distinct(), "centre", "left_semi")
+    elements = near.select("centre", "node", "star", "lone", "n_centre", "n_node", F.size("differences").alias("n"),
+                           (9 * F.size("differences") - F.col("n_node")).alias("weight"), F.explode("differences").alias("element"))
+    common = elements.groupBy("centre", "element").agg(F.count(F.lit(1)).alias("texts"), F.max("lone").alias("wanted"))
     rarest = Window.partitionBy("centre", "node").orderBy("texts", "element")
-    ranked = (elements.join(common, ["centre", "element"]).withColumn("rank", F.row_number().over(rarest))
-              .filter("texts > 1"))
-    tried = ranked.filter("rank <= n - least_shared").select("centre", "element", F.col("node").alias("other"))
-    return (ranked.filter("not linked").select("centre", "element", "node").join(tried, ["centre", "element"])
-            .filter("node != other").select(F.greatest("node", "other").alias("centre"), F.least("node", "other").alias("node"))
-            .distinct())
-
+    ranked = (elements.join(common, ["centre", "element"]).withColumn("left", F.col("n") + 1 - F.row_number().over(rarest))
+              .filter(4 * (F.col("n") - F.col("left")) <= F.col("n_node"))
+              .withColumn("other", 18 * F.col("left") > F.col("weight") + F.col("n_centre"))
+              .withColumn("lone", F.col("lone") & (18 * F.col("left") > F.col("weight") - F.col("n_centre"))))
+    ranked = staged(ranked.filter("texts > 1 AND wanted AND (lone OR other)")
+                    .select("centre", "element", "node", "star", "weight", "left", "lone", "other"), "differences")
+    a, b = ranked.filter("lone").alias("a"), ranked.filter("other").alias("b")
+    similar = F.expr("a.centre = b.centre AND a.element = b.element AND a.star != b.star"
+                     " AND 18 * least(a.left, b.left) >= a.weight + b.weight")
+    return a.join(b, similar).select(F.greatest("a.node", "b.node").alias("centre"), F.least("a.node", "b.node").alias("node")).distinct()
+
+
+def sifted(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """``rows`` (``id, text`` and more) with ``at_hash`` and ``listed``, which is true for all rows at ``places`` and few others.
+
+    Places (``id, text_hash``) are marked in bitmaps, about 4 bytes for each, that every task
+    gets.  So texts are told apart where they are read, without being shuffled.
+    """
+    bitmaps = F.lit(places.count() // 1024 + 1)
+    key = F.xxhash64("id", "text_hash")
+    marks = (places.select(F.pmod(F.shiftright(key, 15), bitmaps).alias("bitmap"), F.pmod(key, F.lit(1 << 15)).alias("bit"))
+             .groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("marks")))
+    keyed = rows.withColumn("at_hash", F.xxhash64("text")).withColumn("key", F.xxhash64("id", "at_hash"))
+    bit = F.pmod("key", F.lit(1 << 15)).cast("int")
+    octet = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(octet, bit % 8) == 1, F.lit(False))
+    return (keyed.join(F.broadcast(marks), F.pmod(F.shiftright("key", 15), bitmaps) == F.col("bitmap"), "left")
+            .withColumn("listed", listed).drop("key", "bitmap", "marks"))
 
-def texts_at(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """``rows`` (``id, text`` and more) at ``places`` (``id, text_hash, copies`` and more), one for each place.
 
-    ``places`` is small beside the texts, which are filtered where they are read as long as
-    the planner finds it small enough to send to every task.  Only texts whose row is
-    repeated (``copies`` over 1) are shuffled to keep one.
-    """
-    named = places.select(F.col("id").alias("at_id"), F.col("text_hash").alias("at_hash"), *[c for c in places.columns if c not in ("id", "text_hash")])
-    same_row = F.col("id").eqNullSafe(F.col("at_id")) & (F.xxhash64("text") == F.col("at_hash"))
-    single, repeated = (rows.join(named.filter(some), same_row) for some in ("copies = 1", "copies > 1"))
-    return single.union(repeated.dropDuplicates(["at_id", "at_hash"]))
+def at_places(rows: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` of :func:`sifted` joined with ``places`` (``id, text_hash`` and more)."""
+    named = places.withColumnsRenamed({"id": "place_id", "text_hash": "place_hash"})
+    same_row = F.col("id").eqNullSafe(F.col("place_id")) & (F.col("at_hash") == F.col("place_hash"))
+    return rows.filter("listed").join(named, same_row, how)
 
 
 def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -245,21 +250,25 @@ def group_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
     sketches = staged(sketch_texts(rows, shingle_words), "text-sketches")
     filled = sketches.filter("node IS NOT NULL")
     registers = staged(filled.groupBy("node").agg(F.first(F.struct("n_shingles", "registers")).alias("r")), "registers")
-    pairs = staged(likely_pairs(filled, registers), "likely-pairs")
+    centred, small_bands = shared_bands(filled)
+    centred = staged(centred, "pairs-to-compare")
 
     @F.pandas_udf("binary")
     def members(texts: pd.Series) -> pd.Series:
         return pd.Series([text_set(text, shingle_words).view(np.int64).tobytes() for text in texts])
 
-    wanted = pairs.select("node").union(pairs.select("centre")).distinct()
-    places = filled.join(wanted, "node", "left_semi").groupBy("node", "id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
-    chosen = staged(places.groupBy("node").agg(F.min(F.struct("id", "text_hash", "copies")).alias("first"))
-                    .select("node", "first.*"), "texts-to-compare")
-    sets = staged(texts_at(rows, chosen).select("node", members("text").alias("members")), "shingle-sets")
-    stars = staged(compared(pairs, sets), "compared-pairs")
-    families = stars.join(pairs.filter("family"), ["centre", "node"], "left_semi")
-    others = compared(staged(beside_centres(families), "pairs-beside-centres"), sets)
-    links = stars.filter("linked").select("centre", "node").union(others.filter("linked").select("centre", "node"))
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        wanted = pairs.select("node").union(pairs.select("centre")).distinct()
+        places = filled.join(wanted, "node", "left_semi").groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+        places = staged(places.select("node", "first.*"), "texts-to-compare")
+        found = at_places(sifted(rows, places), places).select("node", members("text").alias("members"))
+        return staged(found.dropDuplicates(["node"]), "shingle-sets")
+
+    compared_stars = staged(compared(centred, sets_of(centred)), "compared-pairs")
+    stars = staged(stars_joined(compared_stars), "stars")
+    others = staged(pairs_in_small_bands(small_bands, registers, stars).union(beside_centres(compared_stars, stars)).distinct(), "other-pairs")
+    links = (compared_stars.filter("linked").select("centre", "node")
+             .union(compared(others, sets_of(others)).filter("linked").select("centre", "node")))
     groups = connected_components(links, "centre", "node")
 
     nodes = filled.groupBy("node").agg(F.min("id").alias("first_id")).join(groups, "node", "left")
@@ -277,12 +286,18 @@ def drop_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Rows that repeat both id and text count as one document.  Texts without words all stay.
     """
-    found = (group_similar_texts(docs, id_column, text_column, shingle_words).groupBy("component", "id", "text_hash")
-             .agg(F.count(F.lit(1)).alias("copies")))
-    firsts = found.filter("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("id", "text_hash", "copies")).alias("first"))
-    kept = staged(firsts.select("first.*").union(found.filter("component IS NULL").select("id", "text_hash", "copies")), "texts-kept")
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts_at(rows, kept).select("doc.*")
+    found = staged(group_similar_texts(docs, id_column, text_column, shingle_words).groupBy("component", "id", "text_hash")
+                   .agg(F.count(F.lit(1)).alias("copies")), "similar-texts")
+    firsts = found.filter("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("first"))
+    first = F.col("component").isNull() | (F.struct("id", "text_hash") == F.col("first"))
+    # Most texts stay and occur once; only the others are looked up.
+    places = staged(found.join(firsts, "component", "left").select("id", "text_hash", "copies", first.alias("stays"))
+                    .filter("NOT stays OR copies > 1"), "repeated-texts")
+    rows = sifted(docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), F.col(text_column).alias("text")), places)
+    looked_up = staged(at_places(rows, places, "left").filter("stays IS NULL OR stays")
+                       .select("doc", "id", "at_hash", "stays"), "texts-looked-up")
+    kept = [rows.filter("NOT listed"), looked_up.filter("stays IS NULL"), looked_up.filter("stays").dropDuplicates(["id", "at_hash"])]
+    return reduce(DataFrame.union, [part.select("doc.*") for part in kept])
 
 
 def document_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -126,6 +126,31 @@ def test_near_duplicates_among_texts_from_shared_lines(spark, monkeypatch):
     assert [found[i] for i in range(len(texts))] == group
 
 
+def test_pairs_follow_the_size_of_a_family(spark, monkeypatch):
+    """Made-up copies of one text, many too far from it: each is compared with few others."""
+    rng, pairs = random.Random(7), []
+    base = sentence(rng, 150).split()
+    texts = [" ".join(f"{w}{n}" if rng.random() < n % 8 / 100 else w for w in base) for n in range(800)]
+    compare = near_duplicates.compared
+
+    def counted(candidates, sets):
+        pairs.append(candidates.count())
+        return compare(candidates, sets)
+
+    monkeypatch.setattr(near_duplicates, "compared", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.group_similar_texts(docs).count() == len(texts)
+    assert sum(pairs) < 20 * len(texts)
+
+
+def test_texts_are_sifted_where_they_are_read(spark):
+    rows = spark.createDataFrame([(i if i % 7 else None, f"text {i}") for i in range(5000)] + [(1, None)], "id long, text string")
+    places = rows.filter("id IS NULL OR id % 10 = 1").select("id", F.xxhash64("text").alias("text_hash"))
+    listed = near_duplicates.sifted(rows, places).filter("listed")
+    assert near_duplicates.at_places(listed, places).count() == places.count()
+    assert listed.count() < places.count() + 400
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
